@@ -1,0 +1,146 @@
+"""CSV files that cannot be trusted to share a header or to have well-formed rows.
+
+Spark's CSV source binds all files to one header by position, and cannot tell a short row from an
+overlong one. So files are read as text, and records and fields are found by regular expressions.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelwright.operators.columns import named, with_column_once
+from reelwright.operators.validation import TextSchema
+from reelwright.scratch import materialize
+from reelwright.sources.text_files import Scan, read_lines, read_whole_files, split_by_problem
+
+# Fields that stand for a missing value, quoted or not.
+MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null")
+
+# Possessive quantifiers keep matching linear and off the stack, however long a field is.
+QUOTED = r'"(?:[^"]++|"")*+"'
+FIELD = rf"(?:{QUOTED})?+[^,\n]*+"
+RECORD = rf"{FIELD}(?:,{FIELD})*+"
+
+
+def _without_carriage_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.substring(field, 2, F.length(field) - 2)
+    is_quoted = field.startswith('"') & field.rlike(rf"\A{QUOTED}\z")
+    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def split_fields(record: Column) -> Column:
+    """The unquoted fields of one record."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"), 1)
+    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(
+        F.split(record, ",")
+    )
+
+
+def _value_at(fields: Column, place: Column | int) -> Column:
+    field = F.get(fields, place)
+    return F.when(~field.isin(*MISSING_TOKENS), field)
+
+
+def _dirty_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    records = F.regexp_extract_all(F.concat("text", F.lit("\n")), F.lit(rf"({RECORD})\n"), 1)
+    first_line = _without_carriage_return(F.regexp_extract("text", rf"\A{RECORD}", 0))
+    files = with_column_once(files, "header", split_fields(first_line))
+    places = F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name) - 1)
+    files = files.select(
+        "file", "text", F.size("header").alias("width"), places.cast("array<int>").alias("places")
+    )
+    rows = files.select("file", "width", "places", F.posexplode(records).alias("record_no", "text"))
+    rows = rows.withColumn("text", _without_carriage_return(F.col("text")))
+    rows = rows.where("record_no > 0 AND text != ''")
+    rows = with_column_once(rows, "fields", split_fields(F.col("text")))
+    rows = with_column_once(
+        rows, "values", F.transform("places", lambda place: _value_at(F.col("fields"), place))
+    )
+    overlong, values = F.size("fields") > F.col("width"), F.col("values")
+    return rows.select(
+        "file",
+        "record_no",
+        *(F.get(values, place).alias(name) for place, name in enumerate(columns)),
+        F.when(overlong, "overlong_record").alias("problem"),
+        F.when(overlong, F.col("text")).alias("raw_text"),
+    )
+
+
+def scan_csv_dirty(spark: SparkSession, path: str, columns: Sequence[str]) -> Scan:
+    """Read ``columns`` as text, each by its exact name in the file's own header.
+
+    Quoted fields may hold commas, line breaks and doubled quotes. A column that the header lacks
+    is null, as are missing-value tokens and the fields that a short record lacks. A record with
+    more fields than its header is rejected. ``record_no`` is the record's place in its file.
+    """
+    records = materialize(_dirty_records(read_whole_files(spark, path), columns), "csv")
+    return split_by_problem(records, ["record_no", *columns])
+
+
+def _typed_lines(lines: DataFrame, header: str, schema: TextSchema) -> DataFrame:
+    text, fields, names = F.col("text"), F.col("fields"), list(schema.types)
+    lines = lines.withColumn("text", _without_carriage_return(text))
+    lines = with_column_once(lines, "fields", split_fields(text))
+    lines = lines.withColumns({name: _value_at(fields, no) for no, name in enumerate(names)})
+    problem = (
+        F.when(text == "", "empty_line")
+        .when(text == header, "header")
+        .when(F.size(fields) > len(names), "overlong_line")
+        .when(~schema.is_valid, "unparsable_field")
+    )
+    lines = lines.withColumns({"problem": problem, **schema.values})
+    raw_text = F.when(F.col("problem").isNotNull(), text).alias("raw_text")
+    return lines.select("file", "block", "line", *names, "problem", raw_text)
+
+
+def scan_csv_typed(
+    spark: SparkSession, path: str, header: Sequence[str], schema: TextSchema
+) -> Scan:
+    """Read one-line records with a declared schema. Large files are split over many tasks.
+
+    A file whose first line is not exactly ``header`` is rejected whole, with one row. So is each
+    line with too many fields or an invalid one. Short lines are padded with nulls.
+    """
+    lines = materialize(_typed_lines(read_lines(spark, path), ",".join(header), schema), "csv")
+    first = F.min_by(F.struct("block", "line", "problem", "raw_text"), "line").alias("first")
+    first_lines = lines.where("block = 0").groupBy("file").agg(first).select("file", "first.*")
+    first_lines = materialize(first_lines, "headers")
+    bad_files = first_lines.where("problem IS DISTINCT FROM 'header'")
+
+    lines = lines.join(bad_files, "file", "left_anti")
+    bad_lines = (
+        lines.where("problem != 'empty_line'")
+        .join(first_lines, ["file", "block", "line"], "left_anti")
+        .replace("header", "repeated_header", "problem")
+        .unionByName(bad_files.withColumn("problem", F.lit("bad_header")), allowMissingColumns=True)
+    )
+    accepted = split_by_problem(lines, list(schema.types)).accepted
+    return Scan(accepted, split_by_problem(bad_lines, []).rejected)
+
+
+def header_problems(files: DataFrame, text: str, expected: Column, keep: Sequence[str]) -> DataFrame:
+    """Compare each file's first line with an array of names, exactly but in any order.
+
+    Gives one row per ``missing`` or ``unexpected`` name, or one ``no_header`` for an empty line.
+    """
+    line = _without_carriage_return(F.substring_index(text, "\n", 1))
+    header = F.split(line, ",")
+    by_problem = F.when(
+        line == "", F.create_map(F.lit("no_header"), F.array(F.lit(None).cast("string")))
+    ).otherwise(
+        F.create_map(
+            F.lit("missing"),
+            F.array_except(expected, header),
+            F.lit("unexpected"),
+            F.array_except(header, expected),
+        )
+    )
+    problems = files.select(*keep, F.explode(by_problem).alias("problem", "names"))
+    return problems.select(*keep, "problem", F.explode("names").alias("column_name"))
