@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.functions.names import listed_names
+from reelwright.functions.scalars import literal_map
 from reelwright.scratch import small_table
 
 # Models learn from the films released before this day and are tested on the others.
@@ -78,7 +79,7 @@ class LinearModel:
 
     def value(self) -> Column:
         """The weighted sum for a row of :func:`pre_release_columns`; unknown traits add nothing."""
-        weight_of = F.map_from_arrays(F.lit(list(self.weights)), F.lit(list(self.weights.values())))
+        weight_of = literal_map(self.weights)
         base = F.lit(self.weights[INTERCEPT])
         base += sum(F.col(name) * self.weights.get(name, 0.0) for name in NUMBERS)
         return F.aggregate(

@@ -64,3 +64,9 @@ def read_table_as_found(spark: SparkSession, data_dir: str, name: str) -> DataFr
 def read_records(spark: SparkSession, data_dir: str, name: str = "wiki_records") -> DataFrame:
     """Read a table of scraped pages and parse each ``record`` into ``fields``."""
     return parse_records(read_table(spark, data_dir, name))
+
+
+def read_all_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed pages of the full scrape, with a null ``delivered_on``, and of all deliveries."""
+    scrape, feed = (read_table(spark, data_dir, name) for name in ("wiki_records", "wiki_feed"))
+    return parse_records(scrape.unionByName(feed, allowMissingColumns=True))
