@@ -38,15 +38,23 @@ def _position_blocks(df: DataFrame, position: str, weight: Column) -> tuple[Data
 
 
 def with_total_before(df: DataFrame, position: str, weight: Column, name: str) -> DataFrame:
-    """Add the sum of ``weight`` over all rows with a smaller ``position``, a unique integer."""
+    """Add the sum of ``weight`` over all rows with a smaller ``position``, an integer."""
     rows, blocks = _position_blocks(df, position, weight)
-    total = F.col("_offset") + _sum_before(weight, ["_block"], position)
+    in_block = Window.partitionBy("_block").orderBy(F.pmod(position, 1 << BLOCK_BITS))
+    earlier = F.sum(weight).over(in_block.rangeBetween(Window.unboundedPreceding, -1))
+    total = F.col("_offset") + F.zeroifnull(earlier)
     return rows.join(blocks, "_block").select(*df.columns, total.alias(name))
 
 
-def with_row_ordinal(df: DataFrame, position: str, name: str = "row_index") -> DataFrame:
-    """Number the rows from 0, without gaps, by ``position``: a unique integer with gaps."""
-    return with_total_before(df, position, F.lit(1), name)
+def _numbered(rows: DataFrame, blocks: DataFrame, position: str) -> DataFrame:
+    index = F.col("_offset") + F.row_number().over(Window.partitionBy("_block").orderBy(position))
+    numbered = rows.join(blocks, "_block").withColumn("row_index", index - 1)
+    return numbered.drop(*blocks.columns)
+
+
+def with_row_ordinal(df: DataFrame, position: str) -> DataFrame:
+    """Add ``row_index``, which counts from 0 along ``position``: a unique integer with gaps."""
+    return _numbered(*_position_blocks(df, position, F.lit(1)), position)
 
 
 def slice_rows(df: DataFrame, position: str, start: int, stop: int) -> DataFrame:
@@ -60,9 +68,7 @@ def slice_rows(df: DataFrame, position: str, start: int, stop: int) -> DataFrame
     if stop - start <= MAX_BROADCAST_BLOCKS:
         # Every block left holds a wanted row, so there are at most stop - start of them.
         blocks = F.broadcast(blocks)
-    index = offset + _sum_before(F.lit(1), ["_block"], position)
-    numbered = rows.join(blocks, "_block").select(*df.columns, index.alias("row_index"))
-    return numbered.where(F.col("row_index").between(start, stop - 1))
+    return _numbered(rows, blocks, position).where(F.col("row_index").between(start, stop - 1))
 
 
 def with_running_total(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.cells import FIELDS, SHAPES, cell, cell_shape, is_filled
-from reelwright.operators.columns import column, with_column_once
+from reelwright.operators.columns import with_column_once
 from reelwright.scratch import materialize
 
 RECORD_TYPE = "map<string,variant>"
@@ -24,7 +24,7 @@ def parse_json_strictly(df: DataFrame, text: str, data_type: str, name: str) ->
     wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
     values = F.col("_values")
     parsed = df.withColumn("_values", F.from_json(wrapped, f"array<{data_type}>", STRICT_JSON))
-    alone = (F.size(values) == 2) & F.get(values, 1).isNull()
+    alone = F.to_json(F.slice(values, 2, 2)) == "[null]"
     return with_column_once(parsed, name, F.when(alone, F.get(values, 0))).drop("_values")
 
 
@@ -138,10 +138,11 @@ def records_to_table(df: DataFrame, names: Mapping[str, str], keep: Sequence[str
 def table_to_cells(df: DataFrame, names: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
     """Undo :func:`records_to_table`: one row per non-null cell, as ``field`` and ``cell``."""
     keys = F.lit(list(names)).cast("array<string>")
-    spread = F.map_from_arrays(keys, F.array(*names.values()).cast("array<string>"))
-    cells = df.select(*keep, F.explode(F.map_concat(spread, OTHER_FIELDS)).alias("field", "text"))
-    filled = cells.where(column("text").isNotNull())
-    return filled.select(*keep, "field", F.parse_json("text").alias("cell"))
+    texts = F.array(*names.values()).cast("array<string>")
+    spread = F.arrays_zip(keys.alias("key"), texts.alias("value"))
+    entries = F.concat(F.filter(spread, lambda e: e["value"].isNotNull()), F.map_entries(OTHER_FIELDS))
+    cells = df.select(*keep, F.inline(entries).alias("field", "text"))
+    return with_column_once(cells, "cell", F.parse_json("text")).drop("text")
 
 
 def _shape_counts(df: DataFrame, groups: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwright.concurrency import together
 from reelwright.functions.scalars import FLAGS, to_flag, to_integer, to_iso_date, to_number
 from reelwright.jobs import entry_point
 from reelwright.operators.validation import (
@@ -33,6 +34,8 @@ CATALOG_TYPES = TextSchema(
         "video": ColumnType(to_flag),
     }
 )
+_EXACT_FLAG = ColumnType(lambda text: F.when(text.isin(*FLAGS), text), strict=True, required=True)
+_TYPES_AND_FLAG = TextSchema({"adult": _EXACT_FLAG, **CATALOG_TYPES.types})
 TYPED_COLUMNS = (
     "id imdb_id title original_title tagline overview original_language belongs_to_collection "
     "genres spoken_languages production_companies production_countries homepage poster_path "
@@ -63,16 +66,7 @@ def invalid_values(raw: DataFrame) -> DataFrame:
 
 def quarantined_rows(raw: DataFrame) -> DataFrame:
     """Every invalid or corrupt row, whole so that it can be repaired, once per failing column."""
-    invalid = cast_failures(raw.where(is_not_adult()), CATALOG_TYPES, raw.columns)
-    corrupt = corrupt_rows(raw).withColumns(
-        {"column_name": F.lit("adult"), "problem": F.lit("no_flag"), "raw_text": F.col("adult")}
-    )
-    return invalid.unionByName(corrupt)
-
-
-def corrupt_rows(raw: DataFrame) -> DataFrame:
-    """The rows whose adult flag is neither ``True`` nor ``False``."""
-    return domain_violations(raw, "adult", FLAGS)
+    return cast_failures(raw.where(~to_flag(F.col("adult"))), _TYPES_AND_FLAG, raw.columns)
 
 
 @entry_point
@@ -80,8 +74,11 @@ def clean_catalog(spark: SparkSession, data_dir: str, target: str | None = None)
     """Store the typed catalog without adult and corrupt rows, and quarantine the invalid ones."""
     raw, warehouse = read_table(spark, data_dir, "film_catalog"), Warehouse(spark, target)
     with warehouse.change() as change:
-        change.replace(CATALOG_QUARANTINE, quarantined_rows(raw))
-        change.replace(CATALOG, typed_catalog(raw))
+        together(
+            spark,
+            lambda: change.replace(CATALOG_QUARANTINE, quarantined_rows(raw)),
+            lambda: change.replace(CATALOG, typed_catalog(raw)),
+        )
     return warehouse.read(CATALOG)
 
 
@@ -94,5 +91,5 @@ def catalog_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 @entry_point
 def adult_flag_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find corrupt catalog rows, such as those with shifted fields, by their adult flag."""
-    corrupt = corrupt_rows(read_table(spark, data_dir, "film_catalog"))
+    corrupt = domain_violations(read_table(spark, data_dir, "film_catalog"), "adult", FLAGS)
     return corrupt.select("row_pos", "adult", "id", "imdb_id", "budget", "title")

@@ -73,24 +73,23 @@ def audit_chunks(source: DataFrame, stored: DataFrame, chunk_rows: int = CHUNK_R
     Both tables are laid along one line of positions, where a running count of source rows names
     each position's chunk. That replaces a range join, and also finds stored rows with no source.
     """
-    counts = ("in_source", "in_stored", "rated")
+    counts = ("source_rows", "stored_rows", "stored_rated")
     marks = source.selectExpr("line_pos", "1", "0", "0").union(
         stored.selectExpr("line_pos", "0", "1", "int(rating IS NOT NULL)")
     )
-    positions = marks.toDF("line_pos", *counts).groupBy("line_pos")
-    positions = positions.agg(*(F.sum(name).alias(name) for name in counts))
-    positions = with_total_before(positions, "line_pos", F.col("in_source"), "before")
-
-    before, is_source = F.col("before"), F.col("in_source") > 0
-    inside_a_chunk = (F.pmod(before, chunk_rows) > 0) & (before < source.count())
+    marks = marks.toDF("line_pos", *counts)
+    marks = with_total_before(marks, "line_pos", F.col("source_rows"), "before")
+
+    before, sums = F.col("before"), [F.sum(name).alias(name) for name in counts]
+    # At the start of a chunk, stored rows count only if they share its first position.
+    edge = F.when(F.pmod(before, chunk_rows) == 0, F.col("line_pos"))
+    pieces = (
+        marks.where(before < source.count())
+        .groupBy(F.expr(f"before DIV {chunk_rows:d}").alias("chunk_no"), edge)
+        .agg(F.min("line_pos").alias("first_pos"), F.max("line_pos").alias("last_pos"), *sums)
+    )
     return (
-        positions.where(is_source | inside_a_chunk)
-        .groupBy(F.expr(f"before DIV {chunk_rows:d}").alias("chunk_no"))
-        .agg(
-            F.min("line_pos").alias("first_pos"),
-            F.max("line_pos").alias("last_pos"),
-            F.sum("in_source").alias("source_rows"),
-            F.sum("in_stored").alias("stored_rows"),
-            F.sum("rated").alias("stored_rated"),
-        )
+        pieces.where("source_rows > 0")
+        .groupBy("chunk_no")
+        .agg(F.min("first_pos").alias("first_pos"), F.max("last_pos").alias("last_pos"), *sums)
     )

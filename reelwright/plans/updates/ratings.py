@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwright.concurrency import together
 from reelwright.jobs import entry_point
 from reelwright.operators.counts import where_filled
 from reelwright.plans.ratings.counts import complete_ratings
@@ -90,8 +91,11 @@ def _usable_and_incomplete(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
 def start_current_ratings(warehouse: Warehouse, history: DataFrame) -> None:
     usable, incomplete = _usable_and_incomplete(history)
     with warehouse.change() as change:
-        change.replace(RATING_QUARANTINE, incomplete)
-        CURRENT_RATINGS.store(change, _latest_ratings(usable))
+        together(
+            warehouse.spark,
+            lambda: change.replace(RATING_QUARANTINE, incomplete),
+            lambda: CURRENT_RATINGS.store(change, _latest_ratings(usable)),
+        )
         change.set_note(_ledger(CURRENT_RATINGS.name), [])
 
 
@@ -101,8 +105,11 @@ def merge_current_ratings(warehouse: Warehouse, feed: DataFrame) -> None:
         days, rows = take_new_deliveries(change, _ledger(CURRENT_RATINGS.name), feed)
         if days:
             usable, incomplete = _usable_and_incomplete(rows)
-            change.append(RATING_QUARANTINE, incomplete)
-            CURRENT_RATINGS.merge(change, usable)
+            together(
+                warehouse.spark,
+                lambda: change.append(RATING_QUARANTINE, incomplete),
+                lambda: CURRENT_RATINGS.merge(change, usable),
+            )
 
 
 @entry_point

@@ -62,12 +62,14 @@ def _token_counts(records: DataFrame, known: dict[str, str]) -> DataFrame:
     record as an unknown key. Names and formats are worked out after counting, once per key or value.
     """
     field_of, key = literal_map(known), F.col("field")
-    beside = F.array_distinct(F.transform(F.map_keys(FIELDS), lambda other: field_of[other]))
-    cells = explode_cells(records.withColumn("beside", F.array_compact(beside)), ["beside"])
+    keys = F.map_keys(FIELDS)
+    fields = F.array_compact(F.array_distinct(F.transform(keys, lambda other: field_of[other])))
+    beside = F.when(F.exists(keys, lambda other: ~other.isin(*known)), fields)
+    cells = explode_cells(records.withColumn("beside", beside), ["beside"])
     found = {
         "cell": F.array(F.lit("")),
         "value": cell_items(F.col("cell")),
-        "beside": F.when(field_of[key].isNull(), F.col("beside")),
+        "beside": F.when(~key.isin(*known), F.col("beside")),
     }
     counts = _explode_tokens(cells, found, ["field"]).groupBy("field", "kind", "token").count()
 

@@ -21,6 +21,7 @@ from reelwright.jobs import entry_point
 from reelwright.operators.columns import join_lists, named
 from reelwright.operators.dedup import dedup_keep_first
 from reelwright.operators.joins import lookup_join
+from reelwright.operators.records import parse_records
 from reelwright.rules import LIST_COLUMNS, RULES, TEXT_COLUMNS, FilmRules
 from reelwright.scratch import materialize
 from reelwright.sources.tables import read_records
@@ -65,6 +66,12 @@ def film_records(records: DataFrame, rules: FilmRules = RULES) -> DataFrame:
     return records.where(why_no_film(rules).isNull()).withColumn("imdb_id", title_id(rules))
 
 
+def unreadable_pages(pages: DataFrame) -> DataFrame:
+    """The raw rows whose ``record`` is no JSON object, with that ``problem``, for a quarantine."""
+    unreadable = parse_records(pages).where(F.isnull(FIELDS))
+    return unreadable.select(*pages.columns, F.lit("no_json_object").alias("problem"))
+
+
 def clean_wiki(
     records: DataFrame,
     rules: FilmRules = RULES,

@@ -11,22 +11,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwright.operators.columns import named, with_column_once
+from reelwright.operators.columns import stack_cases, with_column_once
+from reelwright.operators.joins import lookup_join
 from reelwright.operators.validation import TextSchema
 from reelwright.scratch import materialize
-from reelwright.sources.text_files import Scan, read_lines, read_whole_files, split_by_problem
+from reelwright.sources.fragments import join_fragments, max_before, sum_before
+from reelwright.sources.text_files import (
+    MAX_WHOLE_BYTES,
+    Scan,
+    accepted_rows,
+    is_large,
+    read_lines,
+    read_small_files,
+    rejected_rows,
+)
 
 # Fields that stand for a missing value, quoted or not.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null")
 
-# Possessive quantifiers keep matching linear and off the stack, however long a field is.
-QUOTED = r'"(?:[^"]++|"")*+"'
+# Possessive quantifiers keep matching linear and off the stack, however long a field is. A quote
+# counts only at the start of a field, so a stray one, as in 5" disk, is ordinary text.
+IN_QUOTES = r'(?:[^"]++|"")*+'
+QUOTED = f'"{IN_QUOTES}"'
 FIELD = rf"(?:{QUOTED})?+[^,\n]*+"
-RECORD = rf"{FIELD}(?:,{FIELD})*+"
+RECORD = f"{FIELD}(?:,{FIELD})*+"
+ENDS_IN_QUOTES = rf'\A(?:(?:{QUOTED}|(?!"))[^,]*+,)*+"{IN_QUOTES}\z'
 
 
-def _without_carriage_return(line: Column) -> Column:
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+def _without_line_end(line: Column) -> Column:
+    return F.regexp_replace(line, r"(?:\r\n|\r|\n)\z", "")
 
 
 def _unquote(field: Column) -> Column:
@@ -48,45 +61,84 @@ def _value_at(fields: Column, place: Column | int) -> Column:
     return F.when(~field.isin(*MISSING_TOKENS), field)
 
 
-def _dirty_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    records = F.regexp_extract_all(F.concat("text", F.lit("\n")), F.lit(rf"({RECORD})\n"), 1)
-    first_line = _without_carriage_return(F.regexp_extract("text", rf"\A{RECORD}", 0))
-    files = with_column_once(files, "header", split_fields(first_line))
+def _with_layout(files: DataFrame, first_record: Column, columns: Sequence[str]) -> DataFrame:
+    """Add the ``width`` of each file's header and the ``places`` of ``columns`` in it, or -1."""
+    files = with_column_once(files, "header", split_fields(_without_line_end(first_record)))
     places = F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name) - 1)
-    files = files.select(
-        "file", "text", F.size("header").alias("width"), places.cast("array<int>").alias("places")
-    )
-    rows = files.select("file", "width", "places", F.posexplode(records).alias("record_no", "text"))
-    rows = rows.withColumn("text", _without_carriage_return(F.col("text")))
-    rows = rows.where("record_no > 0 AND text != ''")
-    rows = with_column_once(rows, "fields", split_fields(F.col("text")))
-    rows = with_column_once(
-        rows, "values", F.transform("places", lambda place: _value_at(F.col("fields"), place))
-    )
-    overlong, values = F.size("fields") > F.col("width"), F.col("values")
-    return rows.select(
-        "file",
-        "record_no",
-        *(F.get(values, place).alias(name) for place, name in enumerate(columns)),
-        F.when(overlong, "overlong_record").alias("problem"),
-        F.when(overlong, F.col("text")).alias("raw_text"),
-    )
+    layout = {"width": F.size("header"), "places": places.cast("array<int>")}
+    return files.withColumns(layout).drop("header")
+
+
+def _records_of_small_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    records = F.regexp_extract_all(F.concat("text", F.lit("\n")), F.lit(rf"{RECORD}\n"), 0)
+    files = _with_layout(files, F.regexp_extract("text", rf"\A{RECORD}", 0), columns)
+    return files.select("file", "width", "places", F.posexplode(records).alias("record_no", "text"))
 
 
-def scan_csv_dirty(spark: SparkSession, path: str, columns: Sequence[str]) -> Scan:
+def _records_of_large_files(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Join the lines of records with quoted line breaks.
+
+    Whether a line ends inside quotes either does not depend on how it began (it *settles* the
+    matter), or stays as it was, or flips. So a line begins as the last settling line ended, flipped
+    as often as has happened since.
+    """
+    opens, stays, offset = F.col("opens"), F.col("stays"), F.col("offset")
+    measures = {
+        "opens": F.col("text").rlike(ENDS_IN_QUOTES),
+        "stays": F.concat(F.lit('"'), "text").rlike(ENDS_IN_QUOTES),
+        "chars": F.length("text") + 1,
+        "text": F.concat("text", F.lit("\n")),
+    }
+    lines = materialize(lines.withColumns(measures), "lines")
+    lines = sum_before(lines, offset=F.col("chars"), flips=(opens & ~stays).cast("int"))
+    settled = F.struct(offset, (opens.cast("int") + F.col("flips")).alias("state"))
+    lines = max_before(lines, settled=F.when(opens == stays, settled))
+    outside = (F.zeroifnull(F.col("settled.state")) + F.col("flips")) % 2 == 0
+    records = materialize(join_fragments(lines, begins=outside), "records")
+
+    layouts = _with_layout(records.where("offset = 0"), F.col("text"), columns)
+    layouts = materialize(layouts.select("file", "width", "places"), "layouts")
+    numbered = lookup_join(sum_before(records, record_no=F.lit(1)), layouts, ["file"])
+    return numbered.select("file", "width", "places", "record_no", "text")
+
+
+def scan_csv_dirty(
+    spark: SparkSession, path: str, columns: Sequence[str], max_whole_bytes: int = MAX_WHOLE_BYTES
+) -> Scan:
     """Read ``columns`` as text, each by its exact name in the file's own header.
 
     Quoted fields may hold commas, line breaks and doubled quotes. A column that the header lacks
     is null, as are missing-value tokens and the fields that a short record lacks. A record with
-    more fields than its header is rejected. ``record_no`` is the record's place in its file.
+    more fields than its header is rejected. ``record_no`` is the record's place in its file. Large
+    files are read by many tasks.
     """
-    records = materialize(_dirty_records(read_whole_files(spark, path), columns), "csv")
-    return split_by_problem(records, ["record_no", *columns])
+    large = is_large(max_whole_bytes)
+    small_files, has_large_files = read_small_files(spark, path, large)
+    rows = _records_of_small_files(small_files, columns)
+    if has_large_files:
+        rows = rows.union(_records_of_large_files(read_lines(spark, path, only=large), columns))
+
+    text, fields = F.col("text"), F.col("fields")
+    rows = with_column_once(rows, "text", _without_line_end(text))
+    rows = rows.where("text IS NULL OR (record_no > 0 AND text != '')")
+    rows = with_column_once(rows, "fields", split_fields(text))
+    rows = with_column_once(rows, "found", F.transform("places", lambda no: _value_at(fields, no)))
+    overlong = F.size(fields) > F.col("width")
+    problem = F.when(text.isNull(), "unclosed_quote").when(overlong, "overlong_record")
+    rows = rows.select(
+        "file",
+        F.col("record_no").cast("bigint"),
+        problem,
+        F.when(overlong, text),
+        *(F.get("found", place) for place in range(len(columns))),
+    )
+    rows = materialize(rows.toDF("file", "record_no", "problem", "raw_text", *columns), "csv")
+    return Scan(accepted_rows(rows, ["record_no", *columns]), rejected_rows(rows))
 
 
 def _typed_lines(lines: DataFrame, header: str, schema: TextSchema) -> DataFrame:
     text, fields, names = F.col("text"), F.col("fields"), list(schema.types)
-    lines = lines.withColumn("text", _without_carriage_return(text))
+    lines = lines.withColumn("text", _without_line_end(text))
     lines = with_column_once(lines, "fields", split_fields(text))
     lines = lines.withColumns({name: _value_at(fields, no) for no, name in enumerate(names)})
     problem = (
@@ -103,7 +155,7 @@ def _typed_lines(lines: DataFrame, header: str, schema: TextSchema) -> DataFrame
 def scan_csv_typed(
     spark: SparkSession, path: str, header: Sequence[str], schema: TextSchema
 ) -> Scan:
-    """Read one-line records with a declared schema. Large files are split over many tasks.
+    """Read one-line records with a declared schema. Large files are read by many tasks.
 
     A file whose first line is not exactly ``header`` is rejected whole, with one row. So is each
     line with too many fields or an invalid one. Short lines are padded with nulls.
@@ -121,26 +173,22 @@ def scan_csv_typed(
         .replace("header", "repeated_header", "problem")
         .unionByName(bad_files.withColumn("problem", F.lit("bad_header")), allowMissingColumns=True)
     )
-    accepted = split_by_problem(lines, list(schema.types)).accepted
-    return Scan(accepted, split_by_problem(bad_lines, []).rejected)
+    return Scan(accepted_rows(lines, list(schema.types)), rejected_rows(bad_lines))
 
 
-def header_problems(files: DataFrame, text: str, expected: Column, keep: Sequence[str]) -> DataFrame:
+def header_problems(
+    files: DataFrame, text: str, expected: Column, keep: Sequence[str]
+) -> DataFrame:
     """Compare each file's first line with an array of names, exactly but in any order.
 
     Gives one row per ``missing`` or ``unexpected`` name, or one ``no_header`` for an empty line.
     """
-    line = _without_carriage_return(F.substring_index(text, "\n", 1))
-    header = F.split(line, ",")
-    by_problem = F.when(
-        line == "", F.create_map(F.lit("no_header"), F.array(F.lit(None).cast("string")))
-    ).otherwise(
-        F.create_map(
-            F.lit("missing"),
-            F.array_except(expected, header),
-            F.lit("unexpected"),
-            F.array_except(header, expected),
-        )
-    )
-    problems = files.select(*keep, F.explode(by_problem).alias("problem", "names"))
+    line = _without_line_end(F.substring_index(text, "\n", 1))
+    header = F.when(line != "", F.split(line, ","))
+    names = {
+        "no_header": F.when(line == "", F.array(F.lit(None).cast("string"))),
+        "missing": F.array_except(expected, header),
+        "unexpected": F.array_except(header, expected),
+    }
+    problems = stack_cases(files, "problem", {key: {"names": names[key]} for key in names}, keep)
     return problems.select(*keep, "problem", F.explode("names").alias("column_name"))

@@ -1,0 +1,73 @@
+"""Finding the records of a large JSON array or multi-line CSV file in parallel.
+
+Spark gives such a file to a single task, because a task that starts in the middle cannot know
+whether it is inside quotes. Here the file is first split blindly into *fragments* (the rows of
+``read_lines``). Running totals over the fragments then say which of them begin a record, and the
+fragments of each record are put together again.
+
+A window spans either the fragments of one input split, or one row per split of a file.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from reelwright.operators.columns import named
+
+# Beyond this, a quote or bracket was never closed and the "record" is the rest of the file.
+MAX_RECORD_CHARS = 64 * 1024 * 1024
+
+
+def _over_earlier(
+    fragments: DataFrame,
+    values: dict[str, Column],
+    aggregate: Callable[[Column], Column],
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
+    earlier = Window.unboundedPreceding, -1
+    blocks = Window.partitionBy("file").orderBy("block").rowsBetween(*earlier)
+    lines = Window.partitionBy("file", "block").orderBy("line").rowsBetween(*earlier)
+    per_block = {f"_{name}": aggregate(value) for name, value in values.items()}
+    carried = fragments.groupBy("file", "block").agg(*named(per_block))
+    carried = carried.withColumns({name: aggregate(F.col(name)).over(blocks) for name in per_block})
+    totals = {
+        name: combine(F.col(f"_{name}"), aggregate(value).over(lines))
+        for name, value in values.items()
+    }
+    return fragments.join(carried, ["file", "block"]).withColumns(totals).drop(*per_block)
+
+
+def sum_before(fragments: DataFrame, **values: Column) -> DataFrame:
+    """Add the sum of each value over all earlier fragments of the same file."""
+    return _over_earlier(fragments, values, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+
+
+def max_before(fragments: DataFrame, **values: Column) -> DataFrame:
+    """Add the maximum of each value over all earlier fragments of the same file, or null."""
+    return _over_earlier(fragments, values, F.max, F.greatest)
+
+
+def join_fragments(fragments: DataFrame, begins: Column) -> DataFrame:
+    """Join the ``text`` of each fragment that ``begins`` a record with that of those following it.
+
+    Fragments must have their ``offset``, the length of all earlier text. A record keeps the place
+    of its first fragment. One that exceeds ``MAX_RECORD_CHARS`` is never gathered: its text is null.
+    """
+    offset = F.col("offset")
+    own_start = F.when(begins | (offset == 0), offset)
+    start = F.coalesce(own_start, "last_start")
+    fits = offset - start <= MAX_RECORD_CHARS
+    pieces = F.sort_array(F.collect_list(F.when(fits, F.struct("offset", "text"))))
+    records = (
+        max_before(fragments, last_start=own_start)
+        .groupBy("file", start.alias("start"))
+        .agg(
+            F.min_by("block", offset).alias("block"),
+            F.min_by("line", offset).alias("line"),
+            F.when(F.bool_and(fits), F.array_join(pieces["text"], "")).alias("text"),
+        )
+    )
+    return records.withColumnRenamed("start", "offset")

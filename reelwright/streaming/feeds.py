@@ -13,6 +13,7 @@ from reelwright.sources.tables import SCHEMAS, read_table
 from reelwright.sources.warehouse import Change, Warehouse
 
 FILES_PER_BATCH = 1_000
+ROWS_PER_FILE = 250_000
 
 
 def read_feed(
@@ -59,7 +60,7 @@ def replay_feed(
     feed = read_table(spark, data_dir, name)
     folder = Folder(spark, scratch_folder(spark, name))
     batches = waves * batches_per_wave
-    files_per_batch = -(-max(feed.rdd.getNumPartitions(), 1) // batches)
+    files_per_batch = 1 + feed.count() // (batches * ROWS_PER_FILE)
     ordered = feed.repartitionByRange(batches * files_per_batch, "delivered_on", feed.columns[0])
     wave = F.floor(F.spark_partition_id() / (batches_per_wave * files_per_batch))
     ordered.withColumn("wave", wave).write.partitionBy("wave").parquet(folder / "outbox")

@@ -11,14 +11,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwright.concurrency import together
 from reelwright.functions.cells import cell, cell_string
 from reelwright.jobs import entry_point
 from reelwright.operators.dedup import dedup_keep_first, dedup_keep_last
 from reelwright.operators.records import parse_records
 from reelwright.plans.catalog.cleaning import quarantined_rows, typed_catalog
 from reelwright.plans.updates.deliveries import as_first_delivery
-from reelwright.plans.updates.movies import unreadable_pages
-from reelwright.plans.wiki.cleaning import clean_wiki
+from reelwright.plans.wiki.cleaning import clean_wiki, unreadable_pages
 from reelwright.sources.keyed import KeyedTable
 from reelwright.sources.tables import read_table
 from reelwright.sources.warehouse import Change, Warehouse
@@ -58,9 +58,11 @@ def follow_first_films(stream: DataFrame, warehouse: Warehouse) -> None:
     """Keep each film's first record and how often it was seen; quarantine unreadable records."""
 
     def apply(change: Change, batch: DataFrame) -> None:
-        records = parse_records(batch)
-        change.append(PAGE_STREAM_QUARANTINE, unreadable_pages(records))
-        FIRST_FILMS.merge(change, _batch_films(records))
+        together(
+            warehouse.spark,
+            lambda: change.append(PAGE_STREAM_QUARANTINE, unreadable_pages(batch)),
+            lambda: FIRST_FILMS.merge(change, _batch_films(parse_records(batch))),
+        )
 
     apply_batches(stream, warehouse, FIRST_FILMS.name, apply)
 
@@ -87,8 +89,11 @@ def follow_catalog(stream: DataFrame, warehouse: Warehouse) -> None:
     """Upsert valid rows by film number. Adult rows change nothing; invalid ones are quarantined."""
 
     def apply(change: Change, batch: DataFrame) -> None:
-        change.append(CATALOG_STREAM_QUARANTINE, quarantined_rows(batch))
-        CURRENT_CATALOG.merge(change, _usable_rows(batch))
+        together(
+            warehouse.spark,
+            lambda: change.append(CATALOG_STREAM_QUARANTINE, quarantined_rows(batch)),
+            lambda: CURRENT_CATALOG.merge(change, _usable_rows(batch)),
+        )
 
     apply_batches(stream, warehouse, CURRENT_CATALOG.name, apply)
 
