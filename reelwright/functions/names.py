@@ -23,3 +23,9 @@ def title_match_key(title: Column) -> Column:
 def listed_names(text: Column) -> Column:
     """The distinct names in catalog text such as ``[{'id': 301, 'name': 'Drama'}]``."""
     return F.array_distinct(F.regexp_extract_all(text, F.lit("'name': '([^']*)'"), 1))
+
+
+def quoted_names(text: Column) -> Column:
+    """Like :func:`listed_names`, but also the names that an apostrophe put in double quotes."""
+    pattern = r"""'name': (['"])(.*?)\1"""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 2))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from reelwright.jobs import entry_point
 from reelwright.operators.ordering import with_row_ordinal, with_total_before
 from reelwright.plans.loads.refresh import RATINGS
+from reelwright.sources.audit import TableLoad
+from reelwright.sources.database import Database
 from reelwright.sources.tables import RATING_COLUMNS, read_table
 from reelwright.sources.warehouse import Warehouse
 
@@ -21,14 +23,19 @@ CHUNK_ROWS = 1_000_000
 log = logging.getLogger(__name__)
 
 
+def bulk_reload(ratings: DataFrame, target: Warehouse | Database) -> list[TableLoad]:
+    """Replace the stored ratings in one parallel write, and fail if rows are lost or doubled."""
+    with target.change() as change:
+        numbered = with_row_ordinal(ratings, "line_pos")
+        change.replace(RATINGS, numbered.select("row_index", *RATING_COLUMNS))
+        return change.audit([RATINGS])
+
+
 @entry_point
 def reload_ratings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the stored ratings by the file's rows, numbered by their place in it from 0."""
-    ratings = with_row_ordinal(read_table(spark, data_dir, "film_ratings"), "line_pos")
     warehouse = Warehouse(spark, target)
-    with warehouse.change() as change:
-        change.replace(RATINGS, ratings.select("row_index", *RATING_COLUMNS))
-        change.audit([RATINGS])
+    bulk_reload(read_table(spark, data_dir, "film_ratings"), warehouse)
     return warehouse.read(RATINGS)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.functions.cells import LIST_SEPARATOR, cell, cell_shape, is_filled
+from reelwright.functions.names import quoted_names
 from reelwright.jobs import entry_point
 from reelwright.operators import profile
 from reelwright.operators.columns import stack_cases
@@ -30,6 +31,12 @@ TITLES = ("imdb_id", "title_wiki", "title_kaggle")
 DATES = ("release_date_wiki", "release_date_kaggle")
 
 
+@entry_point
+def matched_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the type and completeness of each column of the matched films, source by source."""
+    return profile.schema_profile(match_sources(spark, data_dir))
+
+
 @entry_point
 def title_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the matched films whose two titles are not the very same text."""
@@ -118,6 +125,21 @@ def matched_language_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.groupBy("shape", languages, "original_language").agg(F.count("*").alias("films"))
 
 
+@entry_point
+def compare_production_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the matched films by how far the two sources name the same production companies."""
+    wiki, catalog = F.col("wiki"), F.col("catalog")
+    names = read_matches(spark, data_dir).select(
+        F.array_distinct(F.coalesce("production_companies_wiki", F.array())).alias("wiki"),
+        F.coalesce(quoted_names(F.col("production_companies_kaggle")), F.array()).alias("catalog"),
+    )
+    return names.groupBy(
+        F.size(wiki).alias("wiki_companies"),
+        F.size(catalog).alias("catalog_companies"),
+        F.size(F.array_intersect(wiki, catalog)).alias("shared_companies"),
+    ).agg(F.count("*").alias("films"))
+
+
 @entry_point
 def fill_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, per measure and decade, where the movies table's values came from."""

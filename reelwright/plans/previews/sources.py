@@ -28,13 +28,16 @@ CATALOG_MEASURES = ("budget", "revenue", "runtime", "popularity")
 def _pick_from_sources(
     spark: SparkSession, data_dir: str, pick: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Stack the rows that ``pick`` takes from each source. Only those pages are parsed."""
-    picked = union_all(
+    """Stack the rows that ``pick`` takes from each source's ``file_pos`` and ``film``."""
+    return union_all(
         pick(read_table(spark, data_dir, table).select(position, film).toDF("file_pos", "film"))
-        .withColumn("film", F.col("film").cast("string"))
-        .withColumn("source_name", F.lit(name))
+        .withColumns({"film": F.col("film").cast("string"), "source_name": F.lit(name)})
         for name, (table, position, film) in SOURCES.items()
     )
+
+
+def _with_film_ref(picked: DataFrame) -> DataFrame:
+    """Name each row's film. Pages are parsed only now, when few are left."""
     is_page = F.col("source_name") == "wiki"
     film_ref = F.when(is_page, cell_string(cell("url"))).otherwise(F.col("film"))
     return parse_records(picked, "film").withColumn("film_ref", film_ref)
@@ -51,9 +54,9 @@ def source_heads_and_tails(spark: SparkSession, data_dir: str, rows: int = 5) ->
         )
 
     one_end = Window.partitionBy("source_name", "file_end").orderBy("file_pos")
-    row_no = F.row_number().over(one_end).alias("row_no")
     ends = _pick_from_sources(spark, data_dir, both_ends)
-    return ends.select("source_name", "file_end", row_no, "file_pos", "film_ref")
+    ends = _with_film_ref(ends.withColumn("row_no", F.row_number().over(one_end)))
+    return ends.select("source_name", "file_end", "row_no", "file_pos", "film_ref")
 
 
 @entry_point
@@ -62,7 +65,7 @@ def slice_sources(
 ) -> DataFrame:
     """Fetch each source's rows from place ``start`` up to ``stop``, counting from 0."""
     rows = _pick_from_sources(spark, data_dir, lambda df: slice_rows(df, "file_pos", start, stop))
-    return rows.select("source_name", "row_index", "file_pos", "film_ref")
+    return _with_film_ref(rows).select("source_name", "row_index", "file_pos", "film_ref")
 
 
 @entry_point

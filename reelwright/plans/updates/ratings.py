@@ -1,12 +1,15 @@
 """Three stored views of the ratings, each brought up to date from the deliveries alone.
 
 The log keeps every row, the current table each user's latest rating of a film, and the counts the
-number of ratings per film and star value. ``start_*`` stores one from the history, and the function
-after it applies a feed, as often as one likes.
+number of ratings per film and star value. ``start_*`` stores one from the history unless it is
+stored already, and the function after it applies a feed. So the entry points can run every day on
+the same target, and then do only that day's work.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ from reelwright.plans.ratings.counts import complete_ratings
 from reelwright.plans.updates.deliveries import as_first_delivery, take_new_deliveries
 from reelwright.sources.keyed import KeyedTable
 from reelwright.sources.tables import RATING_COLUMNS, read_table
-from reelwright.sources.warehouse import Warehouse
+from reelwright.sources.warehouse import Change, Warehouse
 
 RATING_LOG = "rating_log"
 RATING_QUARANTINE = "rating_quarantine"
@@ -36,11 +39,11 @@ def _log_rows(ratings: DataFrame) -> DataFrame:
 
 def start_rating_log(warehouse: Warehouse, history: DataFrame) -> None:
     with warehouse.change() as change:
-        change.replace(RATING_LOG, _log_rows(history))
-        change.set_note(_ledger(RATING_LOG), [])
+        if not change.exists(RATING_LOG):
+            change.create(RATING_LOG, _log_rows(history))
 
 
-def extend_rating_log(warehouse: Warehouse, feed: DataFrame) -> list:
+def extend_rating_log(warehouse: Warehouse, feed: DataFrame) -> list[date]:
     """Append the deliveries that are not loaded yet, unchanged, and return their days."""
     with warehouse.change() as change:
         days, rows = take_new_deliveries(change, _ledger(RATING_LOG), feed)
@@ -81,22 +84,22 @@ def _latest_ratings(rows: DataFrame) -> DataFrame:
 CURRENT_RATINGS = KeyedTable("current_ratings", ("user_id", "movie_id"), _latest_ratings)
 
 
-def _usable_and_incomplete(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _merge_or_quarantine(change: Change, ratings: DataFrame) -> None:
     rows = _log_rows(ratings)
     usable = where_filled(rows, RATING_COLUMNS).withColumn("in_history", F.isnull("delivered_on"))
     gap = F.coalesce(*(F.when(F.isnull(name), f"missing_{name}") for name in RATING_COLUMNS))
-    return usable, rows.withColumn("problem", gap).where("problem IS NOT NULL")
+    incomplete = rows.withColumn("problem", gap).where("problem IS NOT NULL")
+    together(
+        change.spark,
+        lambda: change.append(RATING_QUARANTINE, incomplete),
+        lambda: CURRENT_RATINGS.merge(change, usable),
+    )
 
 
 def start_current_ratings(warehouse: Warehouse, history: DataFrame) -> None:
-    usable, incomplete = _usable_and_incomplete(history)
     with warehouse.change() as change:
-        together(
-            warehouse.spark,
-            lambda: change.replace(RATING_QUARANTINE, incomplete),
-            lambda: CURRENT_RATINGS.store(change, _latest_ratings(usable)),
-        )
-        change.set_note(_ledger(CURRENT_RATINGS.name), [])
+        if not change.exists(CURRENT_RATINGS.name):
+            _merge_or_quarantine(change, history)
 
 
 def merge_current_ratings(warehouse: Warehouse, feed: DataFrame) -> None:
@@ -104,12 +107,7 @@ def merge_current_ratings(warehouse: Warehouse, feed: DataFrame) -> None:
     with warehouse.change() as change:
         days, rows = take_new_deliveries(change, _ledger(CURRENT_RATINGS.name), feed)
         if days:
-            usable, incomplete = _usable_and_incomplete(rows)
-            together(
-                warehouse.spark,
-                lambda: change.append(RATING_QUARANTINE, incomplete),
-                lambda: CURRENT_RATINGS.merge(change, usable),
-            )
+            _merge_or_quarantine(change, rows)
 
 
 @entry_point
@@ -152,8 +150,8 @@ def _star_counts(ratings: DataFrame) -> DataFrame:
 
 def start_rating_counts(warehouse: Warehouse, history: DataFrame) -> None:
     with warehouse.change() as change:
-        RATING_COUNTS.store(change, _star_counts(as_first_delivery(history)))
-        change.set_note(_ledger(RATING_COUNTS.name), [])
+        if not change.exists(RATING_COUNTS.name):
+            RATING_COUNTS.store(change, _star_counts(as_first_delivery(history)))
 
 
 def merge_rating_counts(warehouse: Warehouse, feed: DataFrame) -> None:

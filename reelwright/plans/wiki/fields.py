@@ -17,6 +17,7 @@ from reelwright.functions.cells import (
 )
 from reelwright.jobs import entry_point
 from reelwright.operators import records as record_ops
+from reelwright.operators.counts import value_counts
 from reelwright.operators.dedup import dedup_keep_first
 from reelwright.operators.ordering import with_frequency_rank, with_running_total
 from reelwright.operators.profile import sparse_fields
@@ -51,6 +52,16 @@ def records_with_field(spark: SparkSession, data_dir: str, field: str = "Arabic"
     )
 
 
+@entry_point
+def wiki_field_values(
+    spark: SparkSession, data_dir: str, field: str = "McCune–Reischauer"
+) -> DataFrame:
+    """Count the values of one key as JSON text, in which a list differs from the same string."""
+    value = cell(field)
+    cells = read_records(spark, data_dir).where(value.isNotNull())
+    return value_counts(cells.select(F.to_json(value).alias("json_value")), "json_value")
+
+
 @entry_point
 def wiki_title_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count records and addresses per page title, to spot rescrapes and films sharing a name."""

@@ -101,7 +101,10 @@ class Change(Snapshot):
     def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add rows to the table, which is created if need be. Its stored rows are not touched."""
         if self.exists(name):
-            df = df.to(StructType.fromJson(self._table(name)["schema"]))
+            schema = StructType.fromJson(self._table(name)["schema"])
+            if sorted(df.columns) != sorted(schema.names):
+                raise ValueError(f"{name} has the columns {schema.names}, not {df.columns}")
+            df = df.to(schema)
         write = self._write(name, df, partition_by)
         empty = {"schema": df.schema.toNullable().jsonValue(), "writes": []}
         writes = self._tables.setdefault(name, empty)["writes"]

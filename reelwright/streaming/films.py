@@ -80,9 +80,9 @@ def _usable_rows(raw: DataFrame) -> DataFrame:
 
 
 def start_catalog(warehouse: Warehouse, catalog: DataFrame) -> None:
-    """Store the full catalog's last valid row for each film number."""
+    """Store the full catalog's last valid row for each film number. Any delivered row beats it."""
     with warehouse.change() as change:
-        CURRENT_CATALOG.store(change, _latest_rows(_usable_rows(as_first_delivery(catalog))))
+        CURRENT_CATALOG.merge(change, _usable_rows(as_first_delivery(catalog)))
 
 
 def follow_catalog(stream: DataFrame, warehouse: Warehouse) -> None:

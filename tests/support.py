@@ -1,15 +1,69 @@
-"""Helpers for comparing tables."""
+"""Helpers for building small source tables and comparing results."""
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from reelwright.sources.tables import SCHEMAS
 
+ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "date": pa.date32(),
+}
+
+
+def write_tables(folder: Path, **tables: list) -> str:
+    """Write all source tables from tuples or dictionaries; those not given are empty."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, ddl in SCHEMAS.items():
+        columns = dict(column.split() for column in ddl.split(","))
+        schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in columns.items()})
+        rows = [
+            row if isinstance(row, dict) else dict(zip(columns, row, strict=True))
+            for row in tables.get(name, [])
+        ]
+        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def table_rows(data_dir: str, name: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+class PlanLog:
+    """The physical plans of all Spark actions since this object was made, from the event log."""
+
+    UNUSED_EVENTS = ",".join(
+        [
+            "SparkListenerTaskStart",
+            "SparkListenerTaskEnd",
+            "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+        ]
+    )
+
+    def __init__(self, spark: SparkSession):
+        self._listeners = spark.sparkContext._jsc.sc().listenerBus()
+        self._listeners.waitUntilEmpty()
+        (self._file,) = Path(spark.conf.get("spark.eventLog.dir")).glob("*.inprogress")
+        self._start = self._file.stat().st_size
+
+    def text(self) -> str:
+        self._listeners.waitUntilEmpty()
+        with self._file.open("rb") as events:
+            events.seek(self._start)
+            lines = [line for line in events if b'"physicalPlanDescription"' in line]
+        return "\n".join(json.loads(line)["physicalPlanDescription"] for line in lines)
+
 
 def rows_of(df: DataFrame) -> list[tuple]:
     columns = [column.to_pylist() for column in df.toArrow().columns]
