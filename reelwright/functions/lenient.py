@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 
 from reelwright.functions.cells import cell_shape, flatten_text, is_array
 from reelwright.functions.dates import MONTHS, date_from_parts, month_number
+from reelwright.functions.expressions import let, literal_map
 from reelwright.functions.money import FOOTNOTE
 from reelwright.functions.patterns import (
     any_of,
     contains_form,
+    extract_first_form,
     extract_groups,
     is_form,
     replace_form,
 )
-from reelwright.functions.scalars import coerce_numeric, literal_map, to_integer, to_number
+from reelwright.functions.scalars import coerce_numeric, to_integer, to_number
 
 # Currency marks in lower case, and their ISO codes.
 CURRENCIES = {
@@ -75,9 +77,14 @@ _AMOUNT_FORMS = (
     rf"\A(){_QUANTITY}()(?: \(?estimated?\)?)?\z",
 )
 
-_MONTH = r"\b" + any_of(f"{month[:3]}(?:{month[3:]})?" for month in MONTHS) + r"\b\.?"
-_DAY = r"(?<!\d)(\d{1,2})(?:st|nd|rd|th)?"
+_MONTH = r"\b" + any_of([*MONTHS, "Sept", *(month[:3] for month in MONTHS)]) + r"\b\.?"
+_DAY = r"(?<!\d)(\d\d?)(?:st|nd|rd|th)?"
 _YEAR = r"(?<!\d)([12]\d{3})(?!\d)"
+_MONTH_FIRST = rf"({_MONTH}) {_DAY},? {_YEAR}"
+_DAY_FIRST = rf"{_DAY}\.? ({_MONTH}),? {_YEAR}"
+_YEAR_FIRST = rf"{_YEAR}[-/.](\d\d?)[-/.](\d\d?)(?!\d)"
+_YEAR_LAST = rf"{_DAY}([-/.])(\d\d?)[-/.]{_YEAR}"
+_MONTH_AND_YEAR = rf"({_MONTH})(?: \d\d?)?,? {_YEAR}"
 
 
 def _lookup(table: dict, key: Column) -> Column:
@@ -112,58 +119,64 @@ def _figure(digits: Column, scaled: Column) -> Column:
     return to_number(plain)
 
 
-def amount_parts(text: Column) -> Column:
-    """The ``mark``, ``digits`` and ``scale`` of an amount, US dollars being preferred."""
-    readings = []
-    for form in _AMOUNT_FORMS:
-        before, digits, scale, after = extract_groups(text, form, 4, ignore_case=True)
-        mark = F.concat(before, after)
-        parts = F.struct(mark.alias("mark"), digits.alias("digits"), scale.alias("scale"))
-        readings.append(F.when(contains_form(text, form, ignore_case=True), parts))
-    return F.coalesce(*readings)
+def _amount(parts: Column) -> Column:
+    before, digits, scale_word, after = (parts[no] for no in range(4))
+    scale = _lookup(SCALES, scale_word)
+    amount = let(
+        _figure(digits, scale_word != ""),
+        lambda figure: figure * F.coalesce(F.when(figure < FULL_FIGURE, scale), F.lit(1.0)),
+    )
+    currency = _lookup(CURRENCIES, F.concat(before, after))
+    return F.struct(amount.alias("amount"), currency.alias("currency"))
 
 
-def read_amount(parts: Column) -> tuple[Column, Column]:
-    """The amount that :func:`amount_parts` found, and its currency code if one is written.
+def read_amount(text: Column) -> Column:
+    """An ``amount`` and, if written, its ``currency`` code. US dollars are preferred to others.
 
     A range gives its upper bound. Nothing is converted to another currency.
     """
-    scale = _lookup(SCALES, parts["scale"])
-    figure = _figure(parts["digits"], scale.isNotNull())
-    factor = F.coalesce(F.when(figure < FULL_FIGURE, scale), F.lit(1.0))
-    return figure * factor, _lookup(CURRENCIES, parts["mark"])
+    readings = [
+        F.when(contains_form(text, form, True), F.array(*extract_groups(text, form, 4, True)))
+        for form in _AMOUNT_FORMS
+    ]
+    return let(F.coalesce(*readings), _amount)
 
 
 def _numeric_date(text: Column) -> Column:
     """A date with its year last: month first with slashes, else day first, unless impossible."""
-    first, mark, second, year = extract_groups(text, rf"{_DAY}([-/.])(\d\d?)\2{_YEAR}", 4)
+    first, mark, second, year = extract_groups(text, _YEAR_LAST, 4)
     month_first = (to_integer(second) > 12) | ((mark == "/") & (to_integer(first) <= 12))
     month = F.when(month_first, first).otherwise(second)
     return date_from_parts(year, month, F.when(month_first, second).otherwise(first))
 
 
+def _named_date(text: Column, form: str, order: str) -> Column:
+    parts = dict(zip(order, extract_groups(text, form, len(order), ignore_case=True), strict=True))
+    return date_from_parts(parts["y"], month_number(parts["m"]), parts.get("d", F.lit(1)))
+
+
+def _full_date(written: Column) -> Column:
+    return F.coalesce(
+        _named_date(written, _MONTH_FIRST, "mdy"),
+        _named_date(written, _DAY_FIRST, "dmy"),
+        date_from_parts(*extract_groups(written, _YEAR_FIRST, 3)),
+        _numeric_date(written),
+    )
+
+
 def read_date(text: Column) -> Column:
-    """The most exact date in the text, as ``day`` and its ``precision``: day, month or year."""
-
-    def named(form: str, order: str) -> Column:
-        parts = dict(zip(order, extract_groups(text, form, len(order), True), strict=True))
-        return date_from_parts(parts["y"], month_number(parts["m"]), parts.get("d", F.lit(1)))
-
-    by_precision = {
-        "day": F.coalesce(
-            named(rf"({_MONTH}) {_DAY},? {_YEAR}", "mdy"),
-            named(rf"{_DAY}\.? ({_MONTH}),? {_YEAR}", "dmy"),
-            date_from_parts(*extract_groups(text, rf"{_YEAR}[-/.](\d\d?)[-/.](\d\d?)(?!\d)", 3)),
-            _numeric_date(text),
-        ),
-        "month": named(rf"({_MONTH})(?: \d\d?)?,? {_YEAR}", "my"),
-        "year": date_from_parts(*extract_groups(text, _YEAR, 1), F.lit(1), F.lit(1)),
-    }
-    readings = [
-        F.struct(day.alias("day"), F.lit(precision).alias("precision"))
-        for precision, day in by_precision.items()
-    ]
-    return F.get(F.filter(F.array(*readings), lambda reading: reading["day"].isNotNull()), 0)
+    """The first of the most exact dates in the text: ``day``, and its ``precision`` as a word."""
+
+    def reading(day: Column, precision: str) -> Column:
+        unit = F.lit(precision).alias("precision")
+        return let(day, lambda day: F.when(day.isNotNull(), F.struct(day.alias("day"), unit)))
+
+    forms = [_MONTH_FIRST, _DAY_FIRST, _YEAR_FIRST, _YEAR_LAST]
+    return F.coalesce(
+        reading(let(extract_first_form(text, forms, ignore_case=True), _full_date), "day"),
+        reading(_named_date(text, _MONTH_AND_YEAR, "my"), "month"),
+        reading(date_from_parts(*extract_groups(text, _YEAR, 1), F.lit(1), F.lit(1)), "year"),
+    )
 
 
 def read_minutes(text: Column) -> Column:

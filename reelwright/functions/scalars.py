@@ -7,7 +7,6 @@ date), so each cast is guarded by the form it should accept. Spaces around a val
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,11 +24,6 @@ FIRST_SECOND = -62_135_596_800
 LAST_SECOND = 253_402_300_799
 
 
-def literal_map(table: Mapping) -> Column:
-    """A small, non-empty dictionary as a map to look values up in."""
-    return F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values())))
-
-
 def to_integer(text: Column) -> Column:
     """An optionally signed integer of up to 18 digits."""
     return F.when(is_form(text, f" *{INTEGER} *"), text.try_cast("bigint"))

@@ -10,8 +10,8 @@ from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwright.functions.expressions import literal_map
 from reelwright.functions.names import listed_names
-from reelwright.functions.scalars import literal_map
 from reelwright.scratch import small_table
 
 # Models learn from the films released before this day and are tested on the others.

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.functions.cells import FIELDS, cell_items, has_any_key
+from reelwright.functions.expressions import literal_map
 from reelwright.functions.patterns import replace_form
-from reelwright.functions.scalars import literal_map
 from reelwright.jobs import entry_point
 from reelwright.operators.dedup import dedup_keep_last
 from reelwright.operators.joins import lookup_join

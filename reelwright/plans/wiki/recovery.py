@@ -9,14 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.functions import lenient
-from reelwright.functions.cells import flatten_text, is_filled
+from reelwright.functions.cells import FIELDS, flatten_text, is_filled
+from reelwright.functions.expressions import literal_map
 from reelwright.jobs import entry_point
-from reelwright.operators.columns import named, union_all, with_column_once
+from reelwright.operators.columns import named, with_column_once
 from reelwright.operators.compare import DECIMALS
-from reelwright.operators.records import explode_cells
 from reelwright.plans.wiki.cleaning import why_no_film
 from reelwright.rules import BOX_OFFICE, BUDGET, KEY_ALIASES, RELEASE_DATE, RUNNING_TIME, FreeText
-from reelwright.scratch import materialize
 from reelwright.sources.tables import read_all_records
 
 # Film pages also give dates and running times under these keys, which cleaning never parses.
@@ -24,75 +23,48 @@ UNREAD_KEYS = {
     RELEASE_DATE.key: ("Release Date", *KEY_ALIASES["Release Date"]),
     RUNNING_TIME.key: ("Running Time", *KEY_ALIASES["Running Time"]),
 }
-READINGS = {
-    "fixed_number": "double",
-    "recovered_number": "double",
-    "fixed_date": "date",
-    "recovered_date": "date",
-    "unit": "string",
-}
+FIELDS_READ = (BOX_OFFICE, BUDGET, RELEASE_DATE, RUNNING_TIME)
 
 
 def _free_text_cells(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per filled cell, with its text as cleaning sees it and as a lenient reader does."""
     source_key, value = F.col("source_key"), F.col("cell")
-    fields = (BOX_OFFICE, BUDGET, RELEASE_DATE, RUNNING_TIME)
-    field = F.coalesce(
-        F.when(source_key.isin([field.key for field in fields]), source_key),
-        *(F.when(F.col("is_film") & source_key.isin(*keys), key) for key, keys in UNREAD_KEYS.items()),
-    )
-    fixed_text = F.coalesce(
-        *(F.when(source_key == field.key, flatten_text(value, field.separator)) for field in fields)
+    separators = {field.key: field.separator for field in FIELDS_READ}
+    unread = {synonym: key for key, synonyms in UNREAD_KEYS.items() for synonym in synonyms}
+    is_film = F.col("is_film")
+    wanted = F.map_filter(
+        FIELDS, lambda key, _: key.isin(*separators) | (is_film & key.isin(*unread))
     )
-    cells = explode_cells(records.withColumn("is_film", why_no_film().isNull()), [*keep, "is_film"])
-    cells = cells.withColumnRenamed("field", "source_key").withColumn("field", field)
-    return cells.where(F.isnotnull("field") & is_filled(value)).select(
+    pages = records.withColumn("is_film", why_no_film().isNull())
+    cells = pages.select(*keep, F.explode(wanted).alias("source_key", "cell"))
+    fixed_texts = [
+        F.when(source_key == key, flatten_text(value, separator))
+        for key, separator in separators.items()
+    ]
+    return cells.where(is_filled(value)).select(
         *keep,
-        "field",
+        F.coalesce(literal_map(unread)[source_key], source_key).alias("field"),
         "source_key",
         F.to_json(value).alias("raw_json"),
-        fixed_text.alias("fixed_text"),
+        F.coalesce(*fixed_texts).alias("fixed_text"),
         lenient.loose_text(value).alias("text"),
     )
 
 
 @cache
-def _fixed(field: FreeText) -> Column:
-    return F.nullif(field.parse(F.col("fixed_text")), F.lit(field.unparsed))
-
-
-def _amounts(cells: DataFrame) -> DataFrame:
-    cells = cells.where(F.col("field").isin(BOX_OFFICE.key, BUDGET.key))
-    fixed = F.when(F.col("field") == BUDGET.key, _fixed(BUDGET)).otherwise(_fixed(BOX_OFFICE))
-    amount, currency = lenient.read_amount(F.col("parts"))
-    cells = with_column_once(cells, "parts", lenient.amount_parts(F.col("text")))
-    return _with_readings(cells, fixed_number=fixed, recovered_number=amount, unit=currency)
-
-
-def _dates(cells: DataFrame) -> DataFrame:
-    cells = cells.where(F.col("field") == RELEASE_DATE.key)
-    return _with_readings(
-        with_column_once(cells, "parts", lenient.read_date(F.col("text"))),
-        fixed_date=_fixed(RELEASE_DATE),
-        recovered_date=F.col("parts.day"),
-        unit=F.col("parts.precision"),
-    )
-
-
-def _durations(cells: DataFrame) -> DataFrame:
-    minutes = F.col("parts")
-    cells = cells.where(F.col("field") == RUNNING_TIME.key)
-    return _with_readings(
-        with_column_once(cells, "parts", lenient.read_minutes(F.col("text"))),
-        fixed_number=_fixed(RUNNING_TIME),
-        recovered_number=minutes,
-        unit=F.when(minutes.isNotNull(), "minutes"),
-    )
-
-
-def _with_readings(cells: DataFrame, **given: Column) -> DataFrame:
-    readings = {name: given.get(name, F.lit(None)).cast(kind) for name, kind in READINGS.items()}
-    return with_column_once(cells, "readings", F.struct(*named(readings))).drop("parts")
+def _readings() -> Column:
+    """A cell's value by the fixed forms, and by the one lenient reader that suits its field."""
+    field, text = F.col("field"), F.col("text")
+    fixed = {f: F.when(field == f.key, f.parse(F.col("fixed_text"))) for f in FIELDS_READ}
+    readings = {
+        "fixed_amount": F.coalesce(fixed[BOX_OFFICE], fixed[BUDGET]),
+        "fixed_date": fixed[RELEASE_DATE],
+        "fixed_minutes": fixed[RUNNING_TIME],
+        "money": F.when(field.isin(BOX_OFFICE.key, BUDGET.key), lenient.read_amount(text)),
+        "date": F.when(field == RELEASE_DATE.key, lenient.read_date(text)),
+        "minutes": F.when(field == RUNNING_TIME.key, lenient.read_minutes(text)),
+    }
+    return F.struct(*named(readings))
 
 
 def recovered_values(records: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -101,9 +73,19 @@ def recovered_values(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     ``outcome`` is ``recovered`` (there was no value), ``corrected`` (it was another value, or no US
     dollars) or ``unreadable``. ``unit`` is a currency code, ``minutes``, or how exact a date is.
     """
-    cells = materialize(_free_text_cells(records, keep), "free-text")
-    read = union_all(reader(cells) for reader in (_amounts, _dates, _durations))
-    read = read.select(*keep, "field", "source_key", "raw_json", "readings.*")
+    cells = with_column_once(_free_text_cells(records, keep), "readings", _readings())
+    in_minutes = F.when(F.isnotnull("minutes"), "minutes")
+    read = cells.select("*", "readings.*").select(
+        *keep,
+        "field",
+        "source_key",
+        "raw_json",
+        F.coalesce("fixed_amount", F.nullifzero("fixed_minutes")).alias("fixed_number"),
+        F.coalesce("money.amount", "minutes").alias("recovered_number"),
+        "fixed_date",
+        F.col("date.day").alias("recovered_date"),
+        F.coalesce("money.currency", "date.precision", in_minutes).alias("unit"),
+    )
 
     def has_value(reading: str) -> Column:
         return F.isnotnull(f"{reading}_number") | F.isnotnull(f"{reading}_date")

@@ -22,9 +22,8 @@ ARROW_TYPES = {
 }
 
 
-def write_tables(folder: Path, **tables: list) -> str:
+def write_tables(folder: Path, files: int = 1, **tables: list) -> str:
     """Write all source tables from tuples or dictionaries; those not given are empty."""
-    folder.mkdir(parents=True, exist_ok=True)
     for name, ddl in SCHEMAS.items():
         columns = dict(column.split() for column in ddl.split(","))
         schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in columns.items()})
@@ -32,7 +31,11 @@ def write_tables(folder: Path, **tables: list) -> str:
             row if isinstance(row, dict) else dict(zip(columns, row, strict=True))
             for row in tables.get(name, [])
         ]
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+        table, size = folder / f"{name}.parquet", math.ceil(len(rows) / files)
+        table.mkdir(parents=True)
+        for no in range(files):
+            part = pa.Table.from_pylist(rows[no * size : (no + 1) * size], schema)
+            pq.write_table(part, table / f"part-{no}.parquet")
     return str(folder)
 
 
@@ -74,7 +77,9 @@ def sql_rows(data_dir: str, sql: str, columns: Sequence[str] | None = None) -> l
     """Run DuckDB SQL over the source tables, checking the result's column names if given."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+            table = Path(data_dir, f"{name}.parquet")
+            files = table / "*.parquet" if table.is_dir() else table
+            connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
         result = connection.sql(sql)
         assert columns is None or list(result.columns) == list(columns)
         return result.fetchall()
