@@ -15,7 +15,7 @@ from reelwright.jobs import entry_point
 from reelwright.operators.columns import named, with_column_once
 from reelwright.operators.compare import DECIMALS
 from reelwright.plans.wiki.cleaning import why_no_film
-from reelwright.rules import BOX_OFFICE, BUDGET, KEY_ALIASES, RELEASE_DATE, RUNNING_TIME, FreeText
+from reelwright.rules import BOX_OFFICE, BUDGET, KEY_ALIASES, RELEASE_DATE, RUNNING_TIME
 from reelwright.sources.tables import read_all_records
 
 # Film pages also give dates and running times under these keys, which cleaning never parses.

@@ -6,20 +6,23 @@ overlong one. So files are read as text, and records and fields are found by reg
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwright.operators.columns import stack_cases, with_column_once
+from reelwright.functions.patterns import any_of, is_form
+from reelwright.functions.scalars import INTEGER, NUMBER
+from reelwright.operators.columns import named, stack_cases, with_column_once
 from reelwright.operators.joins import lookup_join
-from reelwright.operators.validation import TextSchema
 from reelwright.scratch import materialize
 from reelwright.sources.fragments import join_fragments, max_before, sum_before
 from reelwright.sources.text_files import (
     MAX_WHOLE_BYTES,
     Scan,
     accepted_rows,
+    file_columns,
     is_large,
     read_lines,
     read_small_files,
@@ -28,6 +31,9 @@ from reelwright.sources.text_files import (
 
 # Fields that stand for a missing value, quoted or not.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null")
+VALID_FORMS = {"bigint": INTEGER, "double": NUMBER}
+# Nearly all numbers are written like this, which is several times quicker to check.
+PLAIN_FORMS = {"bigint": r"\d{1,18}+", "double": r"\d{1,18}+(?:\.\d++)?+"}
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is. A quote
 # counts only at the start of a field, so a stray one, as in 5" disk, is ordinary text.
@@ -136,44 +142,69 @@ def scan_csv_dirty(
     return Scan(accepted_rows(rows, ["record_no", *columns]), rejected_rows(rows))
 
 
-def _typed_lines(lines: DataFrame, header: str, schema: TextSchema) -> DataFrame:
-    text, fields, names = F.col("text"), F.col("fields"), list(schema.types)
-    lines = lines.withColumn("text", _without_line_end(text))
-    lines = with_column_once(lines, "fields", split_fields(text))
-    lines = lines.withColumns({name: _value_at(fields, no) for no, name in enumerate(names)})
-    problem = (
-        F.when(text == "", "empty_line")
-        .when(text == header, "header")
-        .when(F.size(fields) > len(names), "overlong_line")
-        .when(~schema.is_valid, "unparsable_field")
+def _typed_values(line: Column, types: Mapping[str, str]) -> dict[str, Column]:
+    """The values of a line that fits, in which no field can hold a comma or a quote."""
+    fields = F.split(F.replace(F.rtrim(line, F.lit("\r")), F.lit('"')), ",")
+    return {name: _value_at(fields, no).try_cast(types[name]) for no, name in enumerate(types)}
+
+
+def _fits(line: Column, types: Mapping[str, str]) -> Column:
+    """True for a non-empty line of valid fields, which may be quoted, missing or too few."""
+    rest = ""
+    for kind in reversed(types.values()):
+        value = any_of([VALID_FORMS[kind], *MISSING_TOKENS])
+        fields = f'(?:{value}|"{value}"){rest}'
+        rest = f"(?:,{fields})?"
+    is_valid = is_form(line, rf"(?!\r?\z){fields}\r?")
+    for name, value in _typed_values(line, types).items():
+        if types[name] == "double":
+            is_valid &= ~F.abs(value).eqNullSafe(math.inf)
+    return is_form(line, ",".join(PLAIN_FORMS[kind] for kind in types.values()) + r"\r?") | is_valid
+
+
+def _misfits(lines: DataFrame, fits: Column) -> DataFrame:
+    """The lines that do not fit, headers among them, and whether each ``is_first`` in its file.
+
+    Of the other lines only each block's first is kept, without its text.
+    """
+    apart = [F.when(~F.col("fits"), F.col(name)) for name in ("text", "line")]
+    kept = with_column_once(lines, "fits", fits).groupBy("file", "block", *apart).min("line")
+    kept = materialize(kept.toDF("file", "block", "text", "apart", "line"), "misfits")
+    starts = kept.where("block = 0").groupBy("file").agg(F.min("line").alias("first_line"))
+    return lookup_join(kept, starts, ["file"]).select(
+        "file",
+        _without_line_end(F.col("text")).alias("raw_text"),
+        F.expr("block = 0 AND line = first_line").alias("is_first"),
     )
-    lines = lines.withColumns({"problem": problem, **schema.values})
-    raw_text = F.when(F.col("problem").isNotNull(), text).alias("raw_text")
-    return lines.select("file", "block", "line", *names, "problem", raw_text)
 
 
 def scan_csv_typed(
-    spark: SparkSession, path: str, header: Sequence[str], schema: TextSchema
+    spark: SparkSession, path: str, header: Sequence[str], types: Mapping[str, str]
 ) -> Scan:
-    """Read one-line records with a declared schema. Large files are read by many tasks.
+    """Read one-line records of ``bigint`` and ``double`` columns, splitting large files.
 
     A file whose first line is not exactly ``header`` is rejected whole, with one row. So is each
     line with too many fields or an invalid one. Short lines are padded with nulls.
+
+    A first pass stores only the few lines that do not fit. The others stream from the files to
+    wherever they are written, with no shuffle or copy on the way.
     """
-    lines = materialize(_typed_lines(read_lines(spark, path), ",".join(header), schema), "csv")
-    first = F.min_by(F.struct("block", "line", "problem", "raw_text"), "line").alias("first")
-    first_lines = lines.where("block = 0").groupBy("file").agg(first).select("file", "first.*")
-    first_lines = materialize(first_lines, "headers")
-    bad_files = first_lines.where("problem IS DISTINCT FROM 'header'")
-
-    lines = lines.join(bad_files, "file", "left_anti")
-    bad_lines = (
-        lines.where("problem != 'empty_line'")
-        .join(first_lines, ["file", "block", "line"], "left_anti")
-        .replace("header", "repeated_header", "problem")
-        .unionByName(bad_files.withColumn("problem", F.lit("bad_header")), allowMissingColumns=True)
+    lines, text, raw_text = read_lines(spark, path), F.col("text"), F.col("raw_text")
+    fits, is_header = _fits(text, types), raw_text.eqNullSafe(",".join(header))
+    problem = (
+        F.when(F.col("is_first"), F.when(~is_header, "bad_header"))
+        .when(is_header, "repeated_header")
+        .when(F.size(split_fields(raw_text)) > len(types), "overlong_line")
+        .when(raw_text != "", "unparsable_field")
+    )
+    misfits = _misfits(lines, fits).withColumn("problem", problem)
+    rejected = materialize(rejected_rows(misfits), "rejects")
+    bad_files = rejected.where("problem = 'bad_header'")
+    accepted = lines.where(fits).join(bad_files, "file", "left_anti")
+    return Scan(
+        accepted.select(*file_columns(), *named(_typed_values(text, types))),
+        bad_files.unionByName(rejected.join(bad_files, "file", "left_anti")),
     )
-    return Scan(accepted_rows(lines, list(schema.types)), rejected_rows(bad_lines))
 
 
 def header_problems(

@@ -5,7 +5,7 @@ whether it is inside quotes. Here the file is first split blindly into *fragment
 ``read_lines``). Running totals over the fragments then say which of them begin a record, and the
 fragments of each record are put together again.
 
-A window spans either the fragments of one input split, or one row per split of a file.
+A window spans either one *run* of at most 4,096 fragments, or one small row per run of a file.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reelwright.operators.columns import named
 
+RUN_BITS = 12
 # Beyond this, a quote or bracket was never closed and the "record" is the rest of the file.
 MAX_RECORD_CHARS = 64 * 1024 * 1024
 
@@ -27,17 +28,20 @@ def _over_earlier(
     aggregate: Callable[[Column], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    earlier = Window.unboundedPreceding, -1
-    blocks = Window.partitionBy("file").orderBy("block").rowsBetween(*earlier)
-    lines = Window.partitionBy("file", "block").orderBy("line").rowsBetween(*earlier)
-    per_block = {f"_{name}": aggregate(value) for name, value in values.items()}
-    carried = fragments.groupBy("file", "block").agg(*named(per_block))
-    carried = carried.withColumns({name: aggregate(F.col(name)).over(blocks) for name in per_block})
+    # An existing column is kept, so that a series of these steps shares one shuffle.
+    if "run" not in fragments.columns:
+        fragments = fragments.withColumn("run", F.shiftright("line", RUN_BITS))
+    run, earlier = ["file", "block", "run"], (Window.unboundedPreceding, -1)
+    runs = Window.partitionBy("file").orderBy("block", "run").rowsBetween(*earlier)
+    lines = Window.partitionBy(run).orderBy("line").rowsBetween(*earlier)
+    per_run = {f"_{name}": aggregate(value) for name, value in values.items()}
+    carried = fragments.groupBy(run).agg(*named(per_run))
+    carried = carried.withColumns({name: aggregate(F.col(name)).over(runs) for name in per_run})
     totals = {
         name: combine(F.col(f"_{name}"), aggregate(value).over(lines))
         for name, value in values.items()
     }
-    return fragments.join(carried, ["file", "block"]).withColumns(totals).drop(*per_block)
+    return fragments.join(carried, run).withColumns(totals).drop(*per_run)
 
 
 def sum_before(fragments: DataFrame, **values: Column) -> DataFrame:
@@ -54,7 +58,7 @@ def join_fragments(fragments: DataFrame, begins: Column) -> DataFrame:
     """Join the ``text`` of each fragment that ``begins`` a record with that of those following it.
 
     Fragments must have their ``offset``, the length of all earlier text. A record keeps the place
-    of its first fragment. One that exceeds ``MAX_RECORD_CHARS`` is never gathered: its text is null.
+    of its first fragment. One over ``MAX_RECORD_CHARS`` is never gathered: its text is null.
     """
     offset = F.col("offset")
     own_start = F.when(begins | (offset == 0), offset)

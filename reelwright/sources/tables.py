@@ -33,12 +33,18 @@ CATALOG_COLUMNS = (
     "vote_average",
     "vote_count",
 )
-# The header of the ratings file, and the names that its columns get.
+# The header of the ratings file, and the names and types that its columns get.
 RATING_HEADER = ("userId", "movieId", "rating", "timestamp")
-RATING_COLUMNS = ("user_id", "movie_id", "rating", "epoch_seconds")
+RATING_TYPES = {
+    "user_id": "bigint",
+    "movie_id": "bigint",
+    "rating": "double",
+    "epoch_seconds": "bigint",
+}
+RATING_COLUMNS = tuple(RATING_TYPES)
 
 _CATALOG = ", ".join(f"{name} string" for name in CATALOG_COLUMNS)
-_RATING = "user_id bigint, movie_id bigint, rating double, epoch_seconds bigint"
+_RATING = ", ".join(f"{name} {kind}" for name, kind in RATING_TYPES.items())
 
 SCHEMAS = {
     "wiki_records": "record_pos bigint, record string",
