@@ -1,15 +1,12 @@
-"""Finding the library's entry points, and the SQL that cross-checks them."""
+"""Marking and finding the library's entry points."""
 
 from __future__ import annotations
 
 import importlib
 import inspect
 import pkgutil
-import re
 from collections.abc import Callable
 from functools import cache
-from graphlib import TopologicalSorter
-from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -34,31 +31,3 @@ def entry_points() -> dict[str, Callable[..., DataFrame]]:
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             found |= inspect.getmembers(importlib.import_module(module.name), _is_entry_point)
     return dict(sorted(found.items()))
-
-
-@cache
-def _sql_texts() -> dict[str, str]:
-    files = Path(__file__).parent.rglob("*.sql")
-    return {path.stem: path.read_text(encoding="utf-8") for path in files}
-
-
-def _uses(name: str) -> list[str]:
-    lines = re.findall(r"^-- uses: (.*)$", _sql_texts()[name], re.MULTILINE)
-    return [used for line in lines for used in line.split(", ")]
-
-
-def cross_check_names() -> list[str]:
-    """The entry points whose result is also stated in a ``.sql`` file of the same name."""
-    return [name for name in entry_points() if name in _sql_texts()]
-
-
-def cross_check_sql(name: str) -> str:
-    """One DuckDB statement over the source tables: the file, after those that it ``-- uses``."""
-    needs, waiting = {}, [name]
-    while waiting:
-        current = waiting.pop()
-        needs[current] = _uses(current)
-        waiting += needs[current]
-    steps = TopologicalSorter(needs).static_order()
-    tables = ",\n".join(f"{step} AS (\n{_sql_texts()[step]})" for step in steps)
-    return f"WITH {tables}\nSELECT * FROM {name}"

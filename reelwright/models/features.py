@@ -37,7 +37,8 @@ def credible_budget() -> Column:
 
 def pre_release_columns() -> list[Column]:
     """The model input of a typed catalog row. Popularity, votes and revenue play no part."""
-    genres = F.transform(listed_names(F.col("genres")), lambda name: F.concat(F.lit("genre "), name))
+    genre_names = listed_names(F.col("genres"))
+    genres = F.transform(genre_names, lambda name: F.concat(F.lit("genre "), name))
     language = F.concat(F.lit("language "), "original_language")
     franchise = F.when(F.col("belongs_to_collection") != "", "in a collection")
     traits = F.concat(F.coalesce(genres, F.array()), F.array(language, franchise))

@@ -34,7 +34,9 @@ def _bounded(log_multiple: Column) -> Column:
     return clamp(log_multiple, -MAX_LOG_MULTIPLE, MAX_LOG_MULTIPLE)
 
 
-def _fit(training: DataFrame, rows: int, lowest: float | None, highest: float | None) -> LinearModel:
+def _fit(
+    training: DataFrame, rows: int, lowest: float | None, highest: float | None
+) -> LinearModel:
     if lowest == highest:
         # With one multiple or none there is nothing for the traits to explain.
         return LinearModel({INTERCEPT: lowest or 0.0})

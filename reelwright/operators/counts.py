@@ -36,7 +36,9 @@ def pivot_values(df: DataFrame, name: str) -> list:
     return values
 
 
-def pivot_counts(df: DataFrame, index: str, cells: Mapping[str, Column], count: Column) -> DataFrame:
+def pivot_counts(
+    df: DataFrame, index: str, cells: Mapping[str, Column], count: Column
+) -> DataFrame:
     """One row per ``index`` and one column per cell: the sum of ``count`` where its test holds.
 
     A cell without rows is null. Conditional sums need one shuffle where ``pivot`` needs two.

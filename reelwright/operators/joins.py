@@ -14,7 +14,7 @@ TILE_ROWS = 1_000
 
 def _forget_partitioning(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Return the same rows, with keys that the planner cannot trace to an earlier shuffle."""
-    return df.withColumns({key: F.element_at(F.array(key), 1) for key in keys})
+    return df.withColumns({key: F.greatest(key, key) for key in keys})
 
 
 def lookup_join(

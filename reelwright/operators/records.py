@@ -38,7 +38,9 @@ def _among(keys: Sequence[str], wanted: bool = True) -> Column:
     return F.map_filter(FIELDS, lambda key, _: key.isin(*keys) == wanted)
 
 
-def with_cells(df: DataFrame, cells: Mapping[str, Column], without: Sequence[str] = ()) -> DataFrame:
+def with_cells(
+    df: DataFrame, cells: Mapping[str, Column], without: Sequence[str] = ()
+) -> DataFrame:
     """Set keys of every record and remove others. A key set to SQL null becomes absent."""
     entries = [part for key, value in cells.items() for part in (F.lit(key), value)]
     present = F.map_filter(F.create_map(*entries), lambda _, value: value.isNotNull())
@@ -140,7 +142,8 @@ def table_to_cells(df: DataFrame, names: Mapping[str, str], keep: Sequence[str])
     keys = F.lit(list(names)).cast("array<string>")
     texts = F.array(*names.values()).cast("array<string>")
     spread = F.arrays_zip(keys.alias("key"), texts.alias("value"))
-    entries = F.concat(F.filter(spread, lambda e: e["value"].isNotNull()), F.map_entries(OTHER_FIELDS))
+    filled = F.filter(spread, lambda entry: entry["value"].isNotNull())
+    entries = F.concat(filled, F.map_entries(OTHER_FIELDS))
     cells = df.select(*keep, F.inline(entries).alias("field", "text"))
     return with_column_once(cells, "cell", F.parse_json("text")).drop("text")
 

@@ -1,8 +1,8 @@
 """The film jobs and reports, by subject.
 
-An ``@entry_point`` is a function of ``(spark, data_dir)``: it reads the source tables in that folder
-and returns a flat table. One that stores tables also takes the ``target`` to store them in. The
-other public functions work on DataFrames and are the parts to build on.
+An ``@entry_point`` is a function of ``(spark, data_dir)``: it reads the source tables in that
+folder and returns a flat table. One that stores tables also takes the ``target`` to store them in.
+The other public functions work on DataFrames and are the parts to build on.
 
 Beside the code lie ``.sql`` files that state the same results for DuckDB, which the tests compare.
 """

@@ -6,7 +6,9 @@ SELECT
     avg(popularity) AS mean_popularity,
     median(revenue / budget) FILTER (revenue > 0) AS median_multiple
 FROM (
-    SELECT *, unnest(list_distinct(regexp_extract_all(genres, '''name'': ''([^'']*)''', 1))) AS genre
+    SELECT
+        *,
+        unnest(list_distinct(regexp_extract_all(genres, '''name'': ''([^'']*)''', 1))) AS genre
     FROM build_movies
     WHERE budget > 0
 )

@@ -32,7 +32,7 @@ def low_budget_hits(
     min_ratings: int = 20,
     min_high_percent: int = 40,
 ) -> DataFrame:
-    """Find the low-budget films that many users rated, a good share of them with 4 stars or more."""
+    """Find the low-budget films that many users rated, a good share with 4 stars or more."""
     count = F.col("rating_count")
     well_rated = rating_totals(read_table(spark, data_dir, "film_ratings")).where(
         (count >= min_ratings) & (F.col("high_ratings") * 100 >= count * min_high_percent)

@@ -1,7 +1,11 @@
 -- uses: movie_versions
 SELECT
     imdb_id,
-    CASE 0 WHEN old_rows THEN 'added' WHEN new_rows THEN 'removed' ELSE 'changed' END AS change_kind,
+    CASE
+        WHEN old_rows = 0 THEN 'added'
+        WHEN new_rows = 0 THEN 'removed'
+        ELSE 'changed'
+    END AS change_kind,
     old_rows, new_rows, old_revenue, new_revenue
 FROM (
     SELECT

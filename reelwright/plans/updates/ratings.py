@@ -73,7 +73,7 @@ def append_ratings(spark: SparkSession, data_dir: str, target: str | None = None
 
 
 def _latest_ratings(rows: DataFrame) -> DataFrame:
-    """The newest rating of each pair. On equal times the later delivery wins, then the later row."""
+    """Each pair's newest rating. On equal times the later delivery wins, then the later row."""
     newest = F.max(F.struct("epoch_seconds", "delivered_on", "source_pos", "rating"))
     pairs = rows.groupBy("user_id", "movie_id").agg(
         newest.alias("newest"), F.bool_or("in_history").alias("in_history")

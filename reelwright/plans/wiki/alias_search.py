@@ -59,7 +59,7 @@ def _token_counts(records: DataFrame, known: dict[str, str]) -> DataFrame:
     """How often each ``field`` goes with each ``token`` of each ``kind``, and what it ``means``.
 
     Kind ``cell`` counts the key itself, and kind ``beside`` the known fields that stand in the same
-    record as an unknown key. Names and formats are worked out after counting, once per key or value.
+    record as an unknown key. Names and formats are worked out after counting, so only once each.
     """
     field_of, key = literal_map(known), F.col("field")
     keys = F.map_keys(FIELDS)

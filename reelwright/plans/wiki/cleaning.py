@@ -93,7 +93,7 @@ def clean_wiki(
 
 @entry_point
 def clean_wiki_films(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store one typed row per scraped film, with unified names and parsed money, dates and times."""
+    """Store one typed row per scraped film, with unified names and its free text parsed."""
     warehouse = Warehouse(spark, target)
     with warehouse.change() as change:
         change.replace(WIKI_FILMS, clean_wiki(read_records(spark, data_dir)))

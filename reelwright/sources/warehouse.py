@@ -15,24 +15,28 @@ One job at a time should write to a warehouse.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelwright.errors import ConcurrentChangeError, NoSuchTableError, TableExistsError
 from reelwright.filesystem import Folder
 from reelwright.scratch import shared_folder
-from reelwright.sources.audit import TableLoad, load_audit, write_counted
+from reelwright.sources.audit import TableLoad, load_audit
 
 SNAPSHOTS = "_snapshots"
 RUNS = "_runs"
 WRITE_ID = "write_id"
 
+log = logging.getLogger(__name__)
+
 
 class Snapshot:
     """The tables of a warehouse at one moment, with the notes that jobs keep beside them."""
@@ -78,6 +82,12 @@ class Snapshot:
         return reader.parquet(*folders).drop(WRITE_ID)
 
 
+def _conformed(df: DataFrame, schema: StructType) -> DataFrame:
+    if sorted(df.columns) != sorted(schema.names):
+        raise ValueError(f"the table has the columns {schema.names}, not {df.columns}")
+    return df.to(schema)
+
+
 class Change(Snapshot):
     """Writes that this object can already read, and that others see once they are published."""
 
@@ -99,19 +109,23 @@ class Change(Snapshot):
         self.append(name, df)
 
     def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add rows to the table, which is created if need be. Its stored rows are not touched."""
-        if self.exists(name):
-            schema = StructType.fromJson(self._table(name)["schema"])
-            if sorted(df.columns) != sorted(schema.names):
-                raise ValueError(f"{name} has the columns {schema.names}, not {df.columns}")
-            df = df.to(schema)
-        write = self._write(name, df, partition_by)
-        empty = {"schema": df.schema.toNullable().jsonValue(), "writes": []}
-        writes = self._tables.setdefault(name, empty)["writes"]
-        if write not in writes:
-            writes.append(write)
+        """Add rows, leaving the stored ones alone. A new table is split by ``partition_by``."""
+        layout = {"schema": df.schema.toNullable().jsonValue(), "partition_by": list(partition_by)}
+        table = self._tables.get(name, layout | {"writes": []})
+        if table["schema"] != layout["schema"]:
+            df = _conformed(df, StructType.fromJson(table["schema"]))
+        write = self._write(name, df, table["partition_by"])
+        if write not in table["writes"]:
+            table["writes"].append(write)
+        self._tables[name] = table
         self._written.append((name, write))
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many small appends have left in many small files."""
+        rows, partition_by = self.read(name), self._table(name)["partition_by"]
+        self.drop(name)
+        self.append(name, rows.hint("rebalance", *partition_by), partition_by)
+
     def read_last_append(self, name: str) -> DataFrame:
         """The rows most recently added to the table, read back in place of computing them again."""
         return self._read_folders(name, self.folders(name)[-1:])
@@ -156,10 +170,11 @@ class Change(Snapshot):
             if self._folder.exists(receipt):
                 return json.loads(self._folder.read_text(receipt))
         folder = f"{name}/{WRITE_ID}=w{uuid.uuid4().hex}"
-        rows = write_counted(
-            df, lambda rows: rows.write.partitionBy(*partition_by).parquet(self._folder / folder)
-        )
-        write = {"folder": folder, "rows": rows}
+        sent = Observation()
+        counted = df.observe(sent, F.count("*").alias("rows"))
+        counted.write.partitionBy(*partition_by).parquet(self._folder / folder)
+        write = {"folder": folder, "rows": sent.get["rows"]}
+        log.info("%s: staged %d rows", name, write["rows"])
         if receipt:
             self._folder.create_text(receipt, json.dumps(write))
         return write

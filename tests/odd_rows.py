@@ -127,6 +127,7 @@ RATINGS = [
     *((user, 101, 5.0, 86_400) for user in (1, 1, 2)),
     (1, 101, 0.5, 86_400),
     (None, 102, 5.0, 0),
+    (None, 998, 2.0, 0),
     (3, 102, 3.25, -1),
     (4, 102, None, 253_402_300_799),
     (4, None, 2.0, 253_402_300_800),

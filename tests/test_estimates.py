@@ -9,7 +9,7 @@ from bisect import bisect_left, bisect_right
 import pytest
 from pyspark.sql import functions as F
 
-from reelwright.jobs import cross_check_sql
+from reelwright.cross_checks import cross_check_sql
 from reelwright.plans.catalog.cleaning import typed_catalog
 from reelwright.plans.catalog.repair import rejoin_split_catalog_rows
 from reelwright.plans.movies.building import read_matches
@@ -37,9 +37,9 @@ def test_quartiles_are_within_a_thousandth_of_their_rank(spark, data_dir):
     result = rows_of(approx_quartiles(spark, data_dir))
     assert len(result) == 3 * len(values)
     for measure, quartile, n, estimate in result:
-        first, last = bisect_left(values[measure], estimate) + 1, bisect_right(values[measure], estimate)
-        slack = 1 + n / 1000
-        assert n == len(values[measure]) and first <= last
+        ordered, slack = values[measure], 1 + n / 1000
+        first, last = bisect_left(ordered, estimate) + 1, bisect_right(ordered, estimate)
+        assert n == len(ordered) and first <= last
         assert first - slack <= n * quartile / 4 <= last + slack
 
 
@@ -78,8 +78,9 @@ def test_recovery_reports_only_what_the_fixed_forms_get_wrong(spark, tmp_path):
 
 
 def test_recovered_values_agree_with_the_catalog_where_the_fixed_ones_do_not(spark, sample_dir):
-    found = recover_unparsed_values(spark, sample_dir).where("delivered_on IS NULL")
-    films = found.where("outcome != 'unreadable'").join(read_matches(spark, sample_dir), "record_pos")
+    found = recover_unparsed_values(spark, sample_dir)
+    found = found.where("delivered_on IS NULL AND outcome != 'unreadable'")
+    films = found.join(read_matches(spark, sample_dir), "record_pos")
     truth = F.expr(
         "nullif(CASE field WHEN 'Budget' THEN budget_kaggle WHEN 'Box office' THEN revenue "
         "WHEN 'Running time' THEN runtime END, 0)"
@@ -111,7 +112,8 @@ def test_renamed_keys_are_suggested_and_lookalikes_are_not(spark, tmp_path):
         pages.append(page(no) | fields | (extras if renamed else {}))
     data_dir = write_tables(tmp_path, wiki_records=list(enumerate(map(json.dumps, pages))))
     suggested = suggest_key_aliases(spark, data_dir).select("field", "means", "records")
-    assert_same_rows(suggested, [("Countries", "Country", 20), ("running time", "Running time", 20)])
+    expected = [("Countries", "Country", 20), ("running time", "Running time", 20)]
+    assert_same_rows(suggested, expected)
 
 
 def test_rejoined_catalog_rows_are_valid_and_have_their_titles_back(spark, sample_dir):

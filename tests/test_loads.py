@@ -124,7 +124,8 @@ def test_the_enriched_table_has_a_column_per_observed_star_value(spark, odd_dir,
 
 def test_only_the_kept_fields_are_stored(spark, odd_dir, warehouse):
     report = drop_sparse_columns(spark, odd_dir, warehouse.folder.path)
-    legend, dense = dict(rows_of(warehouse.read("wiki_dense_columns"))), warehouse.read("wiki_dense")
+    dense = warehouse.read("wiki_dense")
+    legend = dict(rows_of(warehouse.read("wiki_dense_columns")))
     assert set(dense.columns) == {"record_pos", *legend.values()}
     nulls = [(field, dense.where(F.isnull(name)).count()) for field, name in legend.items()]
     assert_same_rows(report.where("kept").select("field", "null_rows"), nulls)

@@ -44,7 +44,8 @@ def test_rating_predictions_beat_the_mean(spark, sample_dir, warehouse):
     scored = predict_feed_ratings(spark, sample_dir, warehouse.folder.path).toPandas()
     filled = "user_id IS NOT NULL AND movie_id IS NOT NULL"
     ((mean,),) = sql_rows(sample_dir, f"SELECT avg(rating) FROM film_ratings WHERE {filled}")
-    events = f"SELECT DISTINCT event_no FROM rating_feed WHERE {filled} AND rating BETWEEN 0.5 AND 5"
+    on_scale = "rating BETWEEN 0.5 AND 5"
+    events = f"SELECT DISTINCT event_no FROM rating_feed WHERE {filled} AND {on_scale}"
     assert_same_rows(zip(scored.event_no.tolist(), strict=True), sql_rows(sample_dir, events))
     error, baseline = rmse(scored.predicted_rating - scored.rating), rmse(mean - scored.rating)
     assert scored.predicted_rating.between(0.5, 5).all() and error < 0.9 * baseline

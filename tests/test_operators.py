@@ -88,7 +88,8 @@ def test_rows_are_numbered_across_the_whole_range_of_positions(spark, positions)
 
 def test_a_sample_depends_on_the_seed_alone(spark):
     def draw(partitions, seed):
-        return set(rows_of(ordering.sample_rows(spark.range(0, 10_000, 1, partitions), "id", 400, seed)))
+        numbers = spark.range(0, 10_000, 1, partitions)
+        return set(rows_of(ordering.sample_rows(numbers, "id", 400, seed)))
 
     assert draw(1, seed=7) == draw(9, seed=7) != draw(9, seed=8)
     quarters = Counter(number // 2_500 for (number,) in draw(3, seed=7))
@@ -102,7 +103,8 @@ def test_exact_quantiles_of_groups_that_span_tasks(spark, settings):
     values = {key: [round(rng.gauss(0, 9), 1) for _ in range(n)] for key, n in sizes.items()}
     rows = [(key, value) for key in values for value in [*values[key], None]]
     shares = {"low": 0.0, "mid": 0.5, "most": 0.9, "top": 1.0}
-    result = statistics.exact_quantiles(small_table(spark, rows, "g string, v double"), "v", shares, ["g"])
+    df = small_table(spark, rows, "key string, value double")
+    result = statistics.exact_quantiles(df, "value", shares, ["key"])
     expected = [(key, *np.quantile(values[key], list(shares.values())).tolist()) for key in values]
     assert_same_rows(result, expected)
 

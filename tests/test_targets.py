@@ -31,7 +31,7 @@ def target(request):
 
 
 def failing(df):
-    return df.withColumn("id", F.when(F.col("id") > 1, F.raise_error("lost")).otherwise(F.col("id")))
+    return df.withColumn("id", F.expr("if(id > 1, raise_error('lost'), id)"))
 
 
 def test_create_append_and_replace(spark, target):
@@ -110,6 +110,17 @@ def test_a_restarted_run_reuses_finished_writes_and_appends_once(spark, warehous
     assert warehouse.read("numbers").count() == 4
 
 
+def test_compacting_keeps_the_rows_and_the_partitioning(spark, warehouse):
+    rows = spark.range(6).select("id", (F.col("id") > 2).cast("int").alias("half"))
+    with warehouse.change() as change:
+        change.append("numbers", rows, partition_by=["half"])
+        change.append("numbers", rows.select("half", "id"))
+        change.compact("numbers")
+    stored = warehouse.read("numbers")
+    assert_same_rows(stored, rows.union(rows))
+    assert sorted(Path(file).parent.name for file in stored.inputFiles()) == ["half=0", "half=1"]
+
+
 def test_appending_other_columns_is_refused(spark, warehouse):
     with pytest.raises(ValueError, match="columns"), warehouse.change() as change:
         change.append("numbers", spark.range(1))

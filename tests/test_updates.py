@@ -8,7 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from reelwright.jobs import cross_check_sql, entry_points
+from reelwright.cross_checks import cross_check_sql
+from reelwright.jobs import entry_points
 from reelwright.plans.movies.building import read_movies
 from reelwright.plans.ratings.counts import mean_rating
 from reelwright.scratch import materialize
@@ -37,7 +38,7 @@ def daily_dirs(tmp_path_factory, odd_dir):
 @pytest.mark.parametrize(
     "name", ["append_ratings", "upsert_ratings", "update_rating_counts", "upsert_movies"]
 )
-def test_daily_runs_add_up_to_one_run_over_all_deliveries(spark, odd_dir, daily_dirs, warehouse, name):
+def test_daily_runs_add_up_to_one_run_over_all_days(spark, odd_dir, daily_dirs, warehouse, name):
     job, target = entry_points()[name], warehouse.folder.path
     for day in (DAY_2, DAY_3, DAY_1):
         job(spark, daily_dirs[day], target)
@@ -55,7 +56,8 @@ def test_pending_revisions_of_a_film_replace_and_delete_it(spark, sample_dir, tm
     for day, released, rows in [(DAY_1, "2001", 1), (DAY_2, "1950", 0), (DAY_3, "2002", 1)]:
         delivery = [row | {"delivered_on": day, "release_date": f"{released}-01-01"}]
         data_dir = write_tables(tmp_path / released, **tables, catalog_feed=delivery)
-        current = job(spark, data_dir, warehouse.folder.path).where(F.col("imdb_id") == film.imdb_id)
+        movies = job(spark, data_dir, warehouse.folder.path)
+        current = movies.where(F.col("imdb_id") == film.imdb_id)
         assert rows_of(current.select("updated_on")) == [(day,)] * rows
         stored_folders += warehouse.snapshot().folders("current_movies")
     assert len(set(stored_folders)) == 1
@@ -112,7 +114,9 @@ def test_the_catalog_survives_a_replayed_batch(spark, odd_dir, warehouse, follow
 
 
 def test_a_copy_in_a_later_batch_is_not_counted_again(odd_dir, warehouse, follow_through_trouble):
-    follow_through_trouble("rating_feed", lambda rows: ratings.follow_daily_activity(rows, warehouse))
+    follow_through_trouble(
+        "rating_feed", lambda rows: ratings.follow_daily_activity(rows, warehouse)
+    )
     stored = ratings.DAILY_ACTIVITY.read(warehouse.snapshot())
     shown = stored.select("movie_id", "rated_on", "rating_count", mean_rating(), "late_count")
     assert_same_rows(shown, expected_rows(odd_dir, "stream_daily_rating_activity"))
