@@ -3,11 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def built_once(build: Callable) -> Callable:
+    """Keep the large expressions that a function builds, since each node costs calls into the JVM.
+
+    They are kept per Spark context, because they do not outlive the JVM that holds them.
+    """
+    cached = cache(lambda _context, *args, **options: build(*args, **options))
+
+    @wraps(build)
+    def reuse(*args, **options):
+        return cached(SparkContext.getOrCreate(), *args, **options)
+
+    return reuse
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once and hand it to ``body``, which may then use it many times.
 

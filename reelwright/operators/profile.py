@@ -7,7 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.functions.cells import is_filled
 from reelwright.functions.scalars import FLAGS, to_integer, to_number
 from reelwright.operators.columns import column, named
 from reelwright.operators.records import explode_cells
@@ -84,12 +83,12 @@ def drop_constant_columns(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def sparse_fields(records: DataFrame, total_rows: int, max_null_percent: int) -> DataFrame:
-    """Per field of ragged records, ``null_rows`` (absent or JSON null) and whether it is ``kept``.
+    """Per field of records with cells as text, its ``null_rows`` and whether it is ``kept``.
 
     A field is kept only if strictly less than ``max_null_percent`` of the records lack it.
     """
     total = F.lit(total_rows).cast("bigint")
-    null_rows = total - F.count_if(is_filled(F.col("cell")))
+    null_rows = total - F.count("cell")
     return (
         explode_cells(records)
         .groupBy("field")

@@ -123,28 +123,28 @@ def column_names_for(keys: Sequence[str], reserved: Sequence[str] = ()) -> dict[
     return names
 
 
-def records_to_table(df: DataFrame, names: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
-    """Spread records over one column per key of ``names``; other keys go to ``other_fields``.
+def cells_as_text(df: DataFrame) -> DataFrame:
+    """Turn each cell into JSON text, which keeps its shape in any store; JSON null gives null."""
+    texts = F.transform_values(FIELDS, lambda _, value: F.when(is_filled(value), F.to_json(value)))
+    return df.withColumn(FIELDS, texts)
 
-    Cells are written as JSON text, which keeps their shape. Absent keys and JSON null give null.
-    """
-    filled = F.map_filter(FIELDS, lambda _, value: is_filled(value))
-    as_text = F.transform_values(filled, lambda _, value: F.to_json(value))
-    texts = with_column_once(df.select(*keep, FIELDS), FIELDS, as_text)
+
+def records_to_table(df: DataFrame, names: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
+    """Spread records over one column per key of ``names``; other keys go to ``other_fields``."""
     fields = F.col(FIELDS)
     columns = [F.try_element_at(fields, F.lit(key)) for key in names]
-    wide = texts.select(*keep, *columns, _among(list(names), False))
+    wide = df.select(*keep, *columns, _among(list(names), False))
     return wide.toDF(*keep, *names.values(), OTHER_FIELDS)
 
 
 def table_to_cells(df: DataFrame, names: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
-    """Undo :func:`records_to_table`: one row per non-null cell, as ``field`` and ``cell``."""
+    """One row per non-null cell of a wide table of JSON texts, as ``field`` and ``cell``."""
     keys = F.lit(list(names)).cast("array<string>")
     texts = F.array(*names.values()).cast("array<string>")
     spread = F.arrays_zip(keys.alias("key"), texts.alias("value"))
-    filled = F.filter(spread, lambda entry: entry["value"].isNotNull())
-    entries = F.concat(filled, F.map_entries(OTHER_FIELDS))
-    cells = df.select(*keep, F.inline(entries).alias("field", "text"))
+    entries = F.concat(spread, F.map_entries(OTHER_FIELDS))
+    filled = F.filter(entries, lambda entry: entry["value"].isNotNull())
+    cells = df.select(*keep, F.inline(filled).alias("field", "text"))
     return with_column_once(cells, "cell", F.parse_json("text")).drop("text")
 
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwright.functions.expressions import built_once
 from reelwright.operators.columns import column, stack_cases
 
 
@@ -26,18 +27,20 @@ class ColumnType:
     required: bool = False
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class TextSchema:
     """The types of a table's text columns, by name."""
 
     types: Mapping[str, ColumnType]
 
-    @cached_property
+    @property
+    @built_once
     def values(self) -> dict[str, Column]:
         """The parsed value of each column."""
         return {name: kind.parse(column(name)) for name, kind in self.types.items()}
 
-    @cached_property
+    @property
+    @built_once
     def passes(self) -> dict[str, Column]:
         """For each strict column, whether its value is acceptable."""
         checks = {}
@@ -47,7 +50,8 @@ class TextSchema:
                 checks[name] = parsed if kind.required else column(name).isNull() | parsed
         return checks
 
-    @cached_property
+    @property
+    @built_once
     def is_valid(self) -> Column:
         return reduce(operator.and_, self.passes.values(), F.lit(True))
 

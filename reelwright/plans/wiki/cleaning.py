@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from reelwright.functions.cells import (
     flatten_text,
     has_any_key,
 )
+from reelwright.functions.expressions import built_once
 from reelwright.functions.patterns import extract_key
 from reelwright.jobs import entry_point
 from reelwright.operators.columns import join_lists, named
@@ -30,14 +30,13 @@ from reelwright.sources.warehouse import Warehouse
 WIKI_FILMS = "wiki_films"
 
 
-# Building an expression takes several calls into the JVM per node, so the large ones are kept.
-@cache
+@built_once
 def title_id(rules: FilmRules = RULES) -> Column:
     """The title id in the record's link, or null. A longer id is cut to the pattern's length."""
     return extract_key(cell_string(cell(rules.link_key)), rules.title_id)
 
 
-@cache
+@built_once
 def why_no_film(rules: FilmRules = RULES) -> Column:
     """The first reason why a record is not a film page, or null if it is one."""
     return (
@@ -47,7 +46,7 @@ def why_no_film(rules: FilmRules = RULES) -> Column:
     )
 
 
-@cache
+@built_once
 def _page_columns(rules: FilmRules) -> list[Column]:
     return named(
         {field.column: field.text() for field in rules.free_text}
@@ -56,7 +55,7 @@ def _page_columns(rules: FilmRules) -> list[Column]:
     )
 
 
-@cache
+@built_once
 def _parsed_columns(rules: FilmRules) -> dict[str, Column]:
     return {field.column: field.parse(F.col(field.column)) for field in rules.free_text}
 

@@ -125,7 +125,8 @@ def tabulate_wiki_records(
     records, warehouse = read_records(spark, data_dir), Warehouse(spark, target)
     keys = record_ops.commonest_keys(records, max_columns)
     with warehouse.change() as change:
-        names = store_wide_table(change, "wiki_wide", records, keys, other_fields=True)
+        texts = record_ops.cells_as_text(records)
+        names = store_wide_table(change, "wiki_wide", texts, keys, other_fields=True)
     cells = record_ops.table_to_cells(warehouse.read("wiki_wide"), names, ["record_pos"])
     value = F.col("cell")
     return cells.select(
@@ -150,11 +151,9 @@ def unified_film_records(records: DataFrame, rules: FilmRules = RULES) -> DataFr
 @entry_point
 def drop_sparse_columns(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the film records without the fields that nearly all of them lack; report each field."""
-    films = film_records(read_records(spark, data_dir)).drop(FIELDS)
-    films, measured = materialize_measured(
-        dedup_keep_first(films, ["imdb_id"], ["record_pos"]), "films", rows=F.count("*")
-    )
-    films = unified_film_records(record_ops.parse_records(films))
+    pages = unified_film_records(film_records(read_records(spark, data_dir)).drop("record"))
+    films = dedup_keep_first(record_ops.cells_as_text(pages), ["imdb_id"], ["record_pos"])
+    films, measured = materialize_measured(films, "films", rows=F.count("*"))
     report = materialize(sparse_fields(films, measured["rows"], RULES.max_null_percent), "fields")
     # Only a small multiple of the keys of an average record can be common enough to be kept.
     kept = [row.field for row in report.where("kept").select("field").collect()]

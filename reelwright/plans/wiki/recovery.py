@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.functions import lenient
 from reelwright.functions.cells import FIELDS, flatten_text, is_filled
-from reelwright.functions.expressions import literal_map
+from reelwright.functions.expressions import built_once, literal_map
 from reelwright.jobs import entry_point
 from reelwright.operators.columns import named, with_column_once
 from reelwright.operators.compare import DECIMALS
@@ -51,7 +50,7 @@ def _free_text_cells(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
-@cache
+@built_once
 def _readings() -> Column:
     """A cell's value by the fixed forms, and by the one lenient reader that suits its field."""
     field, text = F.col("field"), F.col("text")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -24,6 +25,11 @@ def shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, path)
 
 
+def fresh_path(spark: SparkSession, label: str) -> str:
+    """An unused shared path, for results that the caller gave no place. What goes there stays."""
+    return shared_folder(spark) / f"reelwright-{label}-{uuid.uuid4().hex}"
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, empty shared folder that lasts as long as the application."""
     return shared_folder(spark).new_temporary_folder(f"reelwright-{label}")

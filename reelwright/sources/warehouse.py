@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from reelwright.errors import ConcurrentChangeError, NoSuchTableError, TableExistsError
 from reelwright.filesystem import Folder
-from reelwright.scratch import shared_folder
+from reelwright.scratch import fresh_path
 from reelwright.sources.audit import TableLoad, load_audit
 
 SNAPSHOTS = "_snapshots"
@@ -185,8 +185,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
-        path = path or shared_folder(spark) / f"reelwright-warehouse-{uuid.uuid4().hex}"
-        self.folder = Folder(spark, path)
+        self.folder = Folder(spark, path or fresh_path(spark, "warehouse"))
 
     def snapshot(self) -> Snapshot:
         """The newest published state. Tables read from one snapshot are consistent."""

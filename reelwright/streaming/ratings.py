@@ -13,7 +13,7 @@ from reelwright.operators.counts import where_filled
 from reelwright.plans.movies.building import read_movies
 from reelwright.plans.ratings.counts import mean_rating, rating_totals
 from reelwright.plans.updates.deliveries import delivery_days
-from reelwright.scratch import materialize
+from reelwright.scratch import fresh_path, materialize
 from reelwright.sources.keyed import KeyedTable
 from reelwright.sources.warehouse import Change, Warehouse
 from reelwright.streaming.feeds import apply_batches, replay_feed
@@ -58,7 +58,7 @@ def follow_rating_load(stream: DataFrame, folder: str) -> None:
 @entry_point
 def stream_load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the ratings feed in bounded batches across a restart; one more start adds nothing."""
-    folder = Warehouse(spark).folder.path
+    folder = fresh_path(spark, "rating-load")
     follow = partial(follow_rating_load, folder=folder)
     stream = replay_feed(spark, data_dir, "rating_feed", follow, batches_per_wave=2)
     follow(stream)

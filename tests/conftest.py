@@ -27,7 +27,8 @@ def spark(tmp_path_factory):
         "spark.eventLog.rolling.enabled": "false",
         "spark.eventLog.excludedPatterns": PlanLog.UNUSED_EVENTS,
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a failed task gets another attempt.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

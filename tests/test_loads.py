@@ -18,6 +18,7 @@ from reelwright.rules import RULES
 from reelwright.scratch import small_table
 from reelwright.sources.database import embedded_database
 from reelwright.sources.tables import read_table
+from tests.odd_rows import RATINGS
 from tests.support import assert_same_rows, rows_of
 
 
@@ -118,7 +119,9 @@ def test_the_chunk_audit_sees_lost_doubled_and_foreign_rows(spark):
 
 def test_the_enriched_table_has_a_column_per_observed_star_value(spark, odd_dir, warehouse):
     movies_with_ratings(spark, odd_dir, warehouse.folder.path)
-    counts = [f"rating_{stars}" for stars in (0.5, 1.5, 3.0, 3.25, 4.0, 4.5, 5.0)]
+    observed = sorted({stars for _, film, stars, _ in RATINGS if film and stars})
+    counts = [f"rating_{stars}" for stars in observed]
+    assert "rating_3.25" in counts and "rating_1.0" not in counts
     assert warehouse.read("movies_with_ratings").columns == MOVIE_COLUMNS + counts
 
 

@@ -51,7 +51,7 @@ def test_null_counts_as_a_value_of_constant_columns(spark):
 def test_a_field_that_is_exactly_at_the_threshold_is_sparse(spark):
     df = parsed(spark, '{"a": "", "b": 1, "c": null}', '{"a": [], "b": null}', *["{}"] * 8)
     expected = [("a", 10, 8, True), ("b", 10, 9, False), ("c", 10, 10, False)]
-    assert_same_rows(sparse_fields(df, 10, 90), expected)
+    assert_same_rows(sparse_fields(records.cells_as_text(df), 10, 90), expected)
 
 
 def test_the_first_synonym_wins_even_with_a_null(spark):
@@ -64,7 +64,8 @@ def test_the_first_synonym_wins_even_with_a_null(spark):
 def test_a_wide_table_loses_no_cell_however_few_columns_it_may_have(spark, max_columns):
     df = parsed(spark, '{"A b": ["1"], "a-b": "1", "no": {}, "": 2, "gone": null}', '{"a_b_2": 3}')
     names = records.column_names_for(records.commonest_keys(df, max_columns), reserved=["no"])
-    cells = records.table_to_cells(records.records_to_table(df, names, ["no"]), names, ["no"])
+    wide = records.records_to_table(records.cells_as_text(df), names, ["no"])
+    cells = records.table_to_cells(wide, names, ["no"])
     expected = {"A b": '["1"]', "a-b": '"1"', "no": "{}", "": "2", "a_b_2": "3"}
     assert_same_rows(cells.select("field", F.to_json("cell")), expected.items())
 

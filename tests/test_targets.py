@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from reelwright.errors import (
@@ -56,6 +57,18 @@ def test_a_failed_change_publishes_nothing(spark, target):
     assert (target.read("a").count(), target.read("b").count()) == (1, 1)
 
 
+def test_tasks_that_die_halfway_and_are_retried_store_each_row_once(spark, target):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    with target.change() as change:
+        change.replace("numbers", spark.range(0, 50_000, 1, 2).mapInArrow(die_once, "id bigint"))
+        assert change.audit(["numbers"]) == [("numbers", 50_000, 50_000)]
+    assert target.read("numbers").distinct().count() == 50_000
+
+
 def test_a_database_holds_long_text_and_lists_whole(spark, database):
     rows = [(1, "😀é" * 40_000, ["a|b", '"c"']), (None, None, None), (900, "", [])]
     with database.change() as change:
