@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelwright.functions.expressions import let
 from reelwright.functions.patterns import any_of, extract_first_form, is_form
 from reelwright.functions.scalars import to_iso_date
 
@@ -31,13 +32,24 @@ def month_number(name: Column) -> Column:
 def date_from_parts(year: Column, month: Column, day: Column) -> Column:
     """The date with these parts, given as digits or integers; null if there is no such day."""
     padded = [F.lpad(part.cast("string"), 2, "0") for part in (month, day)]
-    return to_iso_date(F.concat_ws("-", year, *padded))
+    return let(F.concat_ws("-", year, *padded), to_iso_date)
+
+
+def _form_of(written: Column) -> Column:
+    return F.coalesce(*(F.when(is_form(written, form), no) for no, form in DATE_FORMS.items()))
+
+
+def _date_of(written: Column) -> Column:
+    numeric = date_from_parts(written.substr(1, 4), written.substr(6, 2), written.substr(9, 2))
+    month = F.greatest(month_number(written), F.lit(1))
+    day = F.when(is_form(written, DATE_FORMS[1]), written.substr(-8, 2)).otherwise("1")
+    year_last = date_from_parts(written.substr(-4, 4), month, day)
+    return F.when(is_form(written, DATE_FORMS[2]), numeric).otherwise(year_last)
 
 
 def date_form(text: Column) -> Column:
     """The number of the form in which the text's first date is written; null without a date."""
-    written = extract_first_form(text, DATE_FORMS.values())
-    return F.coalesce(*(F.when(is_form(written, form), no) for no, form in DATE_FORMS.items()))
+    return let(extract_first_form(text, DATE_FORMS.values()), _form_of)
 
 
 def normalize_date(text: Column) -> Column:
@@ -45,14 +57,4 @@ def normalize_date(text: Column) -> Column:
 
     Only the four forms count, so "March 7, 2003" is read as the year 2003 alone.
     """
-    written = extract_first_form(text, DATE_FORMS.values())
-    year_first = is_form(written, DATE_FORMS[2])
-    year = F.when(year_first, written.substr(1, 4)).otherwise(written.substr(-4, 4))
-    named_month = F.greatest(month_number(written), F.lit(1)).cast("string")
-    month = F.when(year_first, written.substr(6, 2)).otherwise(named_month)
-    day = (
-        F.when(year_first, written.substr(9, 2))
-        .when(is_form(written, DATE_FORMS[1]), written.substr(-8, 2))
-        .otherwise("1")
-    )
-    return date_from_parts(year, month, day)
+    return let(extract_first_form(text, DATE_FORMS.values()), _date_of)

@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelwright.functions.patterns import extract_groups
-from reelwright.functions.scalars import coerce_numeric
 
 # How pages write running times: hours with optional minutes ("1 hr 35"), or minutes ("95 min").
 DURATION = r"(\d+)\s*ho?u?r?s?\s*(\d*)|(\d+)\s*m"
@@ -18,11 +17,12 @@ def duration_parts(text: Column) -> dict[str, Column]:
     """The numbers in the text's first running time; a part that is not written is 0."""
     names = ("hour_part", "extra_minutes", "plain_minutes")
     groups = extract_groups(text, DURATION, len(names))
-    return {name: coerce_numeric(group) for name, group in zip(names, groups, strict=True)}
+    numbers = [F.concat(F.lit("0"), digits).cast("double") for digits in groups]
+    return dict(zip(names, numbers, strict=True))
 
 
 def normalize_duration(text: Column) -> Column:
     """The first running time in minutes: 0 for text without one, null only for missing text."""
     hours, extra_minutes, plain_minutes = duration_parts(text).values()
     # A match is in one form only, so the parts of the other form add nothing.
-    return F.when(text.isNotNull(), hours * 60 + extra_minutes + plain_minutes)
+    return hours * 60 + extra_minutes + plain_minutes

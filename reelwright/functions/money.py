@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelwright.functions.expressions import let
 from reelwright.functions.patterns import contains_form, extract_first_form, replace_form
 from reelwright.functions.scalars import to_number
 
@@ -28,6 +29,15 @@ def strip_citations(text: Column) -> Column:
     return replace_form(text, FOOTNOTE, "")
 
 
+def _dollars(amount: Column) -> Column:
+    unit = (
+        F.when(contains_form(amount, "[mM]"), 1e6)
+        .when(contains_form(amount, "[bB]"), 1e9)
+        .otherwise(1.0)
+    )
+    return let(replace_form(amount, r"[^\d.]", ""), to_number) * unit
+
+
 def normalize_money(text: Column, citations: bool = False) -> Column:
     """The first amount in the text, in dollars; with ``citations``, footnotes are removed first.
 
@@ -36,10 +46,4 @@ def normalize_money(text: Column, citations: bool = False) -> Column:
     text = collapse_ranges(text)
     if citations:
         text = strip_citations(text)
-    amount = extract_first_form(text, AMOUNT_FORMS.values(), ignore_case=True)
-    unit = (
-        F.when(contains_form(amount, "[mM]"), 1e6)
-        .when(contains_form(amount, "[bB]"), 1e9)
-        .otherwise(1.0)
-    )
-    return to_number(replace_form(amount, r"[^\d.]", "")) * unit
+    return let(extract_first_form(text, AMOUNT_FORMS.values(), ignore_case=True), _dollars)

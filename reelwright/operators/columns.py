@@ -51,8 +51,12 @@ def stack_cases(
 
     Several like reports thus share one scan and one aggregation.
     """
-    rows = [F.struct(F.lit(name).alias(label), *named(case)) for name, case in cases.items()]
-    return df.select(*keep, F.inline(F.array(*rows)))
+    rows = {
+        f"_case_{no}": F.struct(F.lit(name).alias(label), *named(case))
+        for no, (name, case) in enumerate(cases.items())
+    }
+    # A projection evaluates repeated subexpressions once; a generator would not.
+    return df.select(*keep, *named(rows)).select(*keep, F.inline(F.array(*rows)))
 
 
 def fill_nulls(df: DataFrame, names: Iterable[str], value: object = 0) -> DataFrame:

@@ -25,36 +25,40 @@ def _sum_before(weight: Column, partition_by: Sequence[str], order_by: str) -> C
     return F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, 0)) - weight
 
 
-def _position_blocks(df: DataFrame, position: str, weight: Column) -> tuple[DataFrame, DataFrame]:
-    """Return the rows with their ``_block``, and each block's ``_size`` and ``_offset``."""
-    rows = df.withColumn("_block", F.shiftright(position, BLOCK_BITS))
+def block_of(position: str) -> Column:
+    """The ``_block`` of an integer position, which must not be null."""
+    # A key known to be filled gets no inferred null filters, which would keep Spark from seeing
+    # that the branches of these plans can share one scan.
+    return F.coalesce(F.shiftright(position, BLOCK_BITS), F.lit(0)).alias("_block")
+
+
+def position_blocks(df: DataFrame, position: str, weight: Column) -> DataFrame:
+    """Each ``_block``'s ``_size``, its sum of ``weight``, and ``_offset``, that of earlier ones."""
     size = F.col("_size")
-    blocks = rows.groupBy("_block").agg(F.sum(weight).alias("_size"))
+    blocks = df.groupBy(block_of(position)).agg(F.sum(weight).alias("_size"))
     blocks = blocks.withColumn("_group", F.shiftright("_block", GROUP_BITS))
     groups = blocks.groupBy("_group").agg(F.sum(size).alias("_size"))
     groups = groups.select("_group", _sum_before(size, [], "_group").alias("_offset"))
     offset = F.col("_offset") + _sum_before(size, ["_group"], "_block")
-    return rows, blocks.join(groups, "_group").select("_block", size, offset.alias("_offset"))
+    return blocks.join(groups, "_group").select("_block", size, offset.alias("_offset"))
 
 
-def with_total_before(df: DataFrame, position: str, weight: Column, name: str) -> DataFrame:
-    """Add the sum of ``weight`` over all rows with a smaller ``position``, an integer."""
-    rows, blocks = _position_blocks(df, position, weight)
-    in_block = Window.partitionBy("_block").orderBy(F.pmod(position, 1 << BLOCK_BITS))
-    earlier = F.sum(weight).over(in_block.rangeBetween(Window.unboundedPreceding, -1))
-    total = F.col("_offset") + F.zeroifnull(earlier)
-    return rows.join(blocks, "_block").select(*df.columns, total.alias(name))
+def _total_in_blocks(
+    df: DataFrame, blocks: DataFrame, position: str, weight: Column, name: str
+) -> DataFrame:
+    total = F.col("_offset") + _sum_before(weight, ["_block"], position)
+    rows = df.select("*", block_of(position)).join(blocks, "_block")
+    return rows.select(*df.columns, total.alias(name))
 
 
-def _numbered(rows: DataFrame, blocks: DataFrame, position: str) -> DataFrame:
-    index = F.col("_offset") + F.row_number().over(Window.partitionBy("_block").orderBy(position))
-    numbered = rows.join(blocks, "_block").withColumn("row_index", index - 1)
-    return numbered.drop(*blocks.columns)
+def with_total_before(df: DataFrame, position: str, weight: Column, name: str) -> DataFrame:
+    """Add the sum of ``weight`` over all rows with a smaller ``position``, a unique integer."""
+    return _total_in_blocks(df, position_blocks(df, position, weight), position, weight, name)
 
 
 def with_row_ordinal(df: DataFrame, position: str) -> DataFrame:
     """Add ``row_index``, which counts from 0 along ``position``: a unique integer with gaps."""
-    return _numbered(*_position_blocks(df, position, F.lit(1)), position)
+    return with_total_before(df, position, F.lit(1), "row_index")
 
 
 def slice_rows(df: DataFrame, position: str, start: int, stop: int) -> DataFrame:
@@ -62,13 +66,13 @@ def slice_rows(df: DataFrame, position: str, start: int, stop: int) -> DataFrame
 
     Only the blocks that overlap the range are shuffled and sorted.
     """
-    rows, blocks = _position_blocks(df, position, F.lit(1))
-    offset = F.col("_offset")
+    blocks, offset = position_blocks(df, position, F.lit(1)), F.col("_offset")
     blocks = blocks.where((offset < stop) & (offset + F.col("_size") > start))
     if stop - start <= MAX_BROADCAST_BLOCKS:
         # Every block left holds a wanted row, so there are at most stop - start of them.
         blocks = F.broadcast(blocks)
-    return _numbered(rows, blocks, position).where(F.col("row_index").between(start, stop - 1))
+    numbered = _total_in_blocks(df, blocks, position, F.lit(1), "row_index")
+    return numbered.where(F.col("row_index").between(start, stop - 1))
 
 
 def with_running_total(

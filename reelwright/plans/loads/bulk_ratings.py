@@ -10,8 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.jobs import entry_point
-from reelwright.operators.ordering import with_row_ordinal, with_total_before
+from reelwright.operators.ordering import (
+    BLOCK_BITS,
+    block_of,
+    position_blocks,
+    with_row_ordinal,
+    with_total_before,
+)
 from reelwright.plans.loads.refresh import RATINGS
+from reelwright.scratch import materialize
 from reelwright.sources.audit import TableLoad
 from reelwright.sources.database import Database
 from reelwright.sources.tables import RATING_COLUMNS, read_table
@@ -74,29 +81,37 @@ def load_in_slices(
         on_progress(done, len(ranges))
 
 
+def _edge_blocks(source: DataFrame, chunk_rows: int, total_rows: int) -> DataFrame:
+    """The blocks of positions that hold the first or the last row of a chunk."""
+    start, size = F.col("_offset"), F.col("_size")
+    into_chunk = F.pmod(start, chunk_rows)
+    is_edge = (into_chunk == 0) | (into_chunk + size >= chunk_rows) | (start + size == total_rows)
+    blocks = position_blocks(source, "line_pos", F.lit(1)).where(is_edge)
+    return materialize(blocks.select("_block", F.lit(True).alias("is_edge")), "edges")
+
+
 def audit_chunks(source: DataFrame, stored: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """For every ``chunk_rows`` consecutive source rows, count the stored rows in their range.
 
     Both tables are laid along one line of positions, where a running count of source rows names
     each position's chunk. That replaces a range join, and also finds stored rows with no source.
+    A block of positions that lies inside a chunk is counted as one, so few rows are ever sorted.
     """
-    counts = ("source_rows", "stored_rows", "stored_rated")
+    total_rows, counts = source.count(), ("source_rows", "stored_rows", "stored_rated")
+    sums = [F.sum(name).alias(name) for name in counts]
     marks = source.selectExpr("line_pos", "1", "0", "0").union(
         stored.selectExpr("line_pos", "0", "1", "int(rating IS NOT NULL)")
     )
-    marks = marks.toDF("line_pos", *counts)
-    marks = with_total_before(marks, "line_pos", F.col("source_rows"), "before")
-
-    before, sums = F.col("before"), [F.sum(name).alias(name) for name in counts]
-    # At the start of a chunk, stored rows count only if they share its first position.
-    edge = F.when(F.pmod(before, chunk_rows) == 0, F.col("line_pos"))
-    pieces = (
-        marks.where(before < source.count())
-        .groupBy(F.expr(f"before DIV {chunk_rows:d}").alias("chunk_no"), edge)
-        .agg(F.min("line_pos").alias("first_pos"), F.max("line_pos").alias("last_pos"), *sums)
-    )
+    marks = marks.toDF("line_pos", *counts).select("*", block_of("line_pos"))
+    marks = marks.join(_edge_blocks(source, chunk_rows, total_rows), "_block", "left")
+    place = F.when(F.col("is_edge"), F.col("line_pos")).otherwise(F.shiftleft("_block", BLOCK_BITS))
+    places = materialize(marks.groupBy(place.alias("place")).agg(*sums), "places")
+    places = with_total_before(places, "place", F.col("source_rows"), "before")
+
+    before = F.col("before")
+    inside_a_chunk = (F.pmod(before, chunk_rows) > 0) & (before < total_rows)
     return (
-        pieces.where("source_rows > 0")
-        .groupBy("chunk_no")
-        .agg(F.min("first_pos").alias("first_pos"), F.max("last_pos").alias("last_pos"), *sums)
+        places.where((F.col("source_rows") > 0) | inside_a_chunk)
+        .groupBy(F.expr(f"before DIV {chunk_rows:d}").alias("chunk_no"))
+        .agg(F.min("place").alias("first_pos"), F.max("place").alias("last_pos"), *sums)
     )

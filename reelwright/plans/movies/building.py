@@ -74,15 +74,17 @@ def is_false_match(rules: FilmRules = RULES) -> Column:
     return F.coalesce(recent_page & old_film, F.lit(False))
 
 
-def reconcile(pairs: DataFrame, rules: FilmRules = RULES, keep: Sequence[str] = ()) -> DataFrame:
-    """Turn matched pairs into movies rows, followed by the columns in ``keep``.
+def reconcile(
+    pairs: DataFrame, rules: FilmRules = RULES, columns: Sequence[str] = MOVIE_COLUMNS
+) -> DataFrame:
+    """Turn matched pairs into movies rows.
 
     Where both sources have a say, the catalog wins, even with a null. Only its zeros, which mean
     "unknown", give way to the page.
     """
     genuine = pairs.where(~is_false_match(rules))
     filled = fill_sentinel_from(genuine, dict(MEASURES.values()), sentinel=0)
-    return filled.withColumnsRenamed(PUBLISHED_NAMES).select(*MOVIE_COLUMNS, *keep)
+    return filled.withColumnsRenamed(PUBLISHED_NAMES).select(*columns)
 
 
 def read_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from reelwright.functions.cells import FIELDS, cell_items, has_any_key
 from reelwright.functions.expressions import literal_map
 from reelwright.functions.patterns import replace_form
 from reelwright.jobs import entry_point
+from reelwright.operators.columns import stack_cases
 from reelwright.operators.dedup import dedup_keep_last
 from reelwright.operators.joins import lookup_join
 from reelwright.operators.records import explode_cells
@@ -50,8 +51,7 @@ def _format(text: Column) -> Column:
 
 
 def _explode_tokens(df: DataFrame, tokens: dict[str, Column], keep: list[str]) -> DataFrame:
-    by_kind = F.map_from_arrays(F.lit(list(tokens)), F.array(*tokens.values()))
-    kinds = df.select(*keep, F.explode(by_kind).alias("kind", "tokens"))
+    kinds = stack_cases(df, "kind", {kind: {"tokens": tokens[kind]} for kind in tokens}, keep)
     return kinds.select(*keep, "kind", F.explode("tokens").alias("token"))
 
 

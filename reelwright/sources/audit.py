@@ -17,8 +17,8 @@ class TableLoad(NamedTuple):
 
 
 def load_audit(loads: Iterable[TableLoad]) -> list[TableLoad]:
-    """Return the loads, or raise :class:`RowCountError` if one lost or doubled rows."""
-    loads = list(loads)
+    """Return the loads by name, or raise :class:`RowCountError` if one lost or doubled rows."""
+    loads = sorted(loads)
     for name, rows_read, rows_stored in loads:
         if rows_read != rows_stored:
             raise RowCountError(f"{name}: read {rows_read} rows but stored {rows_stored}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 from dataclasses import replace
 from datetime import date
 
@@ -59,7 +60,7 @@ def test_a_second_refresh_leaves_the_same_tables(spark, sources, warehouse):
     with warehouse.change() as change:
         change.replace("ratings", spark.range(99))
     first, second = refresh(sources, warehouse), refresh(sources, warehouse)
-    assert sorted(first) == sorted(second)
+    assert first == second
     assert warehouse.read("movies").columns == MOVIE_COLUMNS
     assert_same_rows(warehouse.read("movies"), sources.movies())
     assert_same_rows(warehouse.read("ratings"), sources.ratings)
@@ -117,6 +118,19 @@ def test_the_chunk_audit_sees_lost_doubled_and_foreign_rows(spark):
     assert_same_rows(audit_chunks(source, stored, chunk_rows=2), expected)
 
 
+def test_the_chunk_audit_over_many_blocks_equals_a_range_join(spark):
+    rng, schema = random.Random(9), "line_pos bigint, rating double"
+    positions = sorted(rng.sample(range(-(10**7), 10**7), 1_000))
+    stored = rng.choices(positions, k=900) + rng.sample(range(-(2 * 10**7), 2 * 10**7), 300)
+    expected = []
+    for no, start in enumerate(range(0, len(positions), 150)):
+        chunk = positions[start : start + 150]
+        inside = sum(chunk[0] <= position <= chunk[-1] for position in stored)
+        expected.append((no, chunk[0], chunk[-1], len(chunk), inside, inside))
+    tables = [small_table(spark, [(p, 1.0) for p in rows], schema) for rows in (positions, stored)]
+    assert_same_rows(audit_chunks(*tables, chunk_rows=150), expected)
+
+
 def test_the_enriched_table_has_a_column_per_observed_star_value(spark, odd_dir, warehouse):
     movies_with_ratings(spark, odd_dir, warehouse.folder.path)
     observed = sorted({stars for _, film, stars, _ in RATINGS if film and stars})

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -83,8 +84,9 @@ def test_rows_are_numbered_across_the_whole_range_of_positions(spark, positions)
     assert_same_rows(ordering.with_row_ordinal(df, "position"), numbered)
     assert_same_rows(ordering.slice_rows(df, "position", 100, 300), numbered[100:300])
     assert_same_rows(ordering.slice_rows(df, "position", 10**6, 10**8), [])
-    doubled = ordering.with_total_before(df.union(df), "position", F.lit(3), "before")
-    assert_same_rows(doubled, [(position, 6 * no) for position, no in numbered] * 2)
+    weighted = ordering.with_total_before(df, "position", F.pmod("position", 7), "before")
+    totals = accumulate((position % 7 for position in positions), initial=0)
+    assert_same_rows(weighted, zip(positions, totals, strict=False))
 
 
 def test_a_sample_depends_on_the_seed_alone(spark):
