@@ -68,7 +68,7 @@ def _refresh(args: argparse.Namespace) -> None:
     if args.first:
         loads = load_into_empty(sources, target)
     else:
-        loads = refresh(sources, target, run_id=args.run_id)
+        loads = refresh(sources, target, run_id=args.run_id, min_rows=args.min_rows)
     for load in loads:
         print(f"{load.table_name}: {load.rows_stored} rows stored")
 
@@ -98,6 +98,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--target", required=True, help="warehouse folder or JDBC url")
     load.add_argument("--user", help=f"database user; the password is ${PASSWORD_VARIABLE}")
     load.add_argument("--run-id", help="name of this input; a restart under it resumes")
+    load.add_argument("--min-rows", type=int, default=1, help="publish no smaller table than this")
     load.add_argument("--first", action="store_true", help="refuse if a movies table exists")
     load.set_defaults(action=_refresh)
 

@@ -22,7 +22,7 @@ class NoSuchTableError(ReelwrightError):
 
 
 class RowCountError(ReelwrightError):
-    """A target holds another number of rows than was sent to it."""
+    """A target holds another number of rows than was sent to it, or implausibly few."""
 
 
 class ConcurrentChangeError(ReelwrightError):

@@ -44,6 +44,11 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), tables)
 
 
+def few_files(df: DataFrame) -> DataFrame:
+    """Regroup rows picked from a much larger scan, which would else write a tiny file per task."""
+    return df.hint("rebalance")
+
+
 def stack_cases(
     df: DataFrame, label: str, cases: Mapping[str, Mapping[str, Column]], keep: Sequence[str] = ()
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelwright.concurrency import together
 from reelwright.functions.scalars import FLAGS, to_flag, to_integer, to_iso_date, to_number
 from reelwright.jobs import entry_point
+from reelwright.operators.columns import few_files
 from reelwright.operators.validation import (
     ColumnType,
     TextSchema,
@@ -66,7 +67,8 @@ def invalid_values(raw: DataFrame) -> DataFrame:
 
 def quarantined_rows(raw: DataFrame) -> DataFrame:
     """Every invalid or corrupt row, whole so that it can be repaired, once per failing column."""
-    return cast_failures(raw.where(~to_flag(F.col("adult"))), _TYPES_AND_FLAG, raw.columns)
+    not_flagged_adult = raw.where(~to_flag(F.col("adult")))
+    return few_files(cast_failures(not_flagged_adult, _TYPES_AND_FLAG, raw.columns))
 
 
 @entry_point

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reelwright.concurrency import together
 from reelwright.jobs import entry_point
+from reelwright.operators.columns import few_files
 from reelwright.operators.counts import where_filled
 from reelwright.plans.ratings.counts import complete_ratings
 from reelwright.plans.updates.deliveries import as_first_delivery, take_new_deliveries
@@ -88,7 +89,7 @@ def _merge_or_quarantine(change: Change, ratings: DataFrame) -> None:
     rows = _log_rows(ratings)
     usable = where_filled(rows, RATING_COLUMNS).withColumn("in_history", F.isnull("delivered_on"))
     gap = F.coalesce(*(F.when(F.isnull(name), f"missing_{name}") for name in RATING_COLUMNS))
-    incomplete = rows.withColumn("problem", gap).where("problem IS NOT NULL")
+    incomplete = few_files(rows.withColumn("problem", gap).where("problem IS NOT NULL"))
     together(
         change.spark,
         lambda: change.append(RATING_QUARANTINE, incomplete),

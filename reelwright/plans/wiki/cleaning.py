@@ -18,7 +18,7 @@ from reelwright.functions.cells import (
 from reelwright.functions.expressions import built_once
 from reelwright.functions.patterns import extract_key
 from reelwright.jobs import entry_point
-from reelwright.operators.columns import join_lists, named
+from reelwright.operators.columns import few_files, join_lists, named
 from reelwright.operators.dedup import dedup_keep_first
 from reelwright.operators.joins import lookup_join
 from reelwright.operators.records import parse_records
@@ -68,7 +68,7 @@ def film_records(records: DataFrame, rules: FilmRules = RULES) -> DataFrame:
 def unreadable_pages(pages: DataFrame) -> DataFrame:
     """The raw rows whose ``record`` is no JSON object, with that ``problem``, for a quarantine."""
     unreadable = parse_records(pages).where(F.isnull(FIELDS))
-    return unreadable.select(*pages.columns, F.lit("no_json_object").alias("problem"))
+    return few_files(unreadable.select(*pages.columns, F.lit("no_json_object").alias("problem")))
 
 
 def clean_wiki(

@@ -9,7 +9,13 @@ import pytest
 from reelwright.session import build_session
 from reelwright.sources.warehouse import Warehouse
 from tests import odd_rows
-from tests.support import PlanLog, write_tables
+from tests.support import write_tables
+
+UNREAD_EVENTS = (
+    "SparkListenerTaskStart",
+    "SparkListenerTaskEnd",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+)
 
 
 @pytest.fixture(scope="session")
@@ -25,7 +31,7 @@ def spark(tmp_path_factory):
         "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
         "spark.eventLog.compress": "false",
         "spark.eventLog.rolling.enabled": "false",
-        "spark.eventLog.excludedPatterns": PlanLog.UNUSED_EVENTS,
+        "spark.eventLog.excludedPatterns": ",".join(UNREAD_EVENTS),
     }
     # As on a cluster, a failed task gets another attempt.
     session = build_session("local[*,2]", settings)
@@ -49,11 +55,6 @@ def settings(spark):
         spark.conf.set(key, value)
 
 
-@pytest.fixture
-def plan_log(spark):
-    return PlanLog(spark)
-
-
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -44,28 +46,24 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
 
 
 class PlanLog:
-    """The physical plans of all Spark actions since this object was made, from the event log."""
-
-    UNUSED_EVENTS = ",".join(
-        [
-            "SparkListenerTaskStart",
-            "SparkListenerTaskEnd",
-            "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
-        ]
-    )
+    """The physical plans of the session's actions by job tag, read from Spark's event log."""
 
     def __init__(self, spark: SparkSession):
         self._listeners = spark.sparkContext._jsc.sc().listenerBus()
-        self._listeners.waitUntilEmpty()
         (self._file,) = Path(spark.conf.get("spark.eventLog.dir")).glob("*.inprogress")
-        self._start = self._file.stat().st_size
+        self._bytes_read = 0
+        self._plans = defaultdict(str)
 
-    def text(self) -> str:
-        self._listeners.waitUntilEmpty()
+    def of(self, job_tag: str) -> str:
+        self._listeners.waitUntilEmpty(120_000)
         with self._file.open("rb") as events:
-            events.seek(self._start)
-            lines = [line for line in events if b'"physicalPlanDescription"' in line]
-        return "\n".join(json.loads(line)["physicalPlanDescription"] for line in lines)
+            events.seek(self._bytes_read)
+            for line in takewhile(lambda line: line.endswith(b"\n"), events):
+                self._bytes_read += len(line)
+                event = json.loads(line)
+                for tag in event.get("jobTags", []):
+                    self._plans[tag] += event.get("physicalPlanDescription", "")
+        return self._plans[job_tag]
 
 
 def rows_of(df: DataFrame) -> list[tuple]:

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from reelwright import cli
-from reelwright.errors import TableExistsError
+from reelwright.errors import RowCountError, TableExistsError
 from tests.odd_rows import page
 from tests.support import rows_of
 
@@ -31,6 +31,11 @@ def test_refresh_from_three_files(tmp_path, warehouse, capsys):
     with pytest.raises(TableExistsError):
         cli.main([*command, "--first"])
 
+    (tmp_path / "wiki").write_text(files["wiki"][:-9])
+    with pytest.raises(RowCountError, match="movies would have only 0 rows"):
+        cli.main(command)
+    assert warehouse.read("movies").count() == 1
+
 
 def test_run_with_a_setting(spark, odd_dir, tmp_path):
     command, out = ["run", "sample_ratings", "--tables", odd_dir], str(tmp_path / "out")
