@@ -31,6 +31,7 @@ def clamp(value: Column, lowest: float, highest: float) -> Column:
 
 
 def credible_budget() -> Column:
+    """The budget, or a typical one in place of a figure too small to be true."""
     budget = F.col("budget")
     return F.when(budget >= MIN_CREDIBLE_BUDGET, budget).otherwise(TYPICAL_BUDGET)
 

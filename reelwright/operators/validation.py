@@ -53,6 +53,7 @@ class TextSchema:
     @property
     @built_once
     def is_valid(self) -> Column:
+        """True for the rows that pass in every strict column."""
         return reduce(operator.and_, self.passes.values(), F.lit(True))
 
 

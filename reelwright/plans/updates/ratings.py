@@ -39,6 +39,7 @@ def _log_rows(ratings: DataFrame) -> DataFrame:
 
 
 def start_rating_log(warehouse: Warehouse, history: DataFrame) -> None:
+    """Store every row of the history, with a null ``delivered_on``."""
     with warehouse.change() as change:
         if not change.exists(RATING_LOG):
             change.create(RATING_LOG, _log_rows(history))
@@ -98,6 +99,7 @@ def _merge_or_quarantine(change: Change, ratings: DataFrame) -> None:
 
 
 def start_current_ratings(warehouse: Warehouse, history: DataFrame) -> None:
+    """Store the history's latest rating per user and film, and quarantine incomplete rows."""
     with warehouse.change() as change:
         if not change.exists(CURRENT_RATINGS.name):
             _merge_or_quarantine(change, history)
@@ -150,6 +152,7 @@ def _star_counts(ratings: DataFrame) -> DataFrame:
 
 
 def start_rating_counts(warehouse: Warehouse, history: DataFrame) -> None:
+    """Store the history's number of complete ratings per film and star value."""
     with warehouse.change() as change:
         if not change.exists(RATING_COUNTS.name):
             RATING_COUNTS.store(change, _star_counts(as_first_delivery(history)))

@@ -41,8 +41,9 @@ def known_fields(rules: FilmRules = RULES) -> dict[str, str]:
 
 
 def _trigrams(name: Column) -> Column:
-    letters = F.concat(F.lit(" "), replace_form(F.lower(name), r"[^\p{L}\d]", ""), F.lit("  "))
-    return F.regexp_extract_all(letters, F.lit(r"(?=(..\S|.\S.))"), 1)
+    """Each letter or digit of a name with its two neighbours, ignoring case and punctuation."""
+    letters = F.concat(F.lit(" "), replace_form(F.lower(name), r"[^\p{L}\d]", ""), F.lit(" "))
+    return F.regexp_extract_all(letters, F.lit("(?=(...))"), 1)
 
 
 def _format(text: Column) -> Column:

@@ -126,6 +126,7 @@ def cut_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     variants = films.groupBy("imdb_id", full_id.alias("full_id")).agg(
         F.count("*").alias("records"), F.min("record_pos").alias("first_pos")
     )
+    # Copies are already counted, so each key gathers only the distinct ids that it reports.
     keys = variants.groupBy("imdb_id").agg(
         F.sort_array(F.collect_list("full_id")).alias("full_ids"),
         F.min_by("full_id", "first_pos").alias("kept_full_id"),

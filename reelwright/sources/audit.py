@@ -11,6 +11,8 @@ AUDIT_SCHEMA = "table_name string, rows_read bigint, rows_stored bigint"
 
 
 class TableLoad(NamedTuple):
+    """How many rows were sent to a table, and how many were then counted in it."""
+
     table_name: str
     rows_read: int
     rows_stored: int

@@ -89,7 +89,10 @@ def _conformed(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 class Change(Snapshot):
-    """Writes that this object can already read, and that others see once they are published."""
+    """Writes that this object can already read, and that others see once they are published.
+
+    Several threads may write at once, each to tables of its own.
+    """
 
     def __init__(self, spark: SparkSession, folder: Folder, run_id: str | None):
         super().__init__(spark, folder)
@@ -147,6 +150,7 @@ class Change(Snapshot):
         )
 
     def publish(self) -> None:
+        """Write the next snapshot, unless nothing has changed."""
         if self._content() == self._unchanged:
             return
         self.version += 1
