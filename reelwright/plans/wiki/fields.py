@@ -27,7 +27,8 @@ from reelwright.scratch import materialize, materialize_measured, small_table
 from reelwright.sources.tables import read_records
 from reelwright.sources.warehouse import Change, Warehouse
 
-MAX_WIDE_COLUMNS = 2_000
+# Every column costs time in every row, filled or not, and few databases allow many more.
+MAX_WIDE_COLUMNS = 1_000
 
 
 @entry_point

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
@@ -14,7 +15,7 @@ from reelwright.errors import (
     RowCountError,
     TableExistsError,
 )
-from reelwright.scratch import materialize, small_table
+from reelwright.scratch import materialize, shared_folder, small_table
 from reelwright.sources.database import Database, embedded_database
 from reelwright.sources.keyed import KeyedTable
 from tests.support import assert_same_rows, rows_of
@@ -156,3 +157,9 @@ def test_small_merges_leave_the_stored_files_alone_until_they_add_up(spark, ware
 def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in materialize(spark.range(3), "test").inputFiles())
+
+
+def test_a_cluster_without_a_checkpoint_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))

@@ -17,7 +17,7 @@ from reelwright.sources.tables import read_table
 from reelwright.sources.warehouse import Change
 from reelwright.streaming import films, ratings
 from reelwright.streaming.feeds import read_feed
-from tests.odd_rows import DAY_1, DAY_2, DAY_3, TABLES
+from tests.odd_rows import DAY_1, DAY_2, DAY_3, RATING_FEED, TABLES
 from tests.support import assert_same_rows, rows_of, sql_rows, table_rows, write_tables
 
 FEEDS = ("wiki_feed", "catalog_feed", "rating_feed")
@@ -130,3 +130,14 @@ def test_repeated_movies_never_multiply_totals(spark, odd_dir, warehouse, follow
     stored = ratings.MOVIE_TOTALS.read(warehouse.snapshot())
     shown = stored.select("kaggle_id", "rating_count", mean_rating(), "high_ratings")
     assert_same_rows(shown, expected_rows(odd_dir, "stream_movie_ratings", "* EXCLUDE (title)"))
+
+
+def test_a_batch_written_but_not_checkpointed_is_not_loaded_twice(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", files=3, rating_feed=RATING_FEED)
+    stream = read_feed(spark, f"{data_dir}/rating_feed.parquet", "rating_feed", files_per_batch=1)
+    ratings.follow_rating_load(stream, str(tmp_path))
+    for last_commit in ("2", ".2.crc"):
+        (tmp_path / "checkpoint" / "commits" / last_commit).unlink()
+    ratings.follow_rating_load(stream, str(tmp_path))
+    assert (tmp_path / "checkpoint" / "commits" / "2").exists()
+    assert_same_rows(spark.read.parquet(str(tmp_path / "ratings")), RATING_FEED)
