@@ -9,19 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.jobs import entry_point
-from reelwright.operators.columns import column, fill_sentinel_from, join_lists
-from reelwright.operators.counts import count_by, pivot_counts, pivot_values
-from reelwright.operators.joins import enrich_left, join_sources
+from reelwright.operators.columns import fill_sentinel_from, join_lists
+from reelwright.operators.joins import join_sources
 from reelwright.plans.catalog.cleaning import typed_catalog
-from reelwright.plans.ratings.counts import STAR_SCALE, star_column
 from reelwright.plans.wiki.cleaning import clean_wiki
 from reelwright.rules import RULES, FilmRules
-from reelwright.scratch import materialize
 from reelwright.sources.tables import read_records, read_table
 from reelwright.sources.warehouse import Warehouse
 
 MOVIES = "movies"
-MOVIES_WITH_RATINGS = "movies_with_ratings"
 
 
 class Measure(NamedTuple):
@@ -98,17 +94,6 @@ def read_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(read_matches(spark, data_dir))
 
 
-def with_rating_counts(movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Add a zero-filled count, named like ``rating_4.0``, for each star value that occurs."""
-    counts = materialize(count_by(ratings, ["movie_id", "rating"], "user_id"), "star-counts")
-    rating = F.col("rating")
-    cells = {f"rating_{stars}": rating == stars for stars in pivot_values(counts, "rating")}
-    if not cells:
-        return movies
-    by_film = pivot_counts(counts, "movie_id", cells, F.col("count"))
-    return enrich_left(movies, by_film, "kaggle_id", "movie_id")
-
-
 @entry_point
 def match_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each film's scraped and catalog values side by side, before any is dropped or filled."""
@@ -122,23 +107,3 @@ def build_movies(spark: SparkSession, data_dir: str, target: str | None = None)
     with warehouse.change() as change:
         change.replace(MOVIES, read_movies(spark, data_dir))
     return join_lists(warehouse.read(MOVIES))
-
-
-@entry_point
-def movies_with_ratings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store the movies table with each film's number of ratings per star value.
-
-    The stored table has a column for every value seen. The result shows the ten half steps.
-    """
-    ratings, warehouse = read_table(spark, data_dir, "film_ratings"), Warehouse(spark, target)
-    with warehouse.change() as change:
-        enriched = with_rating_counts(read_movies(spark, data_dir), ratings)
-        change.replace(MOVIES_WITH_RATINGS, enriched)
-    stored = warehouse.read(MOVIES_WITH_RATINGS)
-
-    def count_of(stars: float) -> Column:
-        name = f"rating_{stars}"
-        count = column(name) if name in stored.columns else F.lit(0).cast("bigint")
-        return count.alias(star_column(stars))
-
-    return join_lists(stored.select(*MOVIE_COLUMNS, *map(count_of, STAR_SCALE)))

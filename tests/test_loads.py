@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from reelwright.errors import MissingColumnsError
 from reelwright.plans.loads.bulk_ratings import audit_chunks, load_in_slices
 from reelwright.plans.loads.refresh import Sources, refresh
-from reelwright.plans.movies.building import MOVIE_COLUMNS, movies_with_ratings
+from reelwright.plans.movies.building import MOVIE_COLUMNS
+from reelwright.plans.movies.enriching import movies_with_ratings
 from reelwright.plans.wiki.fields import drop_sparse_columns
 from reelwright.rules import RULES
 from reelwright.scratch import small_table

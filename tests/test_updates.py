@@ -12,6 +12,7 @@ from reelwright.cross_checks import cross_check_sql
 from reelwright.jobs import entry_points
 from reelwright.plans.movies.building import read_movies
 from reelwright.plans.ratings.counts import mean_rating
+from reelwright.plans.updates.daily import daily_update
 from reelwright.scratch import materialize
 from reelwright.sources.tables import read_table
 from reelwright.sources.warehouse import Change
@@ -47,6 +48,14 @@ def test_daily_runs_add_up_to_one_run_over_all_days(spark, odd_dir, daily_dirs,
     assert warehouse.snapshot().version == version
 
 
+def test_a_later_daily_update_needs_only_the_deliveries(spark, odd_dir, tmp_path, warehouse):
+    feeds = {name: TABLES[name] for name in FEEDS}
+    history = {name: rows for name, rows in TABLES.items() if name not in FEEDS}
+    daily_update(spark, write_tables(tmp_path / "first", **history), warehouse.folder.path)
+    result = daily_update(spark, write_tables(tmp_path / "later", **feeds), warehouse.folder.path)
+    assert_same_rows(result, sql_rows(odd_dir, cross_check_sql("daily_update")))
+
+
 def test_pending_revisions_of_a_film_replace_and_delete_it(spark, sample_dir, tmp_path, warehouse):
     job, history = entry_points()["upsert_movies"], ("wiki_records", "film_catalog")
     tables = {name: table_rows(sample_dir, name) for name in history}
