@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.operators.columns import fill_nulls
+from reelwright.operators.columns import column, fill_nulls
 
 TILE_ROWS = 1_000
 
@@ -20,7 +20,7 @@ def _forget_partitioning(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows``, whose keys may be hot, to a ``lookup`` that has one row per key.
+    """Join ``rows``, whose keys may be hot, to a ``lookup`` with one row, or a fixed few, per key.
 
     Spark broadcasts the lookup if it measures small. Otherwise adaptive execution splits every
     oversized partition of ``rows`` over many tasks, but only if both sides come straight from a
@@ -49,24 +49,33 @@ def enrich_left(rows: DataFrame, counts: DataFrame, key: str, counts_key: str) -
     """Add the columns of ``counts`` (one row per key) to every row, with 0 where it has none."""
     added = [name for name in counts.columns if name != counts_key]
     joined = lookup_join(rows, counts.withColumnRenamed(counts_key, key), [key], "left")
-    return fill_nulls(joined, added).select(*(f"`{name}`" for name in rows.columns + added))
+    return fill_nulls(joined, added).select(*map(column, rows.columns + added))
+
+
+def _tile_counts(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    return df.groupBy(*keys).agg(F.ceil(F.count("*") / TILE_ROWS).alias(name))
+
+
+def _on_tiles(
+    df: DataFrame, grid: DataFrame, keys: Sequence[str], own: str, other: str
+) -> DataFrame:
+    """Hash each row to one tile along its ``own`` side, and copy it to all along the other."""
+    placed = lookup_join(df, grid, keys).withColumn(own, F.pmod(F.xxhash64(*df.columns), own))
+    return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join for keys that repeat on both sides, where the output dwarfs the input.
 
     Adaptive execution goes by input size and would leave all matches of such a key to one task.
-    Here the right rows of a key are hashed into tiles of about ``TILE_ROWS``, the left rows are
-    sent to each tile, and the tiles are spread over all tasks. No match is lost or doubled.
+    Here each key is salted on both sides, into a grid of tiles with about ``TILE_ROWS`` rows a
+    side, and the tiles are spread over all tasks. Every pair of rows meets on exactly one tile.
+    Both inputs are read twice.
     """
-    tiles = right.groupBy(*keys).agg(F.ceil(F.count("*") / TILE_ROWS).alias("_tiles"))
-    right = lookup_join(right, tiles, keys).select(
-        *right.columns, F.pmod(F.xxhash64(*right.columns), "_tiles").alias("_tile")
-    )
-    left = lookup_join(left, tiles, keys).select(
-        *left.columns, F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)).alias("_tile")
-    )
+    grid = _tile_counts(left, keys, "_down").join(_tile_counts(right, keys, "_across"), list(keys))
     # A fixed number of partitions keeps adaptive execution from merging the small inputs again.
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    on = [*keys, "_tile"]
-    return left.repartition(tasks, *on).join(right.repartition(tasks, *on), on).drop("_tile")
+    tile = [*keys, "_down", "_across"]
+    left = _on_tiles(left, grid, keys, "_down", "_across").repartition(tasks, *tile)
+    right = _on_tiles(right, grid, keys, "_across", "_down").repartition(tasks, *tile)
+    return left.join(right, tile).drop("_down", "_across")

@@ -48,7 +48,8 @@ def link_films_by_title(spark: SparkSession, data_dir: str, max_year_gap: int =
         F.year("release_date").alias("year"),
     )
     year_gap = (page_year - F.col("year")).alias("year_gap")
-    return tiled_join(pages, materialize(candidates, "titles"), ["match_key", "year"]).select(
+    pages, candidates = materialize(pages, "pages"), materialize(candidates, "titles")
+    return tiled_join(pages, candidates, ["match_key", "year"]).select(
         "record_pos", "row_pos", "imdb_id", "title_wiki", "title_kaggle", year_gap
     )
 

@@ -45,6 +45,15 @@ def apply_batches(
     writer.start(checkpointLocation=warehouse.folder / f"_streams/{name}").awaitTermination()
 
 
+def _in_waves(feed: DataFrame, waves: int, files_per_wave: int) -> DataFrame:
+    """Cut a stored feed, whose first column is its position, into even files with a ``wave``."""
+    # The place in the stored file spreads even the copies of one row.
+    placed = feed.withColumn("place", F.col("_metadata.row_index"))
+    order = "delivered_on", feed.columns[0], "place"
+    wave = F.floor(F.spark_partition_id() / files_per_wave).alias("wave")
+    return placed.repartitionByRange(waves * files_per_wave, *order).select(*feed.columns, wave)
+
+
 def replay_feed(
     spark: SparkSession,
     data_dir: str,
@@ -59,12 +68,12 @@ def replay_feed(
     """
     feed = read_table(spark, data_dir, name)
     folder = Folder(spark, scratch_folder(spark, name))
-    batches = waves * batches_per_wave
-    files_per_batch = 1 + feed.count() // (batches * ROWS_PER_FILE)
-    ordered = feed.repartitionByRange(batches * files_per_batch, "delivered_on", feed.columns[0])
-    wave = F.floor(F.spark_partition_id() / (batches_per_wave * files_per_batch))
-    ordered.withColumn("wave", wave).write.partitionBy("wave").parquet(folder / "outbox")
-    if not folder.exists("outbox/wave=0"):
+    rows = feed.count()
+    files_per_batch = 1 + rows // (waves * batches_per_wave * ROWS_PER_FILE)
+    if rows:
+        in_waves = _in_waves(feed, waves, batches_per_wave * files_per_batch)
+        in_waves.write.partitionBy("wave").parquet(folder / "outbox")
+    else:
         # An empty feed still arrives, as an empty file, so that its tables come into being.
         feed.write.parquet(folder / "outbox/wave=0")
 

@@ -16,6 +16,7 @@ from reelwright.plans.ratings.counts import rating_counts_by_film
 from reelwright.plans.wiki.free_text import pattern_residue
 from tests.odd_rows import listing, page
 from tests.support import assert_same_rows, write_tables
+from reelwright.sources.keyed import KeyedTable
 
 
 @pytest.fixture
@@ -67,10 +68,13 @@ def test_a_title_id_shared_by_many_catalog_rows_is_split(spark, tmp_path, large_
     assert movies.count() == len(numbers)
 
 
-def test_matches_of_one_key_are_spread_over_tasks(spark, monkeypatch):
+@pytest.mark.parametrize("hot_rows_by_side", [(200, 200), (400, 1), (1, 400)])
+def test_matches_of_one_key_are_spread_over_tasks(spark, monkeypatch, hot_rows_by_side):
     monkeypatch.setattr(joins, "TILE_ROWS", 5)
-    rows = spark.range(240).select(F.greatest("id", F.lit(200)).alias("key"), "id")
-    left, right = rows.toDF("key", "a"), rows.toDF("key", "b")
+    left, right = (
+        spark.range(1 - hot, 20).select(F.greatest("id", F.lit(0)), "id").toDF("key", name)
+        for hot, name in zip(hot_rows_by_side, "ab", strict=True)
+    )
     tiled = joins.tiled_join(left, right, ["key"])
     assert_same_rows(tiled, left.join(right, "key"))
     per_task = [row["count"] for row in tiled.groupBy(F.spark_partition_id()).count().collect()]
@@ -89,3 +93,12 @@ def test_reports_read_only_what_they_show(spark, sample_dir, settings):
     counts = executed_plan(rating_counts_by_film(spark, sample_dir))
     assert "PushedFilters: [IsNotNull(movie_id), IsNotNull(rating)]" in counts
     assert "epoch_seconds" not in counts and counts.count("Exchange") == 1
+
+
+def test_reading_a_keyed_table_shuffles_its_stored_rows_once(spark, warehouse, large_tables):
+    table = KeyedTable("versions", ("key",), lambda rows: rows.dropDuplicates(["key"]))
+    with warehouse.change() as change:
+        table.store(change, hot_rows(spark))
+        table.merge(change, hot_rows(spark).limit(10))
+    plan = executed_plan(table.read(warehouse.snapshot()))
+    assert plan.count("ReusedExchange") == 2
