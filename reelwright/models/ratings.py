@@ -25,7 +25,7 @@ def fit_rating_model(ratings: DataFrame, penalty: float, tolerance: float) -> Of
 @entry_point
 def rater_adjusted_scores(spark: SparkSession, data_dir: str, penalty: float = 10.0) -> DataFrame:
     """Score films after allowing for harsh and generous raters and for small audiences."""
-    model = fit_rating_model(read_table(spark, data_dir, "film_ratings"), penalty, tolerance=1e-7)
+    model = fit_rating_model(read_table(spark, data_dir, "film_ratings"), penalty, tolerance=1e-9)
     return model.items.select(
         "movie_id",
         F.col("rows").alias("rating_count"),

@@ -10,6 +10,7 @@ over the vectors leave the cluster.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -33,70 +34,64 @@ class Offsets:
 
 
 def _rater_fit(pairs: DataFrame, amount: Column, penalty: float) -> DataFrame:
-    """The ``offset`` by which each rater best accounts for ``amount``, summed over their pairs."""
-    return pairs.groupBy("rater").agg((F.sum(amount) / (F.sum("rows") + penalty)).alias("offset"))
+    """The ``offset`` by which each rater best accounts for ``amount``, and its ``shrinkage``."""
+    weight = F.sum("rows") + penalty
+    return pairs.groupBy("rater").agg(
+        (F.sum(amount) / weight).alias("offset"), (penalty / weight).alias("shrinkage")
+    )
 
 
-def _explained_by_raters(pairs: DataFrame, raters: DataFrame) -> DataFrame:
-    """Per item: its ``rows``, their ``total``, and the sum of their raters' offsets."""
+def _by_item(pairs: DataFrame, raters: DataFrame) -> DataFrame:
+    """Per item: its ``rows``, their ``total``, and the sums of their raters' two figures."""
+    rows = F.col("rows")
     return (
         lookup_join(pairs, raters, ["rater"])
         .groupBy("item")
         .agg(
-            F.sum("rows").alias("rows"),
+            F.sum(rows).alias("rows"),
             F.sum("total").alias("total"),
-            F.sum(F.col("rows") * F.col("offset")).alias("explained"),
+            F.sum(rows * F.col("offset")).alias("explained"),
+            F.sum(rows * F.col("shrinkage")).alias("shrinkage"),
         )
     )
 
 
 def _solve_items(pairs: DataFrame, mean: float, penalty: float, tolerance: float) -> DataFrame:
-    rows, offset, residual = F.col("rows"), F.col("offset"), F.col("residual")
-    direction, image, diagonal = F.col("direction"), F.col("image"), F.col("rows") + penalty
-    centred = F.col("total") - rows * mean
-
-    start = _explained_by_raters(pairs, _rater_fit(pairs, centred, penalty))
-    start = start.select("item", "rows", "total", (centred - F.col("explained")).alias("residual"))
-    items = materialize(start, "offsets").withColumns(
-        {"offset": F.lit(0.0), "direction": residual / diagonal}
+    rows, residual, direction = F.col("rows"), F.col("residual"), F.col("direction")
+    centred, diagonal, image = F.col("total") - rows * mean, rows + penalty, F.col("image")
+    # The matrix is diagonally dominant and each of its rows sums to shrinkage + penalty, so no
+    # offset is further from the solution than this.
+    error_bound = F.max(F.abs(residual) / (F.col("shrinkage") + penalty))
+
+    items = materialize(_by_item(pairs, _rater_fit(pairs, centred, penalty)), "offsets")
+    items = items.withColumns(
+        {"offset": F.lit(0.0), "direction": F.lit(0.0), "residual": centred - F.col("explained")}
     )
+    last_norm = math.inf
     for _ in range(MAX_PASSES):
+        error, norm = items.agg(error_bound, F.sum(residual * residual / diagonal)).first()
+        if error is None or error <= tolerance:
+            return items
+        items = items.withColumn("direction", residual / diagonal + norm / last_norm * direction)
         pushed = pairs.join(items.select("item", "direction"), "item")
-        pulled = _explained_by_raters(pairs, _rater_fit(pushed, rows * direction, penalty))
-        items = items.join(pulled.select("item", "explained"), "item")
-        items = items.withColumn("image", diagonal * direction - F.col("explained"))
-        # These sums give the step and the next residual's norm without another pass.
+        pulled = _by_item(pairs, _rater_fit(pushed, rows * direction, penalty))
+        items = items.drop("explained").join(pulled.select("item", "explained"), "item")
         items, sums = materialize_measured(
-            items.drop("explained"),
+            items.withColumn("image", diagonal * direction - F.col("explained")),
             "offsets",
-            norm=F.sum(residual * residual / diagonal),
-            cross=F.sum(residual * image / diagonal),
-            image_norm=F.sum(image * image / diagonal),
             curvature=F.sum(direction * image),
-            reach=F.max(F.abs(direction)),
         )
-        if not sums["curvature"]:
-            return items
-        step = sums["norm"] / sums["curvature"]
-        next_norm = sums["norm"] - 2 * step * sums["cross"] + step**2 * sums["image_norm"]
-        shrink = max(next_norm, 0.0) / sums["norm"]
-        next_residual = residual - step * image
+        step, last_norm = norm / sums["curvature"], norm
         items = items.withColumns(
-            {
-                "offset": offset + step * direction,
-                "residual": next_residual,
-                "direction": next_residual / diagonal + shrink * direction,
-            }
+            {"offset": F.col("offset") + step * direction, "residual": residual - step * image}
         )
-        if step * sums["reach"] <= tolerance:
-            return items
     raise ReelwrightError(f"the offsets did not settle within {MAX_PASSES} passes")
 
 
 def fit_offsets(
     df: DataFrame, rater: str, item: str, value: str, penalty: float, tolerance: float
 ) -> Offsets:
-    """Fit the rows without nulls, until a pass moves no item offset by more than ``tolerance``."""
+    """Fit the rows without nulls, until every offset is within ``tolerance`` of the minimum."""
     pairs = (
         where_filled(df, [rater, item, value])
         .groupBy(F.col(rater).alias("rater"), F.col(item).alias("item"))
@@ -109,6 +104,6 @@ def fit_offsets(
     raters = _rater_fit(pairs.join(items.select("item", "offset"), "item"), unexplained, penalty)
     return Offsets(
         sums["mean"],
-        raters.withColumnRenamed("rater", rater),
+        raters.select(F.col("rater").alias(rater), "offset"),
         items.withColumnRenamed("item", item),
     )

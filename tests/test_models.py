@@ -37,7 +37,7 @@ def test_adjusted_scores_equal_a_dense_ridge_solution(spark, tmp_path):
     counts, totals = design[:, users:].sum(axis=0), stars @ design[:, users:]
     expected = np.column_stack([range(films), counts, totals / counts, stars.mean() + offsets])
     result = sorted(rows_of(rater_adjusted_scores(spark, data_dir)))
-    np.testing.assert_allclose(result, expected, rtol=0, atol=1e-7)
+    np.testing.assert_allclose(result, expected, rtol=0, atol=1e-9)
 
 
 def test_rating_predictions_beat_the_mean(spark, sample_dir, warehouse):
