@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from reelwright.functions.expressions import literal_map
 from reelwright.functions.names import listed_names
+from reelwright.rules import MIN_CREDIBLE_AMOUNT
 from reelwright.scratch import small_table
 
 # Models learn from the films released before this day and are tested on the others.
 TEST_FROM = date(2015, 1, 1)
-# Smaller budgets are typing slips, mostly millions entered as units, and count as typical ones.
-MIN_CREDIBLE_BUDGET = 1_000
 TYPICAL_BUDGET = 5_000_000
 TYPICAL_RUNTIME = 100
 MAX_TRAITS = 1_000
@@ -33,7 +32,7 @@ def clamp(value: Column, lowest: float, highest: float) -> Column:
 def credible_budget() -> Column:
     """The budget, or a typical one in place of a figure too small to be true."""
     budget = F.col("budget")
-    return F.when(budget >= MIN_CREDIBLE_BUDGET, budget).otherwise(TYPICAL_BUDGET)
+    return F.when(budget >= MIN_CREDIBLE_AMOUNT, budget).otherwise(TYPICAL_BUDGET)
 
 
 def pre_release_columns() -> list[Column]:

@@ -14,7 +14,14 @@ from reelwright.jobs import entry_point
 from reelwright.operators.columns import named, with_column_once
 from reelwright.operators.compare import DECIMALS
 from reelwright.plans.wiki.cleaning import why_no_film
-from reelwright.rules import BOX_OFFICE, BUDGET, KEY_ALIASES, RELEASE_DATE, RUNNING_TIME
+from reelwright.rules import (
+    BOX_OFFICE,
+    BUDGET,
+    KEY_ALIASES,
+    MIN_CREDIBLE_AMOUNT,
+    RELEASE_DATE,
+    RUNNING_TIME,
+)
 from reelwright.sources.tables import read_all_records
 
 # Film pages also give dates and running times under these keys, which cleaning never parses.
@@ -70,7 +77,8 @@ def recovered_values(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The free-text cells for which the fixed forms give nothing, or something else than they mean.
 
     ``outcome`` is ``recovered`` (there was no value), ``corrected`` (it was another value, or no US
-    dollars) or ``unreadable``. ``unit`` is a currency code, ``minutes``, or how exact a date is.
+    dollars), ``implausible`` (an amount too small to be meant) or ``unreadable``. ``unit`` is a
+    currency code, ``minutes``, or how exact a date is.
     """
     cells = with_column_once(_free_text_cells(records, keep), "readings", _readings())
     in_minutes = F.when(F.isnotnull("minutes"), "minutes")
@@ -94,8 +102,10 @@ def recovered_values(records: DataFrame, keep: Sequence[str]) -> DataFrame:
         | (F.col("fixed_date") != F.col("recovered_date"))
         | F.col("unit").isin(sorted(set(lenient.CURRENCIES.values()) - {"USD"}))
     )
+    is_money = F.col("field").isin(BOX_OFFICE.key, BUDGET.key)
     outcome = (
-        F.when(has_value("fixed"), F.when(differs, "corrected"))
+        F.when(is_money & (F.col("recovered_number") < MIN_CREDIBLE_AMOUNT), "implausible")
+        .when(has_value("fixed"), F.when(differs, "corrected"))
         .when(has_value("recovered"), "recovered")
         .otherwise("unreadable")
     )

@@ -52,6 +52,9 @@ RUNNING_TIME = FreeText(
     "Running time", "running_time", normalize_duration, forms=DURATION_FORMS, unparsed=0.0
 )
 
+# Smaller budgets and takings are typing slips, mostly millions entered as units.
+MIN_CREDIBLE_AMOUNT = 1_000
+
 # The language and script keys under which pages give other titles of a film.
 ALTERNATE_TITLE_KEYS = (
     "Also known as",

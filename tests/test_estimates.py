@@ -63,6 +63,7 @@ def test_recovery_reports_only_what_the_fixed_forms_get_wrong(spark, tmp_path):
         page(1, Budget="£5 million", Box_office="A$2 million", Running_time="1.5 hours"),
         page(2, Budget="unknown", Box_office=None, Length="80 minutes"),
         {"title": "An album", "Length": "45 minutes"},
+        page(4, Budget="$2"),
     ]
     data_dir = write_tables(tmp_path, wiki_records=list(enumerate(map(json.dumps, pages))))
     result = recover_unparsed_values(spark, data_dir)
@@ -73,6 +74,7 @@ def test_recovery_reports_only_what_the_fixed_forms_get_wrong(spark, tmp_path):
         (1, "Running time", 300.0, 90.0, "corrected"),
         (2, "Budget", None, None, "unreadable"),
         (2, "Length", None, 80.0, "recovered"),
+        (4, "Budget", None, 2.0, "implausible"),
     ]
     assert_same_rows(shown, expected)
 
