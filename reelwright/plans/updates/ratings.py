@@ -39,10 +39,10 @@ def _log_rows(ratings: DataFrame) -> DataFrame:
 
 
 def start_rating_log(warehouse: Warehouse, history: DataFrame) -> None:
-    """Store every row of the history, with a null ``delivered_on``."""
+    """Store every row of the history, in the partition of the null ``delivered_on``."""
     with warehouse.change() as change:
         if not change.exists(RATING_LOG):
-            change.create(RATING_LOG, _log_rows(history))
+            change.append(RATING_LOG, _log_rows(history), partition_by=["delivered_on"])
 
 
 def extend_rating_log(warehouse: Warehouse, feed: DataFrame) -> list[date]:
