@@ -32,8 +32,13 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
 
 
-def _job_options(job: Callable, settings: Sequence[str]) -> dict[str, object]:
-    """Read ``name=value`` settings, giving each value the type of the parameter's default."""
+def _pair(setting: str) -> tuple[str, str]:
+    name, text = setting.split("=", 1)
+    return name, text
+
+
+def _job_options(job: Callable, settings: Sequence[tuple[str, str]]) -> dict[str, object]:
+    """Give each setting the type of the parameter's default."""
     defaults = {
         name: parameter.default
         for name, parameter in inspect.signature(job).parameters.items()
@@ -41,7 +46,7 @@ def _job_options(job: Callable, settings: Sequence[str]) -> dict[str, object]:
     }
     readers = {int: int, float: float, date: date.fromisoformat}
     options = {}
-    for name, _, text in (setting.partition("=") for setting in settings):
+    for name, text in settings:
         if name not in defaults:
             raise SystemExit(f"{job.__name__} has no setting {name!r}; it has {sorted(defaults)}")
         options[name] = readers.get(type(defaults[name]), str)(text)
@@ -61,7 +66,8 @@ def _run(args: argparse.Namespace) -> None:
 def _refresh(args: argparse.Namespace) -> None:
     spark = build_session(args.master)
     if args.target.startswith("jdbc:"):
-        target = Database(spark, args.target, args.user, os.environ.get(PASSWORD_VARIABLE))
+        password = os.environ.get(PASSWORD_VARIABLE)
+        target = Database(spark, args.target, args.user, password, options=dict(args.jdbc_option))
     else:
         target = Warehouse(spark, args.target)
     sources = Sources.from_files(spark, args.wiki, args.catalog, args.ratings)
@@ -82,13 +88,14 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("reelwright", description="Clean and load film data.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
     commands = parser.add_subparsers(required=True)
+    pairs = {"action": "append", "default": [], "type": _pair, "metavar": "NAME=VALUE"}
 
     commands.add_parser("list", help="list the jobs and reports").set_defaults(action=_list)
 
     run = commands.add_parser("run", help="run a job or report on a folder of source tables")
     run.add_argument("job", choices=entry_points(), metavar="JOB")
     run.add_argument("--tables", required=True, help="folder of the source tables")
-    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
+    run.add_argument("--set", help="a parameter of the job", **pairs)
     run.add_argument("--out", help="new Parquet folder for the result; else its top is shown")
     run.set_defaults(action=_run)
 
@@ -97,6 +104,7 @@ def _parser() -> argparse.ArgumentParser:
         load.add_argument(f"--{source}", required=True, help=f"{source} file or folder")
     load.add_argument("--target", required=True, help="warehouse folder or JDBC url")
     load.add_argument("--user", help=f"database user; the password is ${PASSWORD_VARIABLE}")
+    load.add_argument("--jdbc-option", help="an option of Spark's JDBC source", **pairs)
     load.add_argument("--run-id", help="name of this input; a restart under it resumes")
     load.add_argument("--min-rows", type=int, default=1, help="publish no smaller table than this")
     load.add_argument("--first", action="store_true", help="refuse if a movies table exists")

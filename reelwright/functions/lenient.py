@@ -67,7 +67,8 @@ _CURRENCY = any_of(map(re.escape, CURRENCIES))
 _SCALE = any_of(SCALES) + r"\b"
 _THOUSANDS = r"[1-9]\d{0,2}(?:[,. ]\d{3})+(?!\d)"
 _FIGURE = rf"(?:{_THOUSANDS}(?:\.\d+)?|\d+(?:[.,]\d+)?)"
-_LOWER_BOUND = rf"(?:{_FIGURE} ?(?:{_SCALE})? ?(?:[-–—]|to) ?{_CURRENCY}? ?)?"
+_RANGE_DASH = r"(?:[-–—]|to)(?! ?(?:19|20)\d\d\b)"
+_LOWER_BOUND = rf"(?:{_FIGURE} ?(?:{_SCALE})? ?{_RANGE_DASH} ?{_CURRENCY}? ?)?"
 _QUANTITY = rf"{_LOWER_BOUND}({_FIGURE}) ?({_SCALE})?"
 # Each form captures: currency before, figure, scale, currency after. The first form found wins.
 _AMOUNT_FORMS = (

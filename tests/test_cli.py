@@ -6,6 +6,7 @@ import pytest
 
 from reelwright import cli
 from reelwright.errors import RowCountError, TableExistsError
+from reelwright.sources.database import embedded_database
 from tests.odd_rows import page
 from tests.support import rows_of
 
@@ -15,7 +16,7 @@ def shared_session(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
 
 
-def test_refresh_from_three_files(tmp_path, warehouse, capsys):
+def test_refresh_from_three_files(spark, tmp_path, warehouse, capsys):
     files = {
         "wiki": json.dumps([page(1, Budget="$2 million")]),
         "catalog": "id,imdb_id,adult,budget\n7,tt0000001,False,0\n",
@@ -31,6 +32,10 @@ def test_refresh_from_three_files(tmp_path, warehouse, capsys):
     with pytest.raises(TableExistsError):
         cli.main([*command, "--first"])
 
+    with embedded_database(spark) as database:
+        cli.main([*command, "--target", database.url, "--jdbc-option", "fetchsize=10"])
+        assert database.read("ratings").count() == 2
+
     (tmp_path / "wiki").write_text(files["wiki"][:-9])
     with pytest.raises(RowCountError, match="movies would have only 0 rows"):
         cli.main(command)

@@ -159,6 +159,7 @@ def test_lenient_amounts(spark):
         '["£1 million", "(", "$2 million", ")"]': (2e6, "USD"),
         '"€1,5 million"': (1.5e6, "EUR"),
         '"$13 million (1978-1979)"': (13e6, "USD"),
+        '"$13 million – 1979 estimate"': (13e6, "USD"),
         '"$10 million to $12 million"': (12e6, "USD"),
         '"$7 [2] million"': (7e6, "USD"),
         '"$1.250 billion"': (1.25e9, "USD"),

@@ -48,6 +48,13 @@ def test_create_append_and_replace(spark, target):
     assert rows_of(target.read("numbers")) == [("new",)]
 
 
+def test_appended_columns_are_matched_by_name(spark, target):
+    for columns in (["1 AS a", "2 AS b"], ["2 AS b", "1 AS a"]):
+        with target.change() as change:
+            change.append("pairs", spark.range(1).selectExpr(*columns))
+    assert rows_of(target.read("pairs")) == [(1, 2), (1, 2)]
+
+
 def test_a_failed_change_publishes_nothing(spark, target):
     with target.change() as change:
         change.replace("a", spark.range(1))
@@ -87,6 +94,15 @@ def test_rows_doubled_by_a_retried_task_never_reach_a_database_table(spark, data
     assert tables.collect() == []
 
 
+def test_a_swap_that_fails_halfway_is_rolled_back(spark, database):
+    database.write_new_table("a", spark.range(1))
+    with pytest.raises(Exception, match="already exists"), database.change() as change:
+        change.replace("a", spark.range(5))
+        change.create("b", spark.range(5))
+        database.write_new_table("b", spark.range(1))
+    assert (database.read("a").count(), database.read("b").count()) == (1, 1)
+
+
 def test_a_lost_file_fails_the_audit(spark, warehouse):
     with pytest.raises(RowCountError), warehouse.change() as change:
         change.replace("numbers", spark.range(0, 10, 1, 2))
