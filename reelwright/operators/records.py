@@ -14,17 +14,18 @@ from reelwright.scratch import materialize
 
 RECORD_TYPE = "map<string,variant>"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+END_MARKER = '{"end of the text to parse":0}'
 OTHER_FIELDS = "other_fields"
 
 
 def parse_json_strictly(df: DataFrame, text: str, data_type: str, name: str) -> DataFrame:
     """Add ``text`` parsed as ``data_type``; null unless it is exactly one such JSON value."""
-    # Spark stops reading at the end of the first value. Inside an array, it has to account for
-    # whatever follows that value as well.
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
-    values = F.col("_values")
+    # Spark stops reading at the end of the first value. In an array that goes on with a marker, it
+    # has to account for whatever follows that value as well.
+    marker = f"[{END_MARKER}]" if data_type.startswith("array") else END_MARKER
+    wrapped, values = F.concat(F.lit("["), text, F.lit(f",{marker}]")), F.col("_values")
     parsed = df.withColumn("_values", F.from_json(wrapped, f"array<{data_type}>", STRICT_JSON))
-    alone = F.to_json(F.slice(values, 2, 2)) == "[null]"
+    alone = F.to_json(F.slice(values, 2, 2)) == f"[{marker}]"
     return with_column_once(parsed, name, F.when(alone, F.get(values, 0))).drop("_values")
 
 

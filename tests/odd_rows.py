@@ -91,6 +91,7 @@ PAGES = [
     '{"title": "cut off", "Directed by": ["A',
     _text(page(17)) + " and more",
     _text(page(18)) + "]",
+    _text(page(19)) + ", null]",
     "{'title': 'single quotes'}",
 ]
 
