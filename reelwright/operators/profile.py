@@ -83,7 +83,7 @@ def drop_constant_columns(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def sparse_fields(records: DataFrame, total_rows: int, max_null_percent: int) -> DataFrame:
-    """Per field of records with cells as text, its ``null_rows`` and whether it is ``kept``.
+    """Per field of records without JSON nulls, its ``null_rows`` and whether it is ``kept``.
 
     A field is kept only if strictly less than ``max_null_percent`` of the records lack it.
     """

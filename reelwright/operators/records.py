@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from reelwright.functions.cells import FIELDS, SHAPES, cell, cell_shape, is_filled
 from reelwright.operators.columns import with_column_once
@@ -15,7 +16,6 @@ from reelwright.scratch import materialize
 RECORD_TYPE = "map<string,variant>"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 END_MARKER = '{"end of the text to parse":0}'
-OTHER_FIELDS = "other_fields"
 
 
 def parse_json_strictly(df: DataFrame, text: str, data_type: str, name: str) -> DataFrame:
@@ -30,7 +30,9 @@ def parse_json_strictly(df: DataFrame, text: str, data_type: str, name: str) ->
 
 
 def parse_records(df: DataFrame, text: str = "record") -> DataFrame:
-    """Add ``fields`` from JSON text. It is null, and so has no keys, if that is no JSON object."""
+    """Add ``fields`` from JSON text or a variant; null, and so without keys, unless an object."""
+    if isinstance(df.schema[text].dataType, VariantType):
+        return with_column_once(df, FIELDS, F.col(text).try_cast(RECORD_TYPE))
     return parse_json_strictly(df, text, RECORD_TYPE, FIELDS)
 
 
@@ -64,6 +66,13 @@ def merge_key_aliases(df: DataFrame, aliases: Mapping[str, Sequence[str]]) -> Da
     return with_cells(df, winners, without=[key for keys in aliases.values() for key in keys])
 
 
+def rename_keys(df: DataFrame, renames: Mapping[str, str]) -> DataFrame:
+    """Give keys new names. A record that already has the new name keeps that cell."""
+    for old, new in renames.items():
+        df = with_cells(df, {new: cell(new, old)}, without=[old])
+    return with_column_once(df, FIELDS, F.col(FIELDS))
+
+
 def alias_decisions(
     df: DataFrame, aliases: Mapping[str, Sequence[str]], keep: Sequence[str]
 ) -> DataFrame:
@@ -100,10 +109,10 @@ def key_catalog(df: DataFrame, position: str) -> DataFrame:
     )
 
 
-def commonest_keys(df: DataFrame, limit: int) -> list[str]:
-    """Up to ``limit`` keys, most frequent first."""
+def keys_by_frequency(df: DataFrame) -> list[str]:
+    """All keys of the records, most frequent first."""
     counts = df.select(F.explode(F.map_keys(FIELDS)).alias("field")).groupBy("field").count()
-    return [row.field for row in counts.orderBy(F.desc("count"), "field").take(limit)]
+    return [field for _, field in sorted(counts.select(-F.col("count"), "field").collect())]
 
 
 def column_names_for(keys: Sequence[str], reserved: Sequence[str] = ()) -> dict[str, str]:
@@ -112,7 +121,7 @@ def column_names_for(keys: Sequence[str], reserved: Sequence[str] = ()) -> dict[
     Column names ignore case in Spark and in most databases, so "Release date" and "Release Date"
     become ``release_date`` and ``release_date_2``, in the order given.
     """
-    names, taken = {}, {OTHER_FIELDS, *reserved}
+    names, taken = {}, set(reserved)
     for key in keys:
         stem = re.sub("[^a-z0-9]+", "_", key.lower()).strip("_") or "field"
         name, copy_no = stem, 1
@@ -124,32 +133,28 @@ def column_names_for(keys: Sequence[str], reserved: Sequence[str] = ()) -> dict[
     return names
 
 
-def cells_as_text(df: DataFrame) -> DataFrame:
-    """Turn each cell into JSON text, which keeps its shape in any store; JSON null gives null."""
-    texts = F.transform_values(FIELDS, lambda _, value: F.when(is_filled(value), F.to_json(value)))
-    return df.withColumn(FIELDS, texts)
+def without_json_nulls(df: DataFrame) -> DataFrame:
+    """Turn the cells that hold JSON null into SQL null. Their keys stay."""
+    filled = F.transform_values(FIELDS, lambda _, value: F.when(is_filled(value), value))
+    return df.withColumn(FIELDS, filled)
 
 
 def records_to_table(df: DataFrame, names: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
-    """Spread records over one column per key of ``names``; other keys go to ``other_fields``."""
+    """Spread records over one variant column per key of ``names``."""
     fields = F.col(FIELDS)
     columns = [F.try_element_at(fields, F.lit(key)) for key in names]
-    wide = df.select(*keep, *columns, _among(list(names), False))
-    return wide.toDF(*keep, *names.values(), OTHER_FIELDS)
+    return df.select(*keep, *columns).toDF(*keep, *names.values())
 
 
 def table_to_cells(df: DataFrame, names: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
-    """One row per non-null cell of a wide table of JSON texts, as ``field`` and ``cell``."""
+    """One row per non-null cell of such a wide table, as ``field`` and ``cell``."""
     keys = F.lit(list(names)).cast("array<string>")
-    texts = F.array(*names.values()).cast("array<string>")
-    spread = F.arrays_zip(keys.alias("key"), texts.alias("value"))
-    entries = F.concat(spread, F.map_entries(OTHER_FIELDS))
-    filled = F.filter(entries, lambda entry: entry["value"].isNotNull())
-    cells = df.select(*keep, F.inline(filled).alias("field", "text"))
-    return with_column_once(cells, "cell", F.parse_json("text")).drop("text")
+    cells = F.array(*names.values()).cast("array<variant>")
+    entries = F.arrays_zip(keys.alias("field"), cells.alias("cell"))
+    return df.select(*keep, F.inline(F.filter(entries, lambda entry: entry["cell"].isNotNull())))
 
 
-def _shape_counts(df: DataFrame, groups: Sequence[str]) -> DataFrame:
+def shape_counts(df: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Count cells by field and shape. ``first_cells`` sums to the number of rows, keys or not."""
     cells = df.select(*groups, F.posexplode_outer(FIELDS).alias("place", "field", "cell"))
     counts = cells.groupBy(*groups, "field", cell_shape(F.col("cell")).alias("shape")).agg(
@@ -160,14 +165,13 @@ def _shape_counts(df: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 
 def schema_drift(
-    baseline: DataFrame, batches: DataFrame, batch: str, expected_percent: int = 10
+    known: DataFrame, seen: DataFrame, batch: str, expected_percent: int = 10
 ) -> DataFrame:
-    """Compare each ``batch`` of records with a baseline: new keys, new shapes and missing keys.
+    """Find new keys, new shapes and missing keys, given two results of :func:`shape_counts`.
 
-    A key is missing if no record of the batch has it, though at least ``expected_percent`` of the
-    baseline's rows do.
+    ``known`` counts a baseline, and ``seen`` each ``batch``. A key is missing if no record of the
+    batch has it, though at least ``expected_percent`` of the baseline's rows do.
     """
-    known, seen = _shape_counts(baseline, []), _shape_counts(batches, [batch])
     by_field = known.where(F.col("field").isNotNull()).groupBy("field")
     by_field = by_field.agg(F.collect_set("shape").alias("shapes"), F.sum("records").alias("rows"))
 

@@ -68,6 +68,7 @@ def film_records(records: DataFrame, rules: FilmRules = RULES) -> DataFrame:
 def unreadable_pages(pages: DataFrame) -> DataFrame:
     """The raw rows whose ``record`` is no JSON object, with that ``problem``, for a quarantine."""
     unreadable = parse_records(pages).where(F.isnull(FIELDS))
+    unreadable = unreadable.withColumn("record", F.col("record").cast("string"))
     return few_files(unreadable.select(*pages.columns, F.lit("no_json_object").alias("problem")))
 
 

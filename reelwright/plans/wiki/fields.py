@@ -27,9 +27,6 @@ from reelwright.scratch import materialize, materialize_measured, small_table
 from reelwright.sources.tables import read_records
 from reelwright.sources.warehouse import Change, Warehouse
 
-# Every column costs time in every row, filled or not, and few databases allow many more.
-MAX_WIDE_COLUMNS = 1_000
-
 
 @entry_point
 def wiki_key_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,12 +98,11 @@ def merge_key_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_wide_table(
-    change: Change, table: str, records: DataFrame, keys: Sequence[str], other_fields: bool
+    change: Change, table: str, records: DataFrame, keys: Sequence[str]
 ) -> dict[str, str]:
     """Store one column per key, and in ``<table>_columns`` which key each column holds."""
     names = record_ops.column_names_for(keys, reserved=["record_pos"])
-    wide = record_ops.records_to_table(records, names, ["record_pos"])
-    change.replace(table, wide if other_fields else wide.drop(record_ops.OTHER_FIELDS))
+    change.replace(table, record_ops.records_to_table(records, names, ["record_pos"]))
     legend = small_table(records.sparkSession, names.items(), "field string, column_name string")
     change.replace(f"{table}_columns", legend)
     return names
@@ -114,20 +110,13 @@ def store_wide_table(
 
 @entry_point
 def tabulate_wiki_records(
-    spark: SparkSession,
-    data_dir: str,
-    target: str | None = None,
-    max_columns: int = MAX_WIDE_COLUMNS,
+    spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Store the records as a wide table with one column per key, and return its non-null cells.
-
-    Should there be more than ``max_columns`` keys, the rarest share one map column.
-    """
+    """Store the records as a wide table with one column per key, and return its non-null cells."""
     records, warehouse = read_records(spark, data_dir), Warehouse(spark, target)
-    keys = record_ops.commonest_keys(records, max_columns)
+    keys = record_ops.keys_by_frequency(records)
     with warehouse.change() as change:
-        texts = record_ops.cells_as_text(records)
-        names = store_wide_table(change, "wiki_wide", texts, keys, other_fields=True)
+        names = store_wide_table(change, "wiki_wide", record_ops.without_json_nulls(records), keys)
     cells = record_ops.table_to_cells(warehouse.read("wiki_wide"), names, ["record_pos"])
     value = F.col("cell")
     return cells.select(
@@ -153,11 +142,11 @@ def unified_film_records(records: DataFrame, rules: FilmRules = RULES) -> DataFr
 def drop_sparse_columns(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the film records without the fields that nearly all of them lack; report each field."""
     pages = unified_film_records(film_records(read_records(spark, data_dir)).drop("record"))
-    films = dedup_keep_first(record_ops.cells_as_text(pages), ["imdb_id"], ["record_pos"])
+    films = dedup_keep_first(record_ops.without_json_nulls(pages), ["imdb_id"], ["record_pos"])
     films, measured = materialize_measured(films, "films", rows=F.count("*"))
     report = materialize(sparse_fields(films, measured["rows"], RULES.max_null_percent), "fields")
     # Only a small multiple of the keys of an average record can be common enough to be kept.
     kept = [row.field for row in report.where("kept").select("field").collect()]
     with Warehouse(spark, target).change() as change:
-        store_wide_table(change, "wiki_dense", films, sorted(kept), other_fields=False)
+        store_wide_table(change, "wiki_dense", films, sorted(kept))
     return report

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelwright.functions.cells import cell, is_filled
 from reelwright.jobs import entry_point
 from reelwright.operators.columns import stack_cases
-from reelwright.operators.records import schema_drift
+from reelwright.operators.records import schema_drift, shape_counts
 from reelwright.rules import RULES
 from reelwright.sources.tables import read_records
 
@@ -16,8 +16,8 @@ from reelwright.sources.tables import read_records
 @entry_point
 def wiki_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report, per delivery, the keys that are new, missing, or hold a shape never seen before."""
-    deliveries = read_records(spark, data_dir, "wiki_feed")
-    return schema_drift(read_records(spark, data_dir), deliveries, "delivered_on")
+    deliveries = shape_counts(read_records(spark, data_dir, "wiki_feed"), ["delivered_on"])
+    return schema_drift(shape_counts(read_records(spark, data_dir)), deliveries, "delivered_on")
 
 
 @entry_point

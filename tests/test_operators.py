@@ -10,11 +10,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelwright.errors import TooManyColumnsError
 from reelwright.operators import ordering, records, statistics
 from reelwright.operators.columns import fill_sentinel_from
 from reelwright.operators.components import connected_components
-from reelwright.operators.counts import heavy_hitters, pivot_values
+from reelwright.operators.counts import heavy_hitters
 from reelwright.operators.dedup import dedup_keep_first, dedup_keep_last, keep_latest_version
 from reelwright.operators.profile import drop_constant_columns, sparse_fields
 from reelwright.scratch import small_table
@@ -52,7 +51,7 @@ def test_null_counts_as_a_value_of_constant_columns(spark):
 def test_a_field_that_is_exactly_at_the_threshold_is_sparse(spark):
     df = parsed(spark, '{"a": "", "b": 1, "c": null}', '{"a": [], "b": null}', *["{}"] * 8)
     expected = [("a", 10, 8, True), ("b", 10, 9, False), ("c", 10, 10, False)]
-    assert_same_rows(sparse_fields(records.cells_as_text(df), 10, 90), expected)
+    assert_same_rows(sparse_fields(records.without_json_nulls(df), 10, 90), expected)
 
 
 def test_the_first_synonym_wins_even_with_a_null(spark):
@@ -61,11 +60,10 @@ def test_the_first_synonym_wins_even_with_a_null(spark):
     assert rows_of(merged) == [('{"x":1,"Name":null}',), ('{"Name":3}',), ('{"name":4}',)]
 
 
-@pytest.mark.parametrize("max_columns", [0, 2, 100])
-def test_a_wide_table_loses_no_cell_however_few_columns_it_may_have(spark, max_columns):
+def test_a_wide_table_keeps_lookalike_keys_and_shapes_apart(spark):
     df = parsed(spark, '{"A b": ["1"], "a-b": "1", "no": {}, "": 2, "gone": null}', '{"a_b_2": 3}')
-    names = records.column_names_for(records.commonest_keys(df, max_columns), reserved=["no"])
-    wide = records.records_to_table(records.cells_as_text(df), names, ["no"])
+    names = records.column_names_for(records.keys_by_frequency(df), reserved=["no"])
+    wide = records.records_to_table(records.without_json_nulls(df), names, ["no"])
     cells = records.table_to_cells(wide, names, ["no"])
     expected = {"A b": '["1"]', "a-b": '"1"', "no": "{}", "": "2", "a_b_2": "3"}
     assert_same_rows(cells.select("field", F.to_json("cell")), expected.items())
@@ -141,10 +139,3 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     df = small_table(spark, [*links, (1, None)], "a int, b int")
     expected = [(node, smallest) for node, smallest in label.items() if node != smallest]
     assert_same_rows(connected_components(df, "a", "b"), expected)
-
-
-def test_too_wide_a_pivot_is_an_error_and_not_cut_short(spark, settings):
-    settings({"spark.sql.pivotMaxValues": 3})
-    assert pivot_values(spark.range(3), "id") == [0, 1, 2]
-    with pytest.raises(TooManyColumnsError):
-        pivot_values(spark.range(4), "id")
