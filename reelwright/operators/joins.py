@@ -24,10 +24,11 @@ def lookup_join(
 
     Spark broadcasts the lookup if it measures small. Otherwise adaptive execution splits every
     oversized partition of ``rows`` over many tasks, but only if both sides come straight from a
-    shuffle. A lookup that was just aggregated by the same keys would be joined in place and switch
-    the splitting off, so it is made to shuffle again.
+    shuffle and no later step counts on the join's partitioning. An aggregation or a join on the
+    same keys, before or after, would switch the splitting off, so each is made to shuffle anew.
     """
-    return rows.join(_forget_partitioning(lookup, keys), list(keys), how)
+    joined = rows.join(_forget_partitioning(lookup, keys), list(keys), how)
+    return _forget_partitioning(joined, keys)
 
 
 def join_sources(

@@ -80,7 +80,10 @@ def _with_cluster(members: DataFrame) -> DataFrame:
     components = connected_components(members, "title_id", "hub")
     members = members.withColumn("node", F.coalesce("title_id", "hub"))
     alone = F.concat_ws(" ", "source_name", "file_pos")
-    return members.join(components, "node", "left").withColumn(
+    # Spark drops a join with an empty side only after the shuffle, and so leaves a hot node in one
+    # task. A lookup of all nodes is never empty.
+    nodes = members.select("node").distinct().join(components, "node", "left")
+    return lookup_join(members, nodes, ["node"], "left").withColumn(
         "cluster", F.coalesce("component", "node", "own_id", alone)
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,15 +15,20 @@ from reelwright.filesystem import Folder
 from reelwright.session import is_local
 
 
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="reelwright-")
+
+
 def shared_folder(spark: SparkSession) -> Folder:
-    """Return the folder that every executor can reach and that outlives any one of them."""
+    """Return the folder that every executor can reach and that outlives any one of them.
+
+    Only a session that runs in one process may leave it unset. The session is never changed.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        if not is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="reelwright-"))
-        path = spark.sparkContext.getCheckpointDir()
-    return Folder(spark, path)
+    if not path and not is_local(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return Folder(spark, path or _local_folder())
 
 
 def fresh_path(spark: SparkSession, label: str) -> str:
