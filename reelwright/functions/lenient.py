@@ -28,12 +28,20 @@ from reelwright.functions.scalars import coerce_numeric, to_integer, to_number
 # Currency marks in lower case, and their ISO codes.
 CURRENCIES = {
     "us$": "USD",
+    "usd$": "USD",
     "au$": "AUD",
     "a$": "AUD",
     "ca$": "CAD",
     "c$": "CAD",
     "hk$": "HKD",
     "nz$": "NZD",
+    "r$": "BRL",
+    "nt$": "TWD",
+    "s$": "SGD",
+    "mx$": "MXN",
+    "cn¥": "CNY",
+    "jp¥": "JPY",
+    "gb£": "GBP",
     "$": "USD",
     "£": "GBP",
     "€": "EUR",
@@ -60,10 +68,9 @@ SCALES = {
     "m": 1e6,
     "b": 1e9,
 }
-# A figure this large is already written in full, and a scale word after it is a slip.
-FULL_FIGURE = 100_000
 
-_CURRENCY = any_of(map(re.escape, CURRENCIES))
+# Letters before a currency sign name another currency, whether it is listed above or not.
+_CURRENCY = any_of(["[a-z]{1,3}[$£¥]", *map(re.escape, CURRENCIES)])
 _SCALE = any_of(SCALES) + r"\b"
 _THOUSANDS = r"[1-9]\d{0,2}(?:[,. ]\d{3})+(?!\d)"
 _FIGURE = rf"(?:{_THOUSANDS}(?:\.\d+)?|\d+(?:[.,]\d+)?)"
@@ -122,19 +129,17 @@ def _figure(digits: Column, scaled: Column) -> Column:
 
 def _amount(parts: Column) -> Column:
     before, digits, scale_word, after = (parts[no] for no in range(4))
-    scale = _lookup(SCALES, scale_word)
-    amount = let(
-        _figure(digits, scale_word != ""),
-        lambda figure: figure * F.coalesce(F.when(figure < FULL_FIGURE, scale), F.lit(1.0)),
-    )
-    currency = _lookup(CURRENCIES, F.concat(before, after))
+    amount = _figure(digits, scale_word != "") * F.coalesce(_lookup(SCALES, scale_word), F.lit(1.0))
+    mark = F.concat(before, after)
+    currency = F.coalesce(_lookup(CURRENCIES, mark), F.when(mark != "", F.upper(mark)))
     return F.struct(amount.alias("amount"), currency.alias("currency"))
 
 
 def read_amount(text: Column) -> Column:
     """An ``amount`` and, if written, its ``currency`` code. US dollars are preferred to others.
 
-    A range gives its upper bound. Nothing is converted to another currency.
+    A mark without a known code is given as written. A range gives its upper bound. Nothing is
+    converted to another currency.
     """
     readings = [
         F.when(contains_form(text, form, True), F.array(*extract_groups(text, form, 4, True)))

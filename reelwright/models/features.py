@@ -19,7 +19,8 @@ from reelwright.scratch import small_table
 TEST_FROM = date(2015, 1, 1)
 TYPICAL_BUDGET = 5_000_000
 TYPICAL_RUNTIME = 100
-MAX_TRAITS = 1_000
+# Traits are hashed into this many terms, so the model stays small and leaves none out.
+TRAIT_SLOTS = 4_000
 NUMBERS = ("log_budget", "log_runtime")
 INTERCEPT = "intercept"
 
@@ -35,6 +36,11 @@ def credible_budget() -> Column:
     return F.when(budget >= MIN_CREDIBLE_AMOUNT, budget).otherwise(TYPICAL_BUDGET)
 
 
+def trait_term(trait: Column) -> Column:
+    """The term of the model that holds the weight of a trait such as "genre Drama"."""
+    return F.concat(F.lit("trait "), F.pmod(F.xxhash64(trait), F.lit(TRAIT_SLOTS)))
+
+
 def pre_release_columns() -> list[Column]:
     """The model input of a typed catalog row. Popularity, votes and revenue play no part."""
     genre_names = listed_names(F.col("genres"))
@@ -44,7 +50,7 @@ def pre_release_columns() -> list[Column]:
     traits = F.concat(F.coalesce(genres, F.array()), F.array(language, franchise))
     runtime = F.when(F.col("runtime") > 0, F.col("runtime")).otherwise(TYPICAL_RUNTIME)
     return [
-        F.array_compact(traits).alias("traits"),
+        F.transform(F.array_compact(traits), trait_term).alias("traits"),
         F.log(credible_budget() / TYPICAL_BUDGET).alias("log_budget"),
         clamp(F.log(runtime / TYPICAL_RUNTIME), -1.0, 1.0).alias("log_runtime"),
     ]
@@ -52,9 +58,9 @@ def pre_release_columns() -> list[Column]:
 
 @dataclass(frozen=True)
 class LinearModel:
-    """One weight per term: the intercept, two numbers and at most ``MAX_TRAITS`` common traits.
+    """One weight per term: the intercept, two numbers and each :func:`trait_term` in use.
 
-    Kept as a table, the model can be read by an analyst and scores rows with plain expressions.
+    The model is kept as a table and scores rows with plain expressions.
     """
 
     weights: dict[str, float]
@@ -63,7 +69,7 @@ class LinearModel:
     def fit(cls, training: DataFrame, estimator: Estimator) -> LinearModel:
         """Train a linear MLlib estimator on :func:`pre_release_columns` and a ``label``."""
         stages = [
-            CountVectorizer(inputCol="traits", outputCol="has_trait", vocabSize=MAX_TRAITS),
+            CountVectorizer(inputCol="traits", outputCol="has_trait", vocabSize=TRAIT_SLOTS),
             VectorAssembler(inputCols=[*NUMBERS, "has_trait"], outputCol="features"),
             estimator,
         ]

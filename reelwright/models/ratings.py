@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwright.concurrency import together
 from reelwright.jobs import entry_point
 from reelwright.models.quality import error_against_baseline, record_quality
 from reelwright.operators.joins import lookup_join
@@ -15,6 +18,8 @@ from reelwright.sources.warehouse import Warehouse
 
 RATING_PREDICTIONS = "rating_predictions"
 LOWEST, HIGHEST = STAR_SCALE[0], STAR_SCALE[-1]
+PENALTIES = (1.0, 4.0, 16.0)
+PREDICTION_TOLERANCE = 0.05
 
 
 def fit_rating_model(ratings: DataFrame, penalty: float, tolerance: float) -> Offsets:
@@ -48,15 +53,30 @@ def with_predicted_rating(pairs: DataFrame, model: Offsets) -> DataFrame:
     return known.select(*pairs.columns, on_scale.alias("predicted_rating"))
 
 
+def choose_penalty(history: DataFrame) -> float:
+    """The one of ``PENALTIES`` with which four fifths of the history best predict the rest."""
+    held_out = F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(5)) == 0
+
+    def error(penalty: float) -> tuple[float, float]:
+        model = fit_rating_model(history.where(~held_out), penalty, PREDICTION_TOLERANCE)
+        predicted = with_predicted_rating(complete_ratings(history).where(held_out), model)
+        squared = F.pow(F.col("rating") - F.col("predicted_rating"), 2)
+        return predicted.agg(F.avg(squared)).first()[0] or 0.0, penalty
+
+    return min(together(history.sparkSession, *(partial(error, each) for each in PENALTIES)))[1]
+
+
 @entry_point
 def predict_feed_ratings(
-    spark: SparkSession, data_dir: str, target: str | None = None, penalty: float = 3.0
+    spark: SparkSession, data_dir: str, target: str | None = None, penalty: float = 0.0
 ) -> DataFrame:
     """Learn from the rating history alone, predict the delivered ratings, and record the error.
 
-    The baseline always predicts the history's mean.
+    Unless a positive ``penalty`` is given, it too is chosen on the history. The baseline always
+    predicts the history's mean.
     """
-    model = fit_rating_model(read_table(spark, data_dir, "film_ratings"), penalty, tolerance=0.05)
+    history = read_table(spark, data_dir, "film_ratings")
+    model = fit_rating_model(history, penalty or choose_penalty(history), PREDICTION_TOLERANCE)
     events = complete_ratings(read_table(spark, data_dir, "rating_feed"))
     events = events.where(F.col("rating").between(LOWEST, HIGHEST))
     events = events.select("event_no", "user_id", "movie_id", "rating").distinct()

@@ -7,7 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwright.errors import TooManyColumnsError
 from reelwright.operators.ordering import with_frequency_rank
 
 
@@ -27,15 +26,6 @@ def value_counts(df: DataFrame, name: str, groups: Sequence[str] = ()) -> DataFr
     return with_frequency_rank(counts, "row_count", groups)
 
 
-def pivot_values(df: DataFrame, name: str) -> list:
-    """The ascending distinct values of a column, if ``spark.sql.pivotMaxValues`` allows so many."""
-    limit = int(df.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    values = [row[0] for row in df.select(name).distinct().orderBy(name).take(limit + 1)]
-    if len(values) > limit:
-        raise TooManyColumnsError(f"{name} has more than spark.sql.pivotMaxValues={limit} values")
-    return values
-
-
 def pivot_counts(
     df: DataFrame, index: str, cells: Mapping[str, Column], count: Column
 ) -> DataFrame:

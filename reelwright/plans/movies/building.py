@@ -47,6 +47,10 @@ MOVIE_COLUMNS = (
     "production_countries distributor producers director starring cinematograpy editors writers "
     "composers based_on"
 ).split()
+MOVIE_LISTS = (
+    "country distributor producers director starring cinematograpy editors writers composers "
+    "based_on"
+).split()
 PUBLISHED_NAMES = {
     "title_kaggle": "title",
     "budget_kaggle": "budget",
@@ -64,7 +68,10 @@ def match_films(films: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def is_false_match(rules: FilmRules = RULES) -> Column:
-    """True for a recent page paired with an old film; false if either date is unknown."""
+    """True for a pair whose dates show two different films; false if either date is unknown."""
+    if rules.false_match_gap_days is not None:
+        gap = F.abs(F.datediff("release_date_wiki", "release_date_kaggle"))
+        return F.coalesce(gap > rules.false_match_gap_days, F.lit(False))
     recent_page = F.col("release_date_wiki") > rules.false_match_page_after
     old_film = F.col("release_date_kaggle") < rules.false_match_catalog_before
     return F.coalesce(recent_page & old_film, F.lit(False))
@@ -79,7 +86,7 @@ def reconcile(
     "unknown", give way to the page.
     """
     genuine = pairs.where(~is_false_match(rules))
-    filled = fill_sentinel_from(genuine, dict(MEASURES.values()), sentinel=0)
+    filled = fill_sentinel_from(genuine, dict(MEASURES.values()), 0, rules.fill_null_figures)
     return filled.withColumnsRenamed(PUBLISHED_NAMES).select(*columns)
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from reelwright.jobs import entry_point
 from reelwright.operators.columns import column, join_lists
-from reelwright.operators.counts import count_by, pivot_counts, pivot_values
-from reelwright.operators.joins import enrich_left
+from reelwright.operators.counts import count_by
+from reelwright.operators.joins import lookup_join
 from reelwright.plans.movies.building import MOVIE_COLUMNS, read_movies
 from reelwright.plans.ratings.counts import STAR_SCALE, star_column
 from reelwright.scratch import materialize
@@ -23,13 +23,16 @@ def _stored_name(stars: float) -> str:
 
 
 def with_star_counts(movies: DataFrame, counts: DataFrame, count: str) -> DataFrame:
-    """Spread a ``count`` per ``movie_id`` and ``rating`` over one column per value that occurs."""
-    rating = F.col("rating")
-    cells = {_stored_name(stars): rating == stars for stars in pivot_values(counts, "rating")}
-    if not cells:
-        return movies
-    by_film = pivot_counts(counts, "movie_id", cells, F.col(count))
-    return enrich_left(movies, by_film, "kaggle_id", "movie_id")
+    """Spread a ``count`` per ``movie_id`` and ``rating`` over one column per value that occurs.
+
+    Each film's counts are gathered and joined as one map, so a stray value costs nothing until the
+    columns are projected from it.
+    """
+    values = sorted(stars for (stars,) in counts.select("rating").distinct().collect())
+    by_stars = F.map_from_entries(F.collect_list(F.struct("rating", count))).alias("_by_stars")
+    by_film = counts.groupBy(F.col("movie_id").alias("kaggle_id")).agg(by_stars)
+    cells = [f"nvl(try_element_at(_by_stars, {x!r}D), 0) AS `{_stored_name(x)}`" for x in values]
+    return lookup_join(movies, by_film, ["kaggle_id"], "left").selectExpr(*movies.columns, *cells)
 
 
 def with_rating_counts(movies: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from reelwright.rules import (
     BOX_OFFICE,
     BUDGET,
     KEY_ALIASES,
+    MAX_CREDIBLE_DOLLARS,
     MIN_CREDIBLE_AMOUNT,
     RELEASE_DATE,
     RUNNING_TIME,
@@ -30,6 +31,7 @@ UNREAD_KEYS = {
     RUNNING_TIME.key: ("Running Time", *KEY_ALIASES["Running Time"]),
 }
 FIELDS_READ = (BOX_OFFICE, BUDGET, RELEASE_DATE, RUNNING_TIME)
+DOLLAR = "USD"
 
 
 def _free_text_cells(records: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -77,8 +79,8 @@ def recovered_values(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The free-text cells for which the fixed forms give nothing, or something else than they mean.
 
     ``outcome`` is ``recovered`` (there was no value), ``corrected`` (it was another value, or no US
-    dollars), ``implausible`` (an amount too small to be meant) or ``unreadable``. ``unit`` is a
-    currency code, ``minutes``, or how exact a date is.
+    dollars), ``implausible`` (too little, or too many dollars, to be meant) or ``unreadable``.
+    ``unit`` is a currency, ``minutes``, or how exact a date is.
     """
     cells = with_column_once(_free_text_cells(records, keep), "readings", _readings())
     in_minutes = F.when(F.isnotnull("minutes"), "minutes")
@@ -97,14 +99,16 @@ def recovered_values(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     def has_value(reading: str) -> Column:
         return F.isnotnull(f"{reading}_number") | F.isnotnull(f"{reading}_date")
 
+    is_money, amount = F.col("field").isin(BOX_OFFICE.key, BUDGET.key), F.col("recovered_number")
+    is_foreign = is_money & (F.coalesce("unit", F.lit(DOLLAR)) != DOLLAR)
     differs = (
-        (F.round("fixed_number", DECIMALS) != F.round("recovered_number", DECIMALS))
+        (F.round("fixed_number", DECIMALS) != F.round(amount, DECIMALS))
         | (F.col("fixed_date") != F.col("recovered_date"))
-        | F.col("unit").isin(sorted(set(lenient.CURRENCIES.values()) - {"USD"}))
+        | is_foreign
     )
-    is_money = F.col("field").isin(BOX_OFFICE.key, BUDGET.key)
+    is_doubtful = (amount < MIN_CREDIBLE_AMOUNT) | ~is_foreign & (amount > MAX_CREDIBLE_DOLLARS)
     outcome = (
-        F.when(is_money & (F.col("recovered_number") < MIN_CREDIBLE_AMOUNT), "implausible")
+        F.when(is_money & is_doubtful, "implausible")
         .when(has_value("fixed"), F.when(differs, "corrected"))
         .when(has_value("recovered"), "recovered")
         .otherwise("unreadable")

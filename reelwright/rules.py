@@ -54,6 +54,8 @@ RUNNING_TIME = FreeText(
 
 # Smaller budgets and takings are typing slips, mostly millions entered as units.
 MIN_CREDIBLE_AMOUNT = 1_000
+# Larger ones are mostly figures written in full with a stray "million" after them.
+MAX_CREDIBLE_DOLLARS = 10_000_000_000
 
 # The language and script keys under which pages give other titles of a film.
 ALTERNATE_TITLE_KEYS = (
@@ -94,6 +96,13 @@ KEY_ALIASES = {
     "Producer(s)": ("Produced by",),
 }
 
+# Keys that the scraper has renamed, and the names that the repaired movies give back to them.
+APPROVED_RENAMES = {
+    "Release dates": "Release date",
+    "Countries": "Country",
+    "running time": "Running time",
+}
+
 # Columns of the cleaned film table and the unified keys they come from.
 TEXT_COLUMNS = {"url": "url", "title": "title", "imdb_link": "imdb_link"}
 LIST_COLUMNS = {
@@ -128,6 +137,10 @@ class FilmRules:
     # A page this recent that links to a catalog film this old is a remake linking to its original.
     false_match_page_after: date = date(1996, 1, 1)
     false_match_catalog_before: date = date(1965, 1, 1)
+    # If set, a match is false when its two dates lie more days apart than this, whatever their era.
+    false_match_gap_days: int | None = None
+    # Whether the page also fills the catalog's null figures, and not only its zeros.
+    fill_null_figures: bool = False
 
     def unified_cell(self, key: str) -> Column:
         """The cell that ``key`` holds once synonyms are merged."""

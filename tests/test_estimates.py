@@ -64,6 +64,7 @@ def test_recovery_reports_only_what_the_fixed_forms_get_wrong(spark, tmp_path):
         page(2, Budget="unknown", Box_office=None, Length="80 minutes"),
         {"title": "An album", "Length": "45 minutes"},
         page(4, Budget="$2"),
+        page(5, Budget="$14,000,000 million", Box_office="Zw$9 million"),
     ]
     data_dir = write_tables(tmp_path, wiki_records=list(enumerate(map(json.dumps, pages))))
     result = recover_unparsed_values(spark, data_dir)
@@ -75,6 +76,8 @@ def test_recovery_reports_only_what_the_fixed_forms_get_wrong(spark, tmp_path):
         (2, "Budget", None, None, "unreadable"),
         (2, "Length", None, 80.0, "recovered"),
         (4, "Budget", None, 2.0, "implausible"),
+        (5, "Budget", 14e3, 14e12, "implausible"),
+        (5, "Box office", 9e6, 9e6, "corrected"),
     ]
     assert_same_rows(shown, expected)
 

@@ -164,7 +164,11 @@ def test_lenient_amounts(spark):
         '"$7 [2] million"': (7e6, "USD"),
         '"$1.250 billion"': (1.25e9, "USD"),
         '"$1,250 million"': (1.25e9, "USD"),
-        '"$14,000,000 million"': (14e6, "USD"),
+        '"$14,000,000 million"': (14e12, "USD"),
+        '"¥150,000 million"': (1.5e11, "JPY"),
+        '"R$5 million"': (5e6, "BRL"),
+        '"CN¥200 million"': (2e8, "CNY"),
+        '"Zw$9 million"': (9e6, "ZW$"),
         '"$6.281.763"': (6_281_763, "USD"),
         '"$1,234.50 domestic"': (1234.5, "USD"),
         '"$1400000 by March"': (1.4e6, "USD"),
