@@ -9,8 +9,8 @@ class MissingColumnsError(ReelwrightError):
     """A source lacks columns that the job needs."""
 
 
-class TooManyColumnsError(ReelwrightError):
-    """A table whose columns come from the data would be unusably wide."""
+class ChangedInputError(ReelwrightError):
+    """A run or a delivery that is already on record has come again with other content."""
 
 
 class TableExistsError(ReelwrightError):
@@ -22,7 +22,7 @@ class NoSuchTableError(ReelwrightError):
 
 
 class RowCountError(ReelwrightError):
-    """A target holds another number of rows than was sent to it, or implausibly few."""
+    """A target holds another number of rows than its source, or implausibly few."""
 
 
 class ConcurrentChangeError(ReelwrightError):

@@ -35,7 +35,7 @@ def bulk_reload(ratings: DataFrame, target: Warehouse | Database) -> list[TableL
     with target.change() as change:
         numbered = with_row_ordinal(ratings, "line_pos")
         change.replace(RATINGS, numbered.select("row_index", *RATING_COLUMNS))
-        return change.audit([RATINGS])
+        return change.audit([RATINGS], ratings=ratings.count())
 
 
 @entry_point
@@ -58,7 +58,7 @@ def _between(after: int | None, up_to: int | None) -> Column:
 
 def load_in_slices(
     ratings: DataFrame,
-    warehouse: Warehouse,
+    target: Warehouse | Database,
     slices: int = 3,
     on_progress: Callable[[int, int], None] = _log_progress,
 ) -> None:
@@ -68,14 +68,15 @@ def load_in_slices(
     the recorded ranges and goes on after the last finished one; after a finished load it does
     nothing.
     """
-    progress = warehouse.snapshot().note(PROGRESS_NOTE)
+    with target.change() as change:
+        progress = change.note(PROGRESS_NOTE)
     if progress is None:
         shares = [step / slices for step in range(1, slices)]
         cuts = ratings.approxQuantile("line_pos", shares, relativeError=0.01)
         progress = {"cuts": [int(cut) for cut in cuts], "done": 0}
     ranges = list(pairwise([None, *progress["cuts"], None]))
     for done in range(progress["done"] + 1, len(ranges) + 1):
-        with warehouse.change() as change:
+        with target.change() as change:
             change.append(RATINGS, ratings.where(_between(*ranges[done - 1])))
             change.set_note(PROGRESS_NOTE, progress | {"done": done, "of": len(ranges)})
         on_progress(done, len(ranges))

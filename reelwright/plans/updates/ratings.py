@@ -42,7 +42,7 @@ def start_rating_log(warehouse: Warehouse, history: DataFrame) -> None:
     """Store every row of the history, in the partition of the null ``delivered_on``."""
     with warehouse.change() as change:
         if not change.exists(RATING_LOG):
-            change.append(RATING_LOG, _log_rows(history), partition_by=["delivered_on"])
+            change.append(RATING_LOG, _log_rows(history), partition_by="delivered_on")
 
 
 def extend_rating_log(warehouse: Warehouse, feed: DataFrame) -> list[date]:
@@ -136,7 +136,7 @@ def _add_up_counts(rows: DataFrame) -> DataFrame:
     )
 
 
-RATING_COUNTS = KeyedTable("rating_counts", ("movie_id", "rating"), _add_up_counts)
+RATING_COUNTS = KeyedTable("rating_counts", ("movie_id", "rating"), _add_up_counts, ("movie_id",))
 
 
 def _star_counts(ratings: DataFrame) -> DataFrame:

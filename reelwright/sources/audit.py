@@ -1,17 +1,20 @@
-"""Comparing the rows sent to a target with the rows that it then holds."""
+"""Comparing a source with what a target then holds, and with what it was on an earlier run."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 from reelwright.errors import RowCountError
 
 AUDIT_SCHEMA = "table_name string, rows_read bigint, rows_stored bigint"
 
 
 class TableLoad(NamedTuple):
-    """How many rows were sent to a table, and how many were then counted in it."""
+    """How many rows a table's source had, and how many were then counted in the table."""
 
     table_name: str
     rows_read: int
@@ -25,3 +28,17 @@ def load_audit(loads: Iterable[TableLoad]) -> list[TableLoad]:
         if rows_read != rows_stored:
             raise RowCountError(f"{name}: read {rows_read} rows but stored {rows_stored}")
     return loads
+
+
+def content_digest(df: DataFrame) -> Column:
+    """An aggregate that sums up rows as text, whatever their order and that of their columns."""
+    row_hash = F.xxhash64(*(part for name in sorted(df.columns) for part in (name, F.isnull(name))))
+    checksum = F.sum(row_hash.cast("decimal(38, 0)"))
+    return F.concat_ws(" ", F.count("*"), F.lit("rows with checksum"), checksum)
+
+
+def files_digest(spark: SparkSession, paths: Sequence[str]) -> str:
+    """Sum up the names, sizes and times of all files under ``paths``, without reading them."""
+    files = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
+    listing = files.drop("content")
+    return listing.agg(content_digest(listing)).first()[0]

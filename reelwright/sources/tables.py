@@ -54,6 +54,7 @@ SCHEMAS = {
     "catalog_feed": f"row_pos bigint, delivered_on date, {_CATALOG}",
     "rating_feed": f"event_no bigint, delivered_on date, {_RATING}",
     "source_files": "file_id bigint, file_name string, kind string, file_text string",
+    "exchange_rates": "quote_id bigint, currency string, year int, usd_per_unit double",
 }
 
 

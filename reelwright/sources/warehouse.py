@@ -17,7 +17,8 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 from urllib.parse import quote
@@ -26,7 +27,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelwright.errors import ConcurrentChangeError, NoSuchTableError, TableExistsError
+from reelwright.errors import (
+    ChangedInputError,
+    ConcurrentChangeError,
+    NoSuchTableError,
+    TableExistsError,
+)
 from reelwright.filesystem import Folder
 from reelwright.scratch import fresh_path
 from reelwright.sources.audit import TableLoad, load_audit
@@ -38,15 +44,30 @@ WRITE_ID = "write_id"
 log = logging.getLogger(__name__)
 
 
+def _snapshot_file(version: int) -> str:
+    return f"{SNAPSHOTS}/{version:010d}.json"
+
+
+def _run_folder(run_id: str) -> str:
+    return f"{RUNS}/{quote(run_id, safe='')}"
+
+
+def _newest_version(folder: Folder) -> int:
+    """Versions have no gaps, so a few probes find the last one however many there are."""
+    beyond = 1
+    while folder.exists(_snapshot_file(beyond)):
+        beyond *= 2
+    return bisect_left(range(1, beyond), True, key=lambda no: not folder.exists(_snapshot_file(no)))
+
+
 class Snapshot:
     """The tables of a warehouse at one moment, with the notes that jobs keep beside them."""
 
     def __init__(self, spark: SparkSession, folder: Folder):
         self.spark, self._folder = spark, folder
-        published = [name for name in folder.names_in(SNAPSHOTS) if name.endswith(".json")]
         state = {"version": 0, "tables": {}, "notes": {}}
-        if published:
-            state = json.loads(folder.read_text(f"{SNAPSHOTS}/{published[-1]}"))
+        if version := _newest_version(folder):
+            state = json.loads(folder.read_text(_snapshot_file(version)))
         self.version: int = state["version"]
         self._tables: dict[str, dict] = state["tables"]
         self._notes: dict[str, Any] = state["notes"]
@@ -60,16 +81,16 @@ class Snapshot:
     def note(self, key: str, default: Any = None) -> Any:
         return self._notes.get(key, default)
 
-    def row_count(self, name: str) -> int:
-        """The number of rows written to the table, known without reading it."""
-        return sum(write["rows"] for write in self._table(name)["writes"])
-
-    def folders(self, name: str) -> list[str]:
-        """The Parquet folders of the table, for readers other than this library."""
-        return [self._folder / write["folder"] for write in self._table(name)["writes"]]
+    def folders(self, name: str, partitions: Iterable | None = None) -> list[str]:
+        """The Parquet folders of the table, or of those ``partitions``: whole numbers or days."""
+        folders = [self._folder / folder for folder in self._table(name)["folders"]]
+        if partitions is None:
+            return folders
+        wanted = set(map(str, partitions))
+        return [folder for folder in folders if folder.rpartition("=")[2] in wanted]
 
-    def read(self, name: str) -> DataFrame:
-        return self._read_folders(name, self.folders(name))
+    def read(self, name: str, partitions: Iterable | None = None) -> DataFrame:
+        return self._read_folders(name, self.folders(name, partitions))
 
     def _table(self, name: str) -> dict:
         if not self.exists(name):
@@ -78,6 +99,9 @@ class Snapshot:
 
     def _read_folders(self, name: str, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(self._table(name)["schema"])
+        if not folders:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(0).select(nulls)
         reader = self.spark.read.schema(schema).option("basePath", self._folder / name)
         return reader.parquet(*folders).drop(WRITE_ID)
 
@@ -111,27 +135,26 @@ class Change(Snapshot):
             raise TableExistsError(f"{self._folder.path} already has a table {name}")
         self.append(name, df)
 
-    def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def append(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
         """Add rows, leaving the stored ones alone. A new table is split by ``partition_by``."""
-        layout = {"schema": df.schema.toNullable().jsonValue(), "partition_by": list(partition_by)}
-        table = self._tables.get(name, layout | {"writes": []})
+        layout = {"schema": df.schema.toNullable().jsonValue(), "partition_by": partition_by}
+        table = self._tables.get(name, layout | {"folders": []})
         if table["schema"] != layout["schema"]:
             df = _conformed(df, StructType.fromJson(table["schema"]))
         write = self._write(name, df, table["partition_by"])
-        if write not in table["writes"]:
-            table["writes"].append(write)
+        table["folders"] = list(dict.fromkeys(table["folders"] + write["folders"]))
         self._tables[name] = table
         self._written.append((name, write))
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table that many small appends have left in many small files."""
-        rows, partition_by = self.read(name), self._table(name)["partition_by"]
-        self.drop(name)
-        self.append(name, rows.hint("rebalance", *partition_by), partition_by)
-
     def read_last_append(self, name: str) -> DataFrame:
-        """The rows most recently added to the table, read back in place of computing them again."""
-        return self._read_folders(name, self.folders(name)[-1:])
+        """The rows that this change last added, read back in place of computing them again."""
+        folders = dict(self._written)[name]["folders"]
+        return self._read_folders(name, [self._folder / folder for folder in folders])
+
+    def drop_partitions(self, name: str, partitions: Iterable) -> None:
+        """Leave these partitions of the table out of the next snapshot. Their files stay."""
+        table, gone = self._table(name), set(self.folders(name, partitions))
+        table["folders"] = [entry for entry in table["folders"] if self._folder / entry not in gone]
 
     def drop(self, name: str) -> None:
         """Leave the table out of the next snapshot. Its files stay."""
@@ -141,12 +164,14 @@ class Change(Snapshot):
         """Record progress as JSON. It is published with the rows, so the two never disagree."""
         self._notes[key] = value
 
-    def audit(self, names: Sequence[str]) -> list[TableLoad]:
-        """Count what this change stored in these tables, and fail unless it is what was sent."""
+    def audit(self, names: Sequence[str], **source_rows: int) -> list[TableLoad]:
+        """Count what this change last stored in these tables, and fail if rows were lost or gained.
+
+        A table is held against its ``source_rows`` if given, else against the rows sent to it.
+        """
+        rows_read = {name: write["rows"] for name, write in self._written} | source_rows
         return load_audit(
-            TableLoad(name, write["rows"], self._count_stored(name, write))
-            for name, write in self._written
-            if name in names
+            TableLoad(name, rows_read[name], self.read_last_append(name).count()) for name in names
         )
 
     def publish(self) -> None:
@@ -155,29 +180,29 @@ class Change(Snapshot):
             return
         self.version += 1
         try:
-            self._folder.create_text(f"{SNAPSHOTS}/{self.version:010d}.json", self._content())
+            self._folder.create_text(_snapshot_file(self.version), self._content())
         except FileExistsError as error:
             raise ConcurrentChangeError(f"{self._folder.path} changed during this job") from error
 
     def _content(self) -> str:
         return json.dumps({"version": self.version, "tables": self._tables, "notes": self._notes})
 
-    def _count_stored(self, name: str, write: dict) -> int:
-        return self._read_folders(name, [self._folder / write["folder"]]).count()
-
-    def _write(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> dict:
+    def _write(self, name: str, df: DataFrame, partition_by: str | None) -> dict:
         """Write rows to a new folder, unless an earlier attempt of this run finished doing so."""
         receipt = None
         if self._run_id:
             write_no = sum(table == name for table, _ in self._written)
-            receipt = f"{RUNS}/{quote(self._run_id, safe='')}/{name}.{write_no}.json"
+            receipt = f"{_run_folder(self._run_id)}/{name}.{write_no}.json"
             if self._folder.exists(receipt):
                 return json.loads(self._folder.read_text(receipt))
         folder = f"{name}/{WRITE_ID}=w{uuid.uuid4().hex}"
         sent = Observation()
         counted = df.observe(sent, F.count("*").alias("rows"))
-        counted.write.partitionBy(*partition_by).parquet(self._folder / folder)
-        write = {"folder": folder, "rows": sent.get["rows"]}
+        counted.write.parquet(self._folder / folder, partitionBy=partition_by)
+        folders = [folder]
+        if partition_by:
+            folders = [f"{folder}/{part}" for part in self._folder.names_in(folder) if "=" in part]
+        write = {"folders": folders, "rows": sent.get["rows"]}
         log.info("%s: staged %d rows", name, write["rows"])
         if receipt:
             self._folder.create_text(receipt, json.dumps(write))
@@ -199,12 +224,19 @@ class Warehouse:
         return self.snapshot().read(name)
 
     @contextmanager
-    def change(self, run_id: str | None = None) -> Iterator[Change]:
+    def change(self, run_id: str | None = None, inputs: str = "") -> Iterator[Change]:
         """Publish the block's writes together when it ends, or none of them if it raises.
 
-        A ``run_id`` names the block's input. When a stopped block is run again under the same id,
-        the tables that it had finished writing are not computed again.
+        When a stopped block is run again under the same ``run_id``, the tables that it had finished
+        writing are not computed again. ``inputs`` is a digest of what the block reads, and reusing
+        the id with another one raises :class:`ChangedInputError`.
         """
+        if run_id:
+            record = f"{_run_folder(run_id)}/inputs"
+            if not self.folder.exists(record):
+                self.folder.create_text(record, inputs)
+            if self.folder.read_text(record) != inputs:
+                raise ChangedInputError(f"run {run_id!r} was started on other input")
         change = Change(self.spark, self.folder, run_id)
         yield change
         change.publish()
@@ -213,10 +245,12 @@ class Warehouse:
         """Data folders outside the newest snapshot: replaced tables and unpublished writes."""
         snapshot = self.snapshot()
         used = {path for name in snapshot.table_names() for path in snapshot.folders(name)}
-        paths = [
-            self.folder / f"{table}/{write}"
-            for table in self.folder.names_in(".")
-            for write in self.folder.names_in(table)
-            if write.startswith(f"{WRITE_ID}=")
-        ]
-        return [path for path in paths if path not in used]
+        partly_used, unused = {path.rpartition("/")[0] for path in used}, []
+        for table in self.folder.names_in("."):
+            for write in self._data_folders(table):
+                parts = self._data_folders(write) if self.folder / write in partly_used else [write]
+                unused += [self.folder / part for part in parts if self.folder / part not in used]
+        return unused
+
+    def _data_folders(self, parent: str) -> list[str]:
+        return [f"{parent}/{name}" for name in self.folder.names_in(parent) if "=" in name]

@@ -24,7 +24,7 @@ def _summed_table(name: str, keys: tuple[str, ...]) -> KeyedTable:
         sums = [F.sum(column).alias(column) for column in rows.columns if column not in keys]
         return rows.groupBy(*keys).agg(*sums)
 
-    return KeyedTable(name, keys, add_up)
+    return KeyedTable(name, keys, add_up, bucket_by=keys[-1:])
 
 
 MOVIE_TOTALS = _summed_table("movie_rating_totals", ("kaggle_id",))
@@ -36,13 +36,13 @@ def first_sightings(change: Change, table: str, batch: DataFrame) -> DataFrame:
 
     A copy may come at any time, so a watermark would let some through, and without one Spark's
     state store would hold every event for ever. But a copy carries its original's delivery day.
-    Seen events are therefore stored by that day, and a batch reads only the days it contains.
+    Seen events are therefore stored by that day, and a batch opens only the days it contains.
     """
     events = batch.distinct()
     if change.exists(table):
-        seen = change.read(table).where(F.col("delivered_on").isin(delivery_days(batch)))
+        seen = change.read(table, delivery_days(batch))
         events = events.join(seen, "event_no", "left_anti")
-    change.append(table, events, partition_by=["delivered_on"])
+    change.append(table, events, partition_by="delivered_on")
     return change.read_last_append(table)
 
 

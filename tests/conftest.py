@@ -7,6 +7,7 @@ import os
 import pytest
 
 from reelwright.session import build_session
+from reelwright.sources.database import embedded_database
 from reelwright.sources.warehouse import Warehouse
 from tests import odd_rows
 from tests.support import write_tables
@@ -60,6 +61,17 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def database(spark):
+    with embedded_database(spark) as embedded:
+        yield embedded
+
+
+@pytest.fixture(params=["warehouse", "database"])
+def target(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelwright.sources.tables import SCHEMAS
 
 ARROW_TYPES = {
+    "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),
     "string": pa.string(),

@@ -8,15 +8,18 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwright.jobs import entry_points
 from reelwright.operators import joins
 from reelwright.operators.dedup import keep_latest_version
 from reelwright.plans.movies.building import read_movies
 from reelwright.plans.movies.comparing import title_disagreements
 from reelwright.plans.ratings.counts import rating_counts_by_film
 from reelwright.plans.wiki.free_text import pattern_residue
-from tests.odd_rows import listing, page
+from reelwright.sources.warehouse import Change
+from tests.odd_rows import DAY_1, listing, page
 from tests.support import assert_same_rows, write_tables
-from reelwright.sources.keyed import KeyedTable
+
+HOT_TABLE_ROWS = 3_000
 
 
 @pytest.fixture
@@ -28,6 +31,8 @@ def large_tables(settings):
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1_000,
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1_000,
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1_000,
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         }
     )
 
@@ -51,21 +56,27 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, large_tables
     assert "skew=true" in executed_plan(keep_latest_version(rows, ["key"], "version"))
 
 
-def test_a_title_id_shared_by_many_catalog_rows_is_split(spark, tmp_path, large_tables):
-    numbers = [1 if no % 3 == 0 else no for no in range(3_000)]
-    data_dir = write_tables(
-        tmp_path,
+@pytest.fixture(scope="module")
+def hot_dir(tmp_path_factory):
+    numbers = [1 if no % 3 == 0 else no for no in range(HOT_TABLE_ROWS)]
+    return write_tables(
+        tmp_path_factory.mktemp("hot"),
         files=6,
         wiki_records=[(no, json.dumps(page(number))) for no, number in enumerate(numbers)],
         film_catalog=[
-            listing(number, overview=str(no**9)) | {"row_pos": no}
+            listing(number, overview=str(no**9), title=str(no**9)) | {"row_pos": no**5}
             for no, number in enumerate(numbers)
         ],
+        wiki_feed=[(no, DAY_1, json.dumps(page(no))) for no in range(60)],
+        film_ratings=[(no, 1, 101, 4.0, 0) for no in range(6)],
     )
-    movies = read_movies(spark, data_dir)
+
+
+def test_a_title_id_shared_by_many_catalog_rows_is_split(spark, hot_dir, large_tables):
+    movies = read_movies(spark, hot_dir)
     plan = executed_plan(movies)
     assert "skew=true" in plan and "partial_min_by" in plan
-    assert movies.count() == len(numbers)
+    assert movies.count() == HOT_TABLE_ROWS
 
 
 @pytest.mark.parametrize("hot_rows_by_side", [(200, 200), (400, 1), (1, 400)])
@@ -95,10 +106,26 @@ def test_reports_read_only_what_they_show(spark, sample_dir, settings):
     assert "epoch_seconds" not in counts and counts.count("Exchange") == 1
 
 
-def test_reading_a_keyed_table_shuffles_its_stored_rows_once(spark, warehouse, large_tables):
-    table = KeyedTable("versions", ("key",), lambda rows: rows.dropDuplicates(["key"]))
-    with warehouse.change() as change:
-        table.store(change, hot_rows(spark))
-        table.merge(change, hot_rows(spark).limit(10))
-    plan = executed_plan(table.read(warehouse.snapshot()))
-    assert plan.count("ReusedExchange") == 2
+@pytest.mark.parametrize(
+    ("name", "hot_joins", "joins_of_distinct_keys"),
+    [("movie_changes", 3, 0), ("film_identity_clusters", 2, 1)],
+)
+def test_reports_split_a_hot_title_id(
+    spark, hot_dir, large_tables, name, hot_joins, joins_of_distinct_keys
+):
+    plan = executed_plan(entry_points()[name](spark, hot_dir))
+    assert plan.count("SortMergeJoin(skew=true)") == hot_joins
+    assert plan.count("SortMergeJoin") == hot_joins + joins_of_distinct_keys
+
+
+def test_the_daily_merge_splits_a_hot_title_id(spark, hot_dir, large_tables, monkeypatch):
+    append, written = Change.append, {}
+
+    def recording(change, name, df, **layout):
+        written[name] = df
+        append(change, name, df, **layout)
+
+    monkeypatch.setattr(Change, "append", recording)
+    entry_points()["daily_update"](spark, hot_dir)
+    for table, n_joins in [("current_movies", 3), ("movies_with_ratings", 1)]:
+        assert executed_plan(written[table]).count("SortMergeJoin(skew=true)") >= n_joins

@@ -16,22 +16,11 @@ from reelwright.errors import (
     TableExistsError,
 )
 from reelwright.scratch import materialize, shared_folder, small_table
-from reelwright.sources.database import Database, embedded_database
+from reelwright.sources.database import Database
 from reelwright.sources.keyed import KeyedTable
 from tests.support import assert_same_rows, rows_of
 
 
-@pytest.fixture
-def database(spark):
-    with embedded_database(spark) as embedded:
-        yield embedded
-
-
-@pytest.fixture(params=["warehouse", "database"])
-def target(request):
-    return request.getfixturevalue(request.param)
-
-
 def failing(df):
     return df.withColumn("id", F.expr("if(id > 1, raise_error('lost'), id)"))
 
@@ -87,7 +76,7 @@ def test_a_database_holds_long_text_and_lists_whole(spark, database):
 
 def test_rows_doubled_by_a_retried_task_never_reach_a_database_table(spark, database, monkeypatch):
     write = Database.write_new_table
-    monkeypatch.setattr(Database, "write_new_table", lambda db, t, df: write(db, t, df.union(df)))
+    monkeypatch.setattr(Database, "write_new_table", lambda db, t, x, _: write(db, t, x.union(x)))
     with pytest.raises(RowCountError), database.change() as change:
         change.append("numbers", spark.range(3))
     tables = database.query("SELECT TABLENAME FROM SYS.SYSTABLES WHERE TABLETYPE = 'T'")
@@ -140,15 +129,25 @@ def test_a_restarted_run_reuses_finished_writes_and_appends_once(spark, warehous
     assert warehouse.read("numbers").count() == 4
 
 
-def test_compacting_keeps_the_rows_and_the_partitioning(spark, warehouse):
+def test_partitions_are_read_and_dropped_by_value(spark, warehouse):
     rows = spark.range(6).select("id", (F.col("id") > 2).cast("int").alias("half"))
     with warehouse.change() as change:
-        change.append("numbers", rows, partition_by=["half"])
+        change.append("numbers", rows, partition_by="half")
         change.append("numbers", rows.select("half", "id"))
-        change.compact("numbers")
-    stored = warehouse.read("numbers")
-    assert_same_rows(stored, rows.union(rows))
-    assert sorted(Path(file).parent.name for file in stored.inputFiles()) == ["half=0", "half=1"]
+        assert_same_rows(change.read("numbers"), rows.union(rows))
+        opened = change.read("numbers", [1]).inputFiles()
+        dropped = change.folders("numbers", [0])
+        change.drop_partitions("numbers", [0])
+    assert {Path(file).parent.name for file in opened} == {"half=1"}
+    assert_same_rows(warehouse.read("numbers"), [(3, 1), (4, 1), (5, 1)] * 2)
+    assert warehouse.unused_folders() == sorted(dropped)
+
+
+def test_the_newest_of_many_snapshots_is_found(warehouse):
+    for version in range(10):
+        with warehouse.change() as change:
+            assert change.version == version
+            change.set_note("step", version)
 
 
 def test_appending_other_columns_is_refused(spark, warehouse):
@@ -157,17 +156,18 @@ def test_appending_other_columns_is_refused(spark, warehouse):
         change.append("numbers", spark.range(1).withColumn("extra", F.lit(1)))
 
 
-def test_small_merges_leave_the_stored_files_alone_until_they_add_up(spark, warehouse):
+@pytest.mark.parametrize("changed", [1, 50])
+def test_published_folders_hold_the_current_rows_after_any_change(spark, warehouse, changed):
     table = KeyedTable("sums", ("id",), lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
-    folders = []
-    for first, stop in [(0, 100), (0, 4), (98, 102), (0, 4)]:
-        with warehouse.change() as change:
-            table.merge(change, spark.range(first, stop).withColumn("n", F.lit(1).cast("bigint")))
-        folders.append(change.folders("sums"))
-        assert table.read(change).agg(F.sum("n")).first()[0] == 96 + 4 * len(folders)
-    assert folders[0] == folders[1] == folders[2] != folders[3]
-    assert warehouse.snapshot().table_names() == ["sums"]
-    assert warehouse.read("sums").count() == 102
+    ones = spark.range(100).withColumn("n", F.lit(1).cast("bigint"))
+    with warehouse.change() as before:
+        table.merge(before, ones)
+    with warehouse.change() as change:
+        table.merge(change, ones.where(F.col("id") < changed))
+        table.replace_keys(change, spark.range(99, 100), ones.limit(0))
+    folders = warehouse.snapshot().folders("sums")
+    assert_same_rows(spark.read.parquet(*folders), [(no, 1 + (no < changed)) for no in range(99)])
+    assert len(set(folders) - set(before.folders("sums"))) <= changed + 1
 
 
 def test_intermediate_tables_go_to_the_checkpoint_folder(spark):

@@ -9,12 +9,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from reelwright.cross_checks import cross_check_sql
+from reelwright.errors import ChangedInputError
 from reelwright.jobs import entry_points
 from reelwright.plans.movies.building import read_movies
 from reelwright.plans.ratings.counts import mean_rating
 from reelwright.plans.updates.daily import daily_update
-from reelwright.scratch import materialize
-from reelwright.sources.tables import read_table
+from reelwright.plans.updates.ratings import extend_rating_log
+from reelwright.scratch import materialize, small_table
+from reelwright.sources.tables import SCHEMAS, read_table
 from reelwright.sources.warehouse import Change
 from reelwright.streaming import films, ratings
 from reelwright.streaming.feeds import read_feed
@@ -56,7 +58,7 @@ def test_a_later_daily_update_needs_only_the_deliveries(spark, odd_dir, tmp_path
     assert_same_rows(result, sql_rows(odd_dir, cross_check_sql("daily_update")))
 
 
-def test_pending_revisions_of_a_film_replace_and_delete_it(spark, sample_dir, tmp_path, warehouse):
+def test_deliveries_replace_and_delete_a_published_film(spark, sample_dir, tmp_path, warehouse):
     job, history = entry_points()["upsert_movies"], ("wiki_records", "film_catalog")
     tables = {name: table_rows(sample_dir, name) for name in history}
     film = read_movies(spark, sample_dir).where("release_date > '2000'").orderBy("imdb_id").first()
@@ -65,11 +67,19 @@ def test_pending_revisions_of_a_film_replace_and_delete_it(spark, sample_dir, tm
     for day, released, rows in [(DAY_1, "2001", 1), (DAY_2, "1950", 0), (DAY_3, "2002", 1)]:
         delivery = [row | {"delivered_on": day, "release_date": f"{released}-01-01"}]
         data_dir = write_tables(tmp_path / released, **tables, catalog_feed=delivery)
-        movies = job(spark, data_dir, warehouse.folder.path)
-        current = movies.where(F.col("imdb_id") == film.imdb_id)
+        job(spark, data_dir, warehouse.folder.path)
+        folders = warehouse.snapshot().folders("current_movies")
+        current = spark.read.parquet(*folders).where(F.col("imdb_id") == film.imdb_id)
         assert rows_of(current.select("updated_on")) == [(day,)] * rows
-        stored_folders += warehouse.snapshot().folders("current_movies")
-    assert len(set(stored_folders)) == 1
+        stored_folders += folders
+    assert len(set(stored_folders)) == len(folders) + 2
+
+
+@pytest.mark.parametrize("resent", [[*RATING_FEED, (99, DAY_1, 1, 1, 1.0, 1)], RATING_FEED[1:]])
+def test_a_day_that_is_resent_with_other_rows_is_refused(spark, warehouse, resent):
+    extend_rating_log(warehouse, small_table(spark, RATING_FEED, SCHEMAS["rating_feed"]))
+    with pytest.raises(ChangedInputError, match="2024-01-0"):
+        extend_rating_log(warehouse, small_table(spark, resent, SCHEMAS["rating_feed"]))
 
 
 def test_unusable_delivered_rows_are_quarantined(spark, odd_dir, warehouse):
