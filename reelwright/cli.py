@@ -1,4 +1,4 @@
-"""The command line: ``python -m reelwright {list,run,refresh,follow}``."""
+"""The command line: ``python -m reelwright {list,run,refresh,sync,follow}``."""
 
 from __future__ import annotations
 
@@ -9,9 +9,13 @@ import os
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.sql import SparkSession
+
 from reelwright.jobs import entry_points
+from reelwright.plans.loads.audited import refresh_audited
 from reelwright.plans.loads.publishing import load_into_empty
-from reelwright.plans.loads.refresh import Sources, refresh
+from reelwright.plans.loads.refresh import FEED_TABLES, Sources
+from reelwright.plans.updates.database import start_database, sync_database
 from reelwright.session import build_session
 from reelwright.sources.database import Database
 from reelwright.sources.warehouse import Warehouse
@@ -63,22 +67,33 @@ def _run(args: argparse.Namespace) -> None:
         result.show()
 
 
+def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
+    password = os.environ.get(PASSWORD_VARIABLE)
+    return Database(spark, args.target, args.user, password, options=dict(args.jdbc_option))
+
+
 def _refresh(args: argparse.Namespace) -> None:
     spark = build_session(args.master)
-    if args.target.startswith("jdbc:"):
-        password = os.environ.get(PASSWORD_VARIABLE)
-        target = Database(spark, args.target, args.user, password, options=dict(args.jdbc_option))
-    else:
-        target = Warehouse(spark, args.target)
+    is_database = args.target.startswith("jdbc:")
+    target = _database(spark, args) if is_database else Warehouse(spark, args.target)
     sources = Sources.from_files(spark, args.wiki, args.catalog, args.ratings)
     if args.first:
         loads = load_into_empty(sources, target)
     else:
-        loads = refresh(sources, target, run_id=args.run_id, min_rows=args.min_rows)
+        loads = refresh_audited(sources, target, run_id=args.run_id, min_rows=args.min_rows)
     for load in loads:
         print(f"{load.table_name}: {load.rows_stored} rows stored")
 
 
+def _sync(args: argparse.Namespace) -> None:
+    spark = build_session(args.master)
+    database, warehouse = _database(spark, args), Warehouse(spark, args.warehouse)
+    start_database(database, warehouse, Sources.from_tables(spark, args.tables))
+    feeds = Sources.from_tables(spark, args.tables, FEED_TABLES)
+    for day in sync_database(database, warehouse, feeds):
+        print(f"{day}: applied")
+
+
 def _follow(args: argparse.Namespace) -> None:
     spark = build_session(args.master)
     FOLLOWERS[args.feed](read_feed(spark, args.landing, args.feed), Warehouse(spark, args.target))
@@ -103,13 +118,20 @@ def _parser() -> argparse.ArgumentParser:
     for source in ("wiki", "catalog", "ratings"):
         load.add_argument(f"--{source}", required=True, help=f"{source} file or folder")
     load.add_argument("--target", required=True, help="warehouse folder or JDBC url")
-    load.add_argument("--user", help=f"database user; the password is ${PASSWORD_VARIABLE}")
-    load.add_argument("--jdbc-option", help="an option of Spark's JDBC source", **pairs)
     load.add_argument("--run-id", help="name of this input; a restart under it resumes")
     load.add_argument("--min-rows", type=int, default=1, help="publish no smaller table than this")
     load.add_argument("--first", action="store_true", help="refuse if a movies table exists")
     load.set_defaults(action=_refresh)
 
+    sync = commands.add_parser("sync", help="apply new deliveries to the tables of a database")
+    sync.add_argument("--tables", required=True, help="folder of the source tables and feeds")
+    sync.add_argument("--warehouse", required=True, help="folder for the cleaned sources")
+    sync.add_argument("--target", required=True, help="JDBC url")
+    sync.set_defaults(action=_sync)
+    for command in (load, sync):
+        command.add_argument("--user", help=f"database user; the password is ${PASSWORD_VARIABLE}")
+        command.add_argument("--jdbc-option", help="an option of Spark's JDBC source", **pairs)
+
     follow = commands.add_parser("follow", help="apply the feed files that have newly arrived")
     follow.add_argument("feed", choices=FOLLOWERS)
     follow.add_argument("--landing", required=True, help="folder in which Parquet files arrive")

@@ -7,36 +7,49 @@ without title or date, and quarantines the second.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.functions.scalars import FLAGS
 from reelwright.jobs import entry_point
-from reelwright.operators.ordering import with_row_ordinal
+from reelwright.operators.ordering import with_running_total
 from reelwright.operators.validation import domain_violations
+from reelwright.scratch import materialize
 from reelwright.sources.tables import CATALOG_COLUMNS, read_table
 
 _CUT = CATALOG_COLUMNS.index("overview")
 BEFORE_CUT, AFTER_CUT = CATALOG_COLUMNS[:_CUT], CATALOG_COLUMNS[_CUT + 1 :]
 
 
-def rejoined_rows(raw: DataFrame) -> DataFrame:
-    """One whole text row for each short row that is directly followed by a shifted one."""
-    places = with_row_ordinal(raw.select("row_pos"), "row_pos")
+def rejoined_rows(raw: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """One whole text row for each short row that a shifted one follows within its ``per`` group."""
+    position = [*per, "row_pos"]
+    places = with_running_total(raw.select(position), "row_pos", F.lit(1), per).drop("weight_total")
     heads = raw.where(F.col("adult").isin(*FLAGS) & F.coalesce(*AFTER_CUT).isNull())
-    heads = heads.drop(*AFTER_CUT).join(places, "row_pos")
+    heads = heads.drop(*AFTER_CUT).join(places, position)
 
     width = 1 + len(AFTER_CUT)
     shifted = domain_violations(raw, "adult", FLAGS)
     tails = (
         shifted.where(F.coalesce(*CATALOG_COLUMNS[width:]).isNull())
-        .join(places, "row_pos")
-        .select(F.col("row_index") - 1, "row_pos", *CATALOG_COLUMNS[:width])
-        .toDF("row_index", "rest_pos", "rest", *AFTER_CUT)
+        .join(places, position)
+        .select(F.col("weight_before") - 1, *position, *CATALOG_COLUMNS[:width])
+        .toDF("weight_before", *per, "rest_pos", "rest", *AFTER_CUT)
     )
     overview = F.concat_ws("\n", "overview", "rest")
-    whole = heads.join(tails, "row_index").withColumn("overview", overview)
-    return whole.select("row_pos", "rest_pos", *CATALOG_COLUMNS)
+    whole = heads.join(tails, [*per, "weight_before"]).withColumn("overview", overview)
+    return whole.select(*raw.drop(*CATALOG_COLUMNS).columns, "rest_pos", *CATALOG_COLUMNS)
+
+
+def with_rows_rejoined(raw: DataFrame) -> DataFrame:
+    """Delivered rows, with whole ones, marked as ``rejoined``, in place of the short ones."""
+    raw = raw.withColumn("delivery", F.concat_ws("", "delivered_on"))
+    whole = materialize(rejoined_rows(raw, ["delivery"]).drop("rest_pos"), "rejoined")
+    others = raw.join(whole, ["delivery", "row_pos"], "left_anti")
+    rows = whole.withColumn("rejoined", F.lit(True))
+    return rows.unionByName(others.withColumn("rejoined", F.lit(False))).drop("delivery")
 
 
 @entry_point

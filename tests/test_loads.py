@@ -10,18 +10,20 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from reelwright.errors import MissingColumnsError
+from reelwright.errors import ChangedInputError, MissingColumnsError, RowCountError
+from reelwright.plans.loads import bulk_ratings
+from reelwright.plans.loads.audited import refresh_audited
 from reelwright.plans.loads.bulk_ratings import audit_chunks, load_in_slices
 from reelwright.plans.loads.refresh import Sources, refresh
 from reelwright.plans.movies.building import MOVIE_COLUMNS
 from reelwright.plans.movies.enriching import movies_with_ratings
-from reelwright.plans.wiki.fields import drop_sparse_columns
+from reelwright.plans.wiki.fields import drop_sparse_columns, tabulate_wiki_records
 from reelwright.rules import RULES
 from reelwright.scratch import small_table
 from reelwright.sources.database import embedded_database
 from reelwright.sources.tables import read_table
-from tests.odd_rows import RATINGS
-from tests.support import assert_same_rows, rows_of
+from tests.odd_rows import RATINGS, TABLES
+from tests.support import assert_same_rows, rows_of, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -81,6 +83,28 @@ def test_a_refresh_that_breaks_is_an_error_and_changes_nothing(sources, warehous
     assert_same_rows(warehouse.read("movies"), sources.movies())
 
 
+def test_ratings_lost_before_the_write_fail_the_reload(sources, warehouse, monkeypatch):
+    number = bulk_ratings.with_row_ordinal
+    monkeypatch.setattr(bulk_ratings, "with_row_ordinal", lambda *args: number(*args).limit(5))
+    with pytest.raises(RowCountError, match=f"read {len(RATINGS)} rows but stored 5"):
+        bulk_ratings.bulk_reload(sources.ratings, warehouse)
+    assert warehouse.snapshot().version == 0
+
+
+def test_movies_lost_before_the_write_fail_the_audited_refresh(sources, warehouse, monkeypatch):
+    build = Sources.movies
+    monkeypatch.setattr(Sources, "movies", lambda *args: build(*args).where("kaggle_id != 101"))
+    with pytest.raises(RowCountError, match="do not add up"):
+        refresh_audited(sources, warehouse)
+    assert warehouse.snapshot().version == 0
+
+
+def test_a_run_id_cannot_be_reused_for_other_input(spark, sources, sample_dir, warehouse):
+    assert refresh(sources, warehouse, run_id="day") == refresh(sources, warehouse, run_id="day")
+    with pytest.raises(ChangedInputError):
+        refresh(Sources.from_tables(spark, sample_dir), warehouse, run_id="day")
+
+
 def test_missing_source_columns_are_named(sources):
     with pytest.raises(MissingColumnsError, match="catalog lacks the columns budget, title"):
         replace(sources, catalog=sources.catalog.drop("title", "budget"))
@@ -88,26 +112,28 @@ def test_missing_source_columns_are_named(sources):
 
 def test_refresh_into_a_database(spark, sources):
     with embedded_database(spark) as database:
-        refresh(sources, database)
-        refresh(sources, database)
+        refresh_audited(sources, database)
+        refresh_audited(sources, database)
+        audit = database.read("source_audit").select("run_no", "drift_findings").dropna()
+        assert rows_of(audit) == [(2, 0)]
         assert_same_rows(database.read("ratings"), sources.ratings)
         film = database.read("movies").select("kaggle_id", "starring").where("runtime = 95").first()
         assert json.loads(film.starring) == ["Bo Li", "Bo Li", "", "A|B"]
         assert database.read("load_audit").count() == 4
 
 
-def test_a_broken_bulk_load_resumes_after_its_last_finished_slice(spark, sample_dir, warehouse):
+def test_a_broken_bulk_load_resumes_after_its_last_finished_slice(spark, sample_dir, target):
     ratings = read_table(spark, sample_dir, "film_ratings")
     last_position = ratings.agg(F.max("line_pos")).first()[0]
     with pytest.raises(Exception, match="disk lost"):
-        load_in_slices(breaking_at(ratings, last_position), warehouse, slices=4)
-    assert 0 < warehouse.read("ratings").count() < ratings.count()
+        load_in_slices(breaking_at(ratings, last_position), target, slices=4)
+    assert 0 < target.read("ratings").count() < ratings.count()
 
     resumed = []
     for _ in range(2):
-        load_in_slices(ratings, warehouse, on_progress=lambda *step: resumed.append(step))
+        load_in_slices(ratings, target, on_progress=lambda *step: resumed.append(step))
     assert resumed == [(4, 4)]
-    assert_same_rows(warehouse.read("ratings"), ratings)
+    assert_same_rows(target.read("ratings"), ratings)
 
 
 def test_the_chunk_audit_sees_lost_doubled_and_foreign_rows(spark):
@@ -140,6 +166,24 @@ def test_the_enriched_table_has_a_column_per_observed_star_value(spark, odd_dir,
     assert warehouse.read("movies_with_ratings").columns == MOVIE_COLUMNS + counts
 
 
+def test_many_stray_star_values_each_get_a_column(spark, tmp_path, warehouse, settings):
+    settings({"spark.sql.pivotMaxValues": 10})
+    ratings = [(no, 1, 101, (no - 7) * 1e-5, 0) for no in range(300)]
+    data_dir = write_tables(tmp_path / "in", **TABLES | {"film_ratings": ratings})
+    movies_with_ratings(spark, data_dir, warehouse.folder.path)
+    film = warehouse.read("movies_with_ratings").where("imdb_id = 'tt0000001'")
+    assert rows_of(film.drop(*MOVIE_COLUMNS)) == [(1,) * 300]
+
+
+def test_every_key_gets_a_column_and_every_cell_keeps_its_shape(spark, tmp_path, warehouse):
+    records = [json.dumps({f"key {no}": "x" for no in range(1_100)}), '{"key 0": 1e999}']
+    data_dir = write_tables(tmp_path / "in", wiki_records=list(enumerate(records)))
+    expected = [(0, f"key {no}", "string", "x") for no in range(1_100)]
+    cells = tabulate_wiki_records(spark, data_dir, warehouse.folder.path)
+    assert_same_rows(cells, [*expected, (1, "key 0", "other", None)])
+    assert len(warehouse.read("wiki_wide").columns) == 1 + 1_100
+
+
 def test_only_the_kept_fields_are_stored(spark, odd_dir, warehouse):
     report = drop_sparse_columns(spark, odd_dir, warehouse.folder.path)
     dense = warehouse.read("wiki_dense")
