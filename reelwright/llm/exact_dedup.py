@@ -136,11 +136,12 @@ class ExactDedup:
 
     def _record(self, batch: DataFrame, batch_id: int) -> None:
         """Label a batch's arrivals from the state entries that came with them."""
+        # Even a batch that is on record must be computed again, for its state to be committed.
+        path = f"{scratch_folder(self._spark, 'batch')}/rows"
+        batch.write.parquet(path)
         with self._store.change() as change:
             if batch_id <= change.note(LAST_BATCH, -1):
                 return
-            path = f"{scratch_folder(self._spark, 'batch')}/rows"
-            batch.write.parquet(path)
             # A stateful stream's own session has no adaptive execution to split hot digests.
             rows = self._spark.read.schema(batch.schema).parquet(path)
             entries = rows.where(F.col("first").isNotNull()).select("digest", "first")
