@@ -109,7 +109,12 @@ def is_held_out() -> Column:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, whose text is in a known language with at least ``min_score``."""
+    """The rows, unchanged, whose text is in a known language with at least ``min_score``.
+
+    A model that has learnt no language can tell only that a text has no letter, and keeps the rest.
+    """
+    if model.languages == (UNDETERMINED,):
+        return docs.where(whole_text().rlike(LETTER))
     found = model.identify(F.col("text"))
     return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
 

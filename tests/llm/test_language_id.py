@@ -52,13 +52,14 @@ def test_odd_rows_and_whole_texts(spark):
     training = with_clashing_columns(documents(spark, labelled, ", lang string"))
     model = fit_language_model(training, steps=60)
     assert model.languages == ("high", "low")
+    # The last two thirds of its bytes outvote the first.
     late_majority = f"{prose(1, 50_000, ALPHABETS['low'])} {prose(2, 90_000, ALPHABETS['high'])}"
     rows = [(1, None), (2, ""), (3, "12 - 3\n"), (None, "fade bad cab"), (5, late_majority)] * 2
     docs = with_clashing_columns(documents(spark, rows))
     found = docs.select("doc_id", model.identify(F.col("text")).alias("found"))
     expected = [(1, "und", 0.0), (2, "und", 0.0), (3, "und", 0.0), (None, "low", 1.0)]
     rounded = found.select("doc_id", "found.lang_pred", F.round("found.score", 1))
-    assert_same_rows(rounded, [*expected, (5, "high", 0.6)] * 2)
+    assert_same_rows(rounded, [*expected, (5, "high", 0.7)] * 2)
     assert rows_of(keep_identified(docs, model, 0.9).select("doc_id")) == [(None,)] * 2
 
 
