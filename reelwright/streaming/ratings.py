@@ -19,16 +19,16 @@ from reelwright.sources.warehouse import Change, Warehouse
 from reelwright.streaming.feeds import apply_batches, replay_feed
 
 
-def _summed_table(name: str, keys: tuple[str, ...]) -> KeyedTable:
+def _summed_table(name: str, keys: tuple[str, ...], bucket_by: tuple[str, ...] = ()) -> KeyedTable:
     def add_up(rows: DataFrame) -> DataFrame:
         sums = [F.sum(column).alias(column) for column in rows.columns if column not in keys]
         return rows.groupBy(*keys).agg(*sums)
 
-    return KeyedTable(name, keys, add_up, bucket_by=keys[-1:])
+    return KeyedTable(name, keys, add_up, bucket_by)
 
 
 MOVIE_TOTALS = _summed_table("movie_rating_totals", ("kaggle_id",))
-DAILY_ACTIVITY = _summed_table("daily_rating_activity", ("movie_id", "rated_on"))
+DAILY_ACTIVITY = _summed_table("daily_rating_activity", ("movie_id", "rated_on"), ("rated_on",))
 
 
 def first_sightings(change: Change, table: str, batch: DataFrame) -> DataFrame:
