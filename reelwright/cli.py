@@ -7,15 +7,18 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import SparkSession
 
+from reelwright.functions.scalars import epoch_to_timestamp
 from reelwright.jobs import entry_points
 from reelwright.plans.loads.audited import refresh_audited
 from reelwright.plans.loads.publishing import load_into_empty
 from reelwright.plans.loads.refresh import FEED_TABLES, Sources
 from reelwright.plans.updates.database import start_database, sync_database
+from reelwright.rules import RULES
 from reelwright.session import build_session
 from reelwright.sources.database import Database
 from reelwright.sources.warehouse import Warehouse
@@ -77,10 +80,14 @@ def _refresh(args: argparse.Namespace) -> None:
     is_database = args.target.startswith("jdbc:")
     target = _database(spark, args) if is_database else Warehouse(spark, args.target)
     sources = Sources.from_files(spark, args.wiki, args.catalog, args.ratings)
+    if args.rating_times:
+        times = epoch_to_timestamp(sources.ratings["epoch_seconds"])
+        sources = replace(sources, ratings=sources.ratings.withColumn("rated_at", times))
+    rules = replace(RULES, false_match_gap_days=args.max_gap, fill_null_figures=args.fill_nulls)
     if args.first:
-        loads = load_into_empty(sources, target)
+        loads = load_into_empty(sources, target, rules)
     else:
-        loads = refresh_audited(sources, target, run_id=args.run_id, min_rows=args.min_rows)
+        loads = refresh_audited(sources, target, rules, run_id=args.run_id, min_rows=args.min_rows)
     for load in loads:
         print(f"{load.table_name}: {load.rows_stored} rows stored")
 
@@ -121,6 +128,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--run-id", help="name of this input; a restart under it resumes")
     load.add_argument("--min-rows", type=int, default=1, help="publish no smaller table than this")
     load.add_argument("--first", action="store_true", help="refuse if a movies table exists")
+    load.add_argument("--max-gap", type=int, help="drop matches whose dates differ by more days")
+    load.add_argument("--fill-nulls", action="store_true", help="fill null figures from pages too")
+    load.add_argument("--rating-times", action="store_true", help="add UTC timestamps to ratings")
     load.set_defaults(action=_refresh)
 
     sync = commands.add_parser("sync", help="apply new deliveries to the tables of a database")

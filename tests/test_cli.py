@@ -42,6 +42,29 @@ def test_refresh_from_three_files(spark, tmp_path, warehouse, capsys):
     assert warehouse.read("movies").count() == 1
 
 
+def test_refresh_with_the_wider_rules(spark, tmp_path, warehouse):
+    files = {
+        "wiki": json.dumps([page(no, Running_time="80 min", Release_date="2003") for no in (1, 2)]),
+        "catalog": "imdb_id,adult,budget,release_date\n"
+        "tt0000001,False,0,2003-01-11\ntt0000002,False,0,2003-01-12\n",
+        "ratings": "userId,movieId,rating,timestamp\n1,7,4.5,60\n",
+    }
+    command = ["refresh", "--first", "--target", warehouse.folder.path]
+    for source, text in files.items():
+        (tmp_path / source).write_text(text)
+        command += [f"--{source}", str(tmp_path / source)]
+    cli.main([*command, "--max-gap", "10", "--fill-nulls", "--rating-times"])
+    assert rows_of(warehouse.read("movies").select("imdb_id", "runtime")) == [("tt0000001", 80.0)]
+    assert str(warehouse.read("ratings").first().rated_at) == "1970-01-01 00:01:00"
+
+
+def test_sync_applies_each_day_once(odd_dir, database, warehouse, capsys):
+    places = ["--tables", odd_dir, "--warehouse", warehouse.folder.path, "--target", database.url]
+    for new_days in (3, 0):
+        cli.main(["sync", *places])
+        assert capsys.readouterr().out.count("applied") == new_days
+
+
 def test_run_with_a_setting(spark, odd_dir, tmp_path):
     command, out = ["run", "sample_ratings", "--tables", odd_dir], str(tmp_path / "out")
     cli.main([*command, "--set", "rows=7", "--out", out])

@@ -75,6 +75,18 @@ def test_popularity_is_ranked_well_and_the_saved_model_agrees(spark, large_sampl
     assert_same_rows(again.select("row_pos", "score"), result.select("row_pos", "score"))
 
 
+def test_the_rarest_of_very_many_traits_still_counts(spark, tmp_path):
+    common = "[" + ", ".join(f"{{'name': 'G{no}'}}" for no in range(1_200)) + "]"
+    rare, later = "[{'name': 'Rare'}]", "2020-01-01"
+    rows = [listing(no, genres=common) for no in range(3)] + [listing(3, genres=None)]
+    rows += [listing(4, genres=rare, revenue="90000000")]
+    rows += [listing(no, genres=text, release_date=later) for no, text in [(5, None), (6, rare)]]
+    catalog = [row | {"row_pos": no} for no, row in enumerate(rows)]
+    scored = predict_revenue(spark, write_tables(tmp_path, film_catalog=catalog))
+    predicted = dict(rows_of(scored.select("row_pos", "predicted_revenue")))
+    assert predicted[6] > 1.2 * predicted[5]
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "large_sample_dir"])
 def test_revenue_estimates_beat_a_flat_multiple(spark, request, warehouse, tables):
     data_dir = request.getfixturevalue(tables)
