@@ -49,12 +49,13 @@ def test_caps_cascade_and_odd_rows_count(spark):
     expected = [(1, 10, 10, 30.0, 30), (2, 60, 60, 180.0, 180), (3, 630, 630, 790 / 3, 263)]
     expected += [(None, 300, 300, 1580 / 3, 527), (4, 0, 10, 30.0, 0), (5, 0, 0, 0.0, 0)]
     assert_same_rows(mix.usage().drop("source", "first_slot"), expected)
-    copies = Counter(no for (no,) in rows_of(resample_documents(sized(spark, rows), mix)[["doc_id"]]))
+    copies = Counter(row[0] for row in rows_of(resample_documents(sized(spark, rows), mix)))
     assert copies == {1: 3, 2: 6, None: 2}
 
 
 def test_the_schedule_is_even_and_does_not_depend_on_the_layout(spark, settings):
-    docs = sized(spark, [(no, 5 + no % 31, "aabc"[no % 4]) for no in range(800)] + [(800, 9_000, "a")])
+    rows = [(no, 5 + no % 31, "aabc"[no % 4]) for no in range(800)]
+    docs = sized(spark, [*rows, (800, 9_000, "a")])
     weights = {"a": 0.5, "b": 0.4, "c": 0.1}
     parts = rows_of(mix_sources(docs, weights, block_words=20).schedule)
     blocks, readings = defaultdict(list), defaultdict(list)

@@ -18,7 +18,8 @@ def expected_row(no: int | None, text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if WORD.search(line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     seen = Counter(windows)
-    repeated = {at + step for at, found in enumerate(windows) if seen[found] > 1 for step in range(5)}
+    starts = [start for start, window in enumerate(windows) if seen[window] > 1]
+    repeated = {start + step for start in starts for step in range(5)}
     symbols = sum(map((text or "").count, "#*$%&|<>"))
     counts = (len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated))
     return no, *counts, len(words) < 10 or 100 * len(repeated) > 20 * len(words)

@@ -31,7 +31,7 @@ ODD_TEXTS = [
     "before<|endoftext|>after",
 ]
 # Names that the operators use for their working columns and results.
-CLASHING = "block mask row file first digest item size bucket label count key blob whole ids".split()
+CLASHING = "block mask row file first digest item size bucket label count key blob whole ids"
 
 
 def prose(seed: int, n_words: int, letters: str = "abcdefghijklmnop") -> str:
@@ -53,7 +53,7 @@ def documents(spark: SparkSession, rows: Iterable[tuple], extra: str = "") -> Da
 
 
 def with_clashing_columns(docs: DataFrame) -> DataFrame:
-    return docs.withColumns(dict.fromkeys([*CLASHING, "dotted.name"], F.lit("extra")))
+    return docs.withColumns(dict.fromkeys([*CLASHING.split(), "dotted.name"], F.lit("extra")))
 
 
 def write_documents(path: Path, rows: Iterable[tuple]) -> None:
