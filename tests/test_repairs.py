@@ -77,11 +77,14 @@ def test_repairs_reach_the_movies_with_their_origins(spark, tmp_path):
         tmp_path,
         wiki_records=list(enumerate(map(json.dumps, pages))),
         film_catalog=[row | {"row_pos": no} for no, row in enumerate(catalog)],
-        catalog_feed=[r | {"row_pos": no, "delivered_on": d} for no, (d, r) in enumerate(delivered)],
+        catalog_feed=[
+            row | {"row_pos": no, "delivered_on": day} for no, (day, row) in enumerate(delivered)
+        ],
         exchange_rates=[(no, *quote) for no, quote in enumerate(quotes)],
     )
     shown = "kaggle_id runtime budget revenue runtime_origin budget_origin revenue_origin"
-    movies = repair_movies(spark, data_dir).select(*shown.split(), "country", "overview", "rejoined")
+    columns = [*shown.split(), "country", "overview", "rejoined"]
+    movies = repair_movies(spark, data_dir).select(columns)
     expected = [
         (101, 90.0, 3e6, 3e6, "recovered", "recovered", "wiki", None, None, False),
         (102, 80.0, None, None, "wiki", "unknown", "unknown", "Chile", None, False),
