@@ -1,7 +1,7 @@
 """From buckets of possibly similar texts to their connected components, without all pairs.
 
 Buckets are split into size bands and cut into tiles of bounded size, where bitmaps rule out most
-pairs. Of the rest, each component has only its closest few verified at a time, because one link
+pairs. Of the rest, each component has only a few verified at a time, because one link
 between two components makes all others between them needless. A bucket stays open while it holds
 an untried pair of different components, and the number tried grows with every pass. So no link
 that matters is lost, and a group of n near copies costs about n verifications.
@@ -43,7 +43,7 @@ def _distinct_buckets(postings: DataFrame) -> DataFrame:
 
 
 def _size_banded(postings: DataFrame, similarity: Similarity) -> DataFrame:
-    """Split buckets by size. A set also visits the band below, where its smaller partners may be."""
+    """Split buckets by size. A set also visits the band below, to meet smaller partners."""
     band = F.floor(F.log(101 / similarity.percent, "size"))
     visits = postings.withColumn("below", F.explode(F.lit([0, 1])))
     return visits.select(
@@ -59,24 +59,24 @@ def _size_banded(postings: DataFrame, similarity: Similarity) -> DataFrame:
 def _open_buckets(members: DataFrame) -> DataFrame:
     """The members of buckets with several labels, with the shape of the bucket's grid of tiles.
 
-    The grid sets all members ``across`` against those outside the ``main`` label ``down``. While a
-    large bucket's labels keep halving it is ``partial``: only its diagonal is compared.
+    Every pair that matters has a core member and one outside the ``main`` label. The grid sets the
+    rarer of these two kinds ``down`` against all members ``across``. While a large bucket's labels
+    keep halving it is ``partial``: only its diagonal is compared.
     """
     groups = members.groupBy("bucket", "label").agg(
-        F.count("*").alias("rows"), F.max("core").alias("core"), F.max("labels").alias("before")
+        F.count("*").alias("rows"), F.count_if("core").alias("cores"), F.max("labels").alias("last")
     )
-    others = F.sum("rows") - F.max("rows")
-    shrinking = F.coalesce(2 * F.count("*") <= F.max("before"), F.lit(True))
+    cores, others = F.sum("cores"), F.sum("rows") - F.max("rows")
+    shrinking = F.coalesce(2 * F.count("*") <= F.max("last"), F.lit(True))
     buckets = groups.groupBy("bucket").agg(
         F.count("*").alias("labels"),
-        F.max("core").alias("has_core"),
         F.min_by("label", F.struct(-F.col("rows"), "label")).alias("main_label"),
-        F.ceil(others / TILE_ROWS).alias("down"),
+        (cores < others).alias("by_core"),
+        F.ceil(F.least(cores, others) / TILE_ROWS).alias("down"),
         F.ceil(F.sum("rows") / TILE_ROWS).alias("across"),
-        ((others > TILE_ROWS) & shrinking).alias("partial"),
+        ((F.least(cores, others) > TILE_ROWS) & shrinking).alias("partial"),
     )
-    buckets = buckets.where("labels > 1 AND has_core").drop("has_core")
-    return lookup_join(members.drop("labels"), buckets, ["bucket"])
+    return lookup_join(members.drop("labels"), buckets.where("labels > 1 AND down > 0"), ["bucket"])
 
 
 def _tiles(members: DataFrame, bitmaps: DataFrame) -> DataFrame:
@@ -84,6 +84,7 @@ def _tiles(members: DataFrame, bitmaps: DataFrame) -> DataFrame:
     draw = F.xxhash64("bucket", "item", "labels")
     row, column = F.pmod(F.xxhash64(draw), "down"), F.pmod(draw, "across")
     is_main, is_partial = F.col("label") == F.col("main_label"), F.col("partial")
+    is_down = F.when(F.col("by_core"), F.col("core")).otherwise(~is_main)
 
     def tile(down: Column, across: Column) -> Column:
         return F.struct(down.alias("row"), across.alias("column"))
@@ -93,27 +94,34 @@ def _tiles(members: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
     own_column = along("down", lambda step: tile(step, column))
     own_row = along("across", lambda step: tile(row, step))
-    places = F.when(is_partial, F.array(tile(column, column))).when(is_main, own_column)
+    places = F.when(is_partial, F.array(tile(column, column))).when(~is_down, own_column)
     placed = lookup_join(members, bitmaps, ["item", "size"]).select(
         "*", F.inline(places.otherwise(F.array_union(own_column, own_row)))
     )
     member = F.struct(
         *("item", "label", "size", "core", "bitmap"),
         is_main.alias("main"),
-        (~is_main & (is_partial | (F.col("row") == row))).alias("left"),
+        is_down.alias("down"),
+        (is_down & (is_partial | (F.col("row") == row))).alias("left"),
         (F.col("column") == column).alias("right"),
     )
     return placed.groupBy("bucket", "row", "column").agg(F.collect_list(member).alias("members"))
 
 
 def _candidates(tiles: DataFrame, similarity: Similarity, tries: int) -> DataFrame:
-    """Each label's closest pairs, which are ``due``, and one more from each tile that has more."""
-    pairs = tiles.mapInArrow(
-        partial(compare_tiles, similarity=similarity, limit=tries + 1),
-        "bucket bigint, label bigint, item bigint, partner bigint, distance double",
+    """Pairs within the bounds. A label's closest one and about ``tries`` in all are ``due``."""
+    schema = "bucket long, label long, item long, partner long, distance double, has_more boolean"
+    compare = partial(compare_tiles, similarity=similarity, limit=tries)
+    pairs = materialize(tiles.mapInArrow(compare, schema), "pairs")
+    pair = F.struct("distance", "partner", "item")
+    labels = pairs.groupBy("label").agg(
+        F.min(pair).alias("closest"), F.count_distinct("item", "partner").alias("pairs")
+    )
+    is_drawn = F.pmod(F.xxhash64("item", "partner"), "pairs") < tries - 1
+    due = (pair == F.col("closest")) | is_drawn
+    return lookup_join(pairs, labels, ["label"]).select(
+        "bucket", "item", "partner", due.alias("due"), (~due | F.col("has_more")).alias("untried")
     )
-    closest = Window.partitionBy("label").orderBy("distance", "partner", "item")
-    return pairs.withColumn("due", F.dense_rank().over(closest) <= tries)
 
 
 def _verified(
@@ -166,14 +174,14 @@ def link_similar(
         candidates, left = materialize_measured(
             _candidates(_tiles(members, bitmaps), similarity, tries),
             "candidates",
-            untried=F.count_if(~F.col("due")),
+            untried=F.count_if("untried"),
         )
         links = _verified(candidates.where("due"), texts_of, similarity)
         components = _components(links.union(components))
         if not found["partial"] and not left["untried"]:
             break
-        untried = candidates.where("NOT due").select("bucket", "due").distinct()
-        members = lookup_join(members, untried, ["bucket"], "left").where("partial OR NOT due")
+        untried = candidates.where("untried").select("bucket", "untried").distinct()
+        members = lookup_join(members, untried, ["bucket"], "left").where("partial OR untried")
         members = lookup_join(members, components, ["item"], "left").select(
             "bucket", "item", "size", "core", F.nvl("component", "item").alias("label"), "labels"
         )

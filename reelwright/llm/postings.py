@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 
 def _repeat_marks(keys: np.ndarray) -> np.ndarray:
-    """0 for a key that is alone, -1 for one of several, and distinct positive marks for the rest."""
+    """0 for a key that is alone, -1 for one of several, distinct positive marks for the rest."""
     order = np.argsort(keys)
     twins = np.flatnonzero(np.diff(keys[order]) == 0)
     marks = np.zeros(len(keys), np.int32)

@@ -2,7 +2,7 @@
 
 A set's bitmap flips one bit per member. Shared members cancel out of the XOR of two bitmaps, so its
 bit count is at most the number of members that the sets do not share. That bounds their overlap
-from above, and a pair that fails the bound cannot be similar (Sandes et al., "Bitmap Filter", 2017).
+from above, and a pair that fails the bound is not similar (Sandes et al., "Bitmap Filter", 2017).
 """
 
 from __future__ import annotations
@@ -86,9 +86,9 @@ def differing_bits(bitmaps: pa.Array, left: np.ndarray, right: np.ndarray) -> np
 
 def _compare(tiles: pa.RecordBatch, similarity: Similarity, limit: int) -> pa.RecordBatch:
     members = tiles["members"].flatten()
-    item, label, size, core, main, is_left, is_right = (
+    item, label, size, core, main, is_down, is_left, is_right = (
         members.field(name).to_numpy(zero_copy_only=False)
-        for name in ("item", "label", "size", "core", "main", "left", "right")
+        for name in ("item", "label", "size", "core", "main", "down", "left", "right")
     )
     rows = Ragged(np.arange(len(members)), offsets_of(tiles["members"].value_lengths()))
     tile = rows.owners
@@ -97,9 +97,12 @@ def _compare(tiles: pa.RecordBatch, similarity: Similarity, limit: int) -> pa.Re
 
     smaller = np.where(size[left] <= size[right], left, right)
     needed = similarity.overlap_needed(size[left], size[right])
-    # A pair of components is looked at from one side only, which is never the main one.
-    fits = (main[right] | (label[right] < label[left])) & core[smaller] & (size[smaller] >= needed)
-    left, right = left[fits], right[fits]
+    # Two members that are both down the grid meet twice, and count once.
+    meets = np.where(is_down[right], label[right] < label[left], label[right] != label[left])
+    fits = meets & core[smaller] & (size[smaller] >= needed)
+    # The larger label asks for the link, and the main label never, so that stars form.
+    turned = main[left] | ~main[right] & (label[left] < label[right])
+    left, right = np.where(turned, right, left)[fits], np.where(turned, left, right)[fits]
     allowed = size[left] + size[right] - 2 * needed[fits]
     differing = differing_bits(members.field("bitmap"), left, right)
     distance = np.maximum(differing / np.maximum(allowed, 1), SURE_DISTANCE)
@@ -109,7 +112,8 @@ def _compare(tiles: pa.RecordBatch, similarity: Similarity, limit: int) -> pa.Re
     ordered, places = left[order], np.arange(len(order))
     opens = np.ones(len(order), bool)
     opens[1:] = (np.diff(tile[ordered]) != 0) | (np.diff(label[ordered]) != 0)
-    best = order[places - np.maximum.accumulate(places * opens) < limit]
+    is_best = places - np.maximum.accumulate(places * opens) < limit
+    best = order[is_best]
     return pa.record_batch(
         {
             "bucket": tiles["bucket"].take(tile[left[best]]),
@@ -117,6 +121,7 @@ def _compare(tiles: pa.RecordBatch, similarity: Similarity, limit: int) -> pa.Re
             "item": item[left[best]],
             "partner": item[right[best]],
             "distance": distance[best],
+            "has_more": np.isin(tile[left[best]], tile[ordered[~is_best]]),
         }
     )
 
@@ -124,7 +129,10 @@ def _compare(tiles: pa.RecordBatch, similarity: Similarity, limit: int) -> pa.Re
 def compare_tiles(
     batches: Iterator[pa.RecordBatch], similarity: Similarity, limit: int
 ) -> Iterator[pa.RecordBatch]:
-    """Yield, per tile and ``label`` on its left, the ``limit`` closest pairs within the bounds."""
+    """Yield, per tile and asking ``label``, the ``limit`` closest pairs within the bounds.
+
+    ``has_more`` marks the pairs of a tile that has held others back.
+    """
     for batch in batches:
         sizes = batch["members"].value_lengths().to_numpy().astype(np.int64)
         for rows in portions(sizes**2, PAIRS_AT_ONCE):

@@ -80,5 +80,13 @@ def test_a_large_group_of_near_copies_is_not_verified_pair_by_pair(spark, monkey
     assert sum(verified) < 2 * len(rows)
 
 
+def test_a_hub_links_many_documents_that_do_not_link_with_each_other(spark):
+    hub = prose(0, 104)
+    rows = [(no, f"{hub} {prose(no + 1, 25 + no % 2)}") for no in range(600)]
+    found = jaccard_components(documents(spark, [*rows, (600, hub)]))
+    expected = [(no, no if no % 2 else 0) for no in range(601)]
+    assert_same_rows(found.select("doc_id", "component_id"), expected)
+
+
 def test_no_documents(spark):
     assert not rows_of(jaccard_components(documents(spark, [])))
