@@ -2,111 +2,28 @@
 
 Documents meet in size-banded tiles, where hashed bitmaps bound their overlap before any sorted
 arrays are intersected. Size bands alone would leave a fixed share of all pairs, so tiles are also
-keyed by a prefix filter, which loses nothing: under any one order of all shingles, similar sets
-share one of their first few (Xiao et al., "Efficient Similarity Joins", 2008). A count sketch of
-the whole corpus puts common shingles last, which keeps shared boilerplate out of those first few.
+keyed by a prefix filter, which loses no similar pair.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator, Mapping
-
-import numpy as np
-import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwright.llm.arrays import Ragged, ranges, text_slices
 from reelwright.llm.corpus import ids_and_texts, read_corpus
 from reelwright.llm.id_sets import IdSet
-from reelwright.llm.linking import POSTING_SCHEMA, link_similar
-from reelwright.llm.postings import shared_postings
-from reelwright.llm.shingles import sorted_sets, text_shingles
-from reelwright.llm.tiles import SIGNATURE_SCHEMA, Similarity, signatures
+from reelwright.llm.linking import link_similar
+from reelwright.llm.prefix_filter import (
+    SKETCH_BITS,
+    counter_ranks,
+    prefix_postings,
+    summarize_texts,
+)
+from reelwright.llm.tiles import Similarity
 from reelwright.operators.joins import lookup_join
 from reelwright.scratch import materialize
 
 NEAR_COPIES = Similarity()
-# The sketch is summed in this many independent parts.
-STRIPES = 256
-STRIPE_SCHEMA = "stripe bigint, counts binary"
-
-
-def _packed(stripes: Mapping[int, np.ndarray]) -> pa.RecordBatch:
-    counts = [zstandard.compress(counters.tobytes(), 1) for counters in stripes.values()]
-    columns = {"stripe": pa.array(stripes.keys(), pa.int64()), "counts": pa.array(counts, "binary")}
-    return pa.record_batch(columns)
-
-
-def _summaries(texts: DataFrame, similarity: Similarity, sketch_bits: int) -> DataFrame:
-    """In one pass: a row with the signature of each text, and rows with each task's sketch."""
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters, signed = np.zeros(1 << sketch_bits, np.int64), None
-        for batch in text_slices(batches):
-            sets = similarity.sets(batch["text"])
-            np.add.at(counters, (sets.values >> 64 - sketch_bits).view(np.int64), 1)
-            signed = pa.record_batch({"item": batch["item"], **signatures(sets)}).to_struct_array()
-            sketch = pa.nulls(len(signed), pa.struct(_packed({}).schema))
-            yield pa.record_batch({"signed": signed, "sketch": sketch})
-        if signed is not None:
-            sketch = _packed(dict(enumerate(counters.reshape(STRIPES, -1)))).to_struct_array()
-            yield pa.record_batch({"signed": pa.nulls(STRIPES, signed.type), "sketch": sketch})
-
-    schema = f"signed struct<item bigint, {SIGNATURE_SCHEMA}>, sketch struct<{STRIPE_SCHEMA}>"
-    return materialize(texts.mapInArrow(summarize, schema), "signatures")
-
-
-def _counter_ranks(summaries: DataFrame, sketch_bits: int) -> np.ndarray:
-    """The place of each counter of the corpus's sketch, from the lowest count to the highest."""
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = defaultdict(int)
-        for batch in batches:
-            for stripe, counts in zip(*batch.to_pydict().values(), strict=True):
-                totals[stripe] += np.frombuffer(zstandard.decompress(counts), np.int64)
-        yield _packed(totals)
-
-    stripes = summaries.where("sketch.stripe IS NOT NULL").select("sketch.*")
-    stripes = stripes.mapInArrow(add_up, STRIPE_SCHEMA).repartition("stripe")
-    counters = np.zeros((STRIPES, (1 << sketch_bits) // STRIPES), np.int64)
-    for stripe, counts in stripes.mapInArrow(add_up, STRIPE_SCHEMA).collect():
-        counters[stripe] = np.frombuffer(zstandard.decompress(counts), np.int64)
-    return counters.argsort(axis=None, kind="stable").argsort().astype(np.uint32)
-
-
-def _prefix_postings(texts: DataFrame, ranks: np.ndarray, similarity: Similarity) -> DataFrame:
-    """The first shingles of each set that another set has among its first, too.
-
-    A set's ``core`` prefix suffices against sets of at least its own size.
-    """
-    shared_ranks = texts.sparkSession.sparkContext.broadcast(ranks)
-    low_bits = 65 - len(ranks).bit_length()
-
-    def prefixes(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = text_shingles(batch["text"], similarity.width)
-        # Swapping the bits that pick a counter for that counter's rank keeps hashes distinct.
-        rank = shared_ranks.value[(found.values >> low_bits).view(np.int64)].astype(np.uint64)
-        ranked = rank << low_bits | found.values & (1 << low_bits) - 1
-        sets = sorted_sets(Ragged(ranked, found.offsets))
-        sizes = sets.lengths
-        lengths = np.minimum(sizes, sizes * (100 - similarity.percent) // 100 + 1)
-        core_lengths = sizes - similarity.overlap_needed(sizes, sizes) + 1
-        return pa.record_batch(
-            {
-                "bucket": sets.values[ranges(sets.offsets[:-1], lengths)].view(np.int64),
-                "item": np.repeat(batch["item"].to_numpy(), lengths),
-                "size": np.repeat(sizes, lengths),
-                "core": ranges(0, lengths) < np.repeat(core_lengths, lengths),
-            }
-        )
-
-    def post(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.concat_batches(map(prefixes, text_slices([batch])))
-
-    return shared_postings(texts, post, POSTING_SCHEMA)
 
 
 def _id_links(rows: DataFrame, classes: DataFrame) -> DataFrame:
@@ -118,27 +35,26 @@ def _id_links(rows: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def jaccard_components(
-    docs: DataFrame, similarity: Similarity = NEAR_COPIES, sketch_bits: int = 20
+    docs: DataFrame, similarity: Similarity = NEAR_COPIES, sketch_bits: int = SKETCH_BITS
 ) -> DataFrame:
     """Return each row's ``doc_id``, ``n_shingles``, ``component_id`` and ``class_id``.
 
     ``component_id`` is the smallest id that links between similar documents reach, and ``class_id``
     the smallest with the very same set. A-Z are lower-cased, shingles are compared by 64-bit hash,
-    and a similarity exactly at the threshold links. The sketch has ``2 ** sketch_bits`` counters,
-    which bounds its broadcast; more make a larger corpus faster and never change the result.
+    and a similarity exactly at the threshold links. ``sketch_bits`` affects only the speed.
 
     A text with fewer words than a shingle is one shingle. A null or wordless text has none and
     links with nothing, and a long one is compared whole. A row with a null id links with nothing
     and gets null ids. Rows that share an id share a component. No rows give no rows.
     """
     texts = ids_and_texts(docs).withColumnRenamed("doc_id", "item")
-    summaries = _summaries(texts, similarity, sketch_bits)
+    summaries = summarize_texts(texts, similarity, sketch_bits)
     rows = summaries.where("signed.size IS NOT NULL").select("signed.*")
     # One document stands for all with the same set, however many they are.
     classes = rows.where("size > 0 AND item IS NOT NULL").groupBy("digest", "size", "bitmap")
     classes = materialize(classes.agg(F.min("item").alias("item")), "classes")
-    ranks = _counter_ranks(summaries, sketch_bits)
-    postings = _prefix_postings(IdSet(classes, "item").rows_in(texts), ranks, similarity)
+    ranks = counter_ranks(summaries, sketch_bits)
+    postings = prefix_postings(IdSet(classes, "item").rows_in(texts), ranks, similarity)
     components = link_similar(
         postings, classes, lambda items: items.rows_in(texts), similarity, _id_links(rows, classes)
     )
@@ -155,7 +71,7 @@ def jaccard_components(
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = NEAR_COPIES) -> DataFrame:
-    """Keep, unchanged, the rows with the smallest id of their component, and those without an id."""
+    """The rows with the smallest id of their component, and those without an id, unchanged."""
     copies = jaccard_components(docs, similarity).where("doc_id != component_id")
     return IdSet(copies).rows_not_in(docs)
 

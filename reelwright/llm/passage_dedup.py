@@ -12,7 +12,7 @@ mostly pick the same excerpt and equal windows always do, so few excerpts find e
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,12 +24,18 @@ from pyspark.sql import functions as F
 from reelwright.llm.arrays import Ragged, ranges, text_slices
 from reelwright.llm.corpus import read_corpus
 from reelwright.llm.id_sets import IdSet
-from reelwright.llm.linking import POSTING_SCHEMA, link_similar
+from reelwright.llm.linking import POSTING_SCHEMA, TILE_ROWS, link_similar
 from reelwright.llm.postings import shared_postings
+from reelwright.llm.prefix_filter import (
+    SKETCH_BITS,
+    counter_ranks,
+    prefix_postings,
+    summarize_texts,
+)
 from reelwright.llm.shingles import GOLDEN, Words, mix, shingle, sorted_sets, split_words
 from reelwright.llm.tiles import SIGNATURE_SCHEMA, Similarity, signatures
 from reelwright.operators.joins import lookup_join
-from reelwright.scratch import materialize
+from reelwright.scratch import materialize, materialize_measured
 
 # A span of bytes in a text. ``version`` tells apart the texts of rows that share an id.
 SPAN_SCHEMA = "doc_id bigint, version int, start int, length int"
@@ -110,6 +116,26 @@ def _band_postings(paragraphs: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"bucket": keys.values, **own, "core": np.ones(len(keys.values), bool)})
 
 
+def _without_crowds(
+    collisions: DataFrame, texts_of: Callable[[IdSet], DataFrame], similarity: Similarity
+) -> DataFrame:
+    """Replace the buckets that overflow a tile by the prefix filter over their paragraphs.
+
+    Paragraphs that merely contain the same passage crowd into its bands, and to tell that they
+    differ would take all pairs. Their rarest shingles keep them apart and lose no similar pair.
+    """
+    collisions = materialize(collisions, "collisions")
+    crowds = collisions.groupBy("bucket").count().where(F.col("count") > TILE_ROWS)
+    crowds, found = materialize_measured(crowds, "crowds", buckets=F.count("*"))
+    if not found["buckets"]:
+        return collisions
+    crowded = IdSet(lookup_join(collisions, crowds, ["bucket"], "left_semi"), "item")
+    texts = materialize(texts_of(crowded), "crowded")
+    ranks = counter_ranks(summarize_texts(texts, similarity, SKETCH_BITS), SKETCH_BITS)
+    others = lookup_join(collisions, crowds, ["bucket"], "left_anti")
+    return others.unionByName(prefix_postings(texts, ranks, similarity))
+
+
 def _paragraph_clusters(texts: DataFrame, rules: PassageRules) -> DataFrame:
     """Each paragraph's span, with the ``cluster`` of all that chains of similar ones reach."""
     paragraphs = _paragraphs(texts, rules)
@@ -125,6 +151,7 @@ def _paragraph_clusters(texts: DataFrame, rules: PassageRules) -> DataFrame:
     distinct = IdSet(classes, "item").rows_in(paragraphs)
     banded = distinct.select("item", "size", "bands")
     collisions = shared_postings(banded, _band_postings, POSTING_SCHEMA)
+    collisions = _without_crowds(collisions, texts_of, rules.similarity)
     components = link_similar(collisions, distinct, texts_of, rules.similarity)
     clusters = classes.join(components, "item", "left")
     clusters = clusters.select("digest", F.coalesce("component", "item").alias("cluster"))

@@ -1,6 +1,7 @@
 """Removal of shared paragraphs and pasted passages."""
 
 from collections import defaultdict
+from dataclasses import replace
 
 import pytest
 
@@ -46,7 +47,8 @@ def test_sample_loses_all_shared_passages_and_nothing_else(spark, small_sample_d
         for line in text.split("\n")
         if len(WORD.findall(line)) >= DEFAULT_RULES.paragraph_words
     }
-    similar = {key[0] for key, low in components_of_all_pairs(paragraphs).items() if key[0] > low[0]}
+    clusters = components_of_all_pairs(paragraphs)
+    similar = {no for (no, _), (first, _) in clusters.items() if no > first}
     rows = rows_of(documents_without_shared_passages(spark, small_sample_dir))
     changed = {no for no, text, _, _ in rows if text != texts[no]}
     assert len(rows) == len(texts) and changed == {no for no, _, _, removed in rows if removed}
@@ -88,5 +90,13 @@ def test_passages_are_found_wherever_they_are_pasted(spark):
         assert len(text.split()) == len(original.split()) - removed
 
 
+def test_similar_paragraphs_are_found_in_a_crowd_that_shares_a_passage(spark):
+    rules = replace(DEFAULT_RULES, window_words=200, excerpt_words=190)
+    texts = {no: f"{prose(0, 70)} {prose(1 + no % 600, 12)} end{no}" for no in range(620)}
+    found = remove_shared_passages(documents(spark, texts.items()), rules)
+    expected = [(no, 83 * (no >= 600)) for no in texts]
+    assert_same_rows(found.select("doc_id", "removed_words"), expected)
+
+
 def test_no_documents(spark):
     assert not rows_of(remove_shared_passages(documents(spark, [])))
