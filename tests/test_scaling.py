@@ -28,6 +28,7 @@ def large_tables(settings):
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.files.maxPartitionBytes": 100_000,
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1_000,
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1_000,
