@@ -115,7 +115,7 @@ def repair_movies(
 
     rules = replace(RULES, false_match_gap_days=max_gap_days)
     pairs = match_films(films, rows).where(~is_false_match(rules)).withColumns(_figures())
-    columns = [*MOVIE_COLUMNS, "rejoined", *(f"{name}_origin" for name in MEASURES)]
+    columns = ["row_pos", *MOVIE_COLUMNS, "rejoined", *(f"{name}_origin" for name in MEASURES)]
     warehouse = Warehouse(spark, target)
     with warehouse.change() as change:
         change.replace(REPAIRED_MOVIES, pairs.withColumnsRenamed(PUBLISHED_NAMES).select(columns))

@@ -82,13 +82,13 @@ def test_repairs_reach_the_movies_with_their_origins(spark, tmp_path):
         ],
         exchange_rates=[(no, *quote) for no, quote in enumerate(quotes)],
     )
-    shown = "kaggle_id runtime budget revenue runtime_origin budget_origin revenue_origin"
+    shown = "row_pos kaggle_id runtime budget revenue runtime_origin budget_origin revenue_origin"
     columns = [*shown.split(), "country", "overview", "rejoined"]
     movies = repair_movies(spark, data_dir).select(columns)
     expected = [
-        (101, 90.0, 3e6, 3e6, "recovered", "recovered", "wiki", None, None, False),
-        (102, 80.0, None, None, "wiki", "unknown", "unknown", "Chile", None, False),
-        (103, 90.0, 1e6, 3e6, "catalog", "catalog", "catalog", "Peru", None, False),
-        (105, 90.0, 1e6, 3e6, "catalog", "catalog", "catalog", None, "One\ntwo", True),
+        (0, 101, 90.0, 3e6, 3e6, "recovered", "recovered", "wiki", None, None, False),
+        (1, 102, 80.0, None, None, "wiki", "unknown", "unknown", "Chile", None, False),
+        (2, 103, 90.0, 1e6, 3e6, "catalog", "catalog", "catalog", "Peru", None, False),
+        (0, 105, 90.0, 1e6, 3e6, "catalog", "catalog", "catalog", None, "One\ntwo", True),
     ]
     assert_same_rows(movies, expected)
