@@ -146,6 +146,8 @@ def mix_sources(
     and their first source. Ties in the shuffle go by id, so the result depends only on the rows and
     the ``seed``. No rows give no rows.
     """
+    if min(weights.values() if isinstance(weights, Mapping) else weights) < 0:
+        raise ValueError(f"weights must not be negative: {weights}")
     rows = docs.select(
         F.col("doc_id").cast("long"),
         F.col("source").cast("string"),
