@@ -7,12 +7,12 @@ keyed by a prefix filter, which loses no similar pair.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.llm.corpus import ids_and_texts, read_corpus
 from reelwright.llm.id_sets import IdSet
-from reelwright.llm.linking import link_similar
+from reelwright.llm.linking import all_links, link_similar
 from reelwright.llm.prefix_filter import (
     SKETCH_BITS,
     counter_ranks,
@@ -20,6 +20,7 @@ from reelwright.llm.prefix_filter import (
     summarize_texts,
 )
 from reelwright.llm.tiles import Similarity
+from reelwright.operators.columns import named
 from reelwright.operators.joins import lookup_join
 from reelwright.scratch import materialize
 
@@ -34,48 +35,61 @@ def _id_links(rows: DataFrame, classes: DataFrame) -> DataFrame:
     return lookup_join(sets, classes.select("digest", F.col("item").alias("partner")), ["digest"])
 
 
-def jaccard_components(
-    docs: DataFrame, similarity: Similarity = NEAR_COPIES, sketch_bits: int = SKETCH_BITS
-) -> DataFrame:
-    """Return each row's ``doc_id``, ``n_shingles``, ``component_id`` and ``class_id``.
+class JaccardJoin:
+    """The join of ``docs`` with themselves. Documents with the very same set form one class.
 
-    ``component_id`` is the smallest id that links between similar documents reach, and ``class_id``
-    the smallest with the very same set. A-Z are lower-cased, shingles are compared by 64-bit hash,
-    and a similarity exactly at the threshold links. ``sketch_bits`` affects only the speed.
+    A-Z are lower-cased, shingles are compared by 64-bit hash, and a similarity exactly at the
+    threshold links. ``sketch_bits`` affects only the speed.
 
     A text with fewer words than a shingle is one shingle. A null or wordless text has none and
     links with nothing, and a long one is compared whole. A row with a null id links with nothing
-    and gets null ids. Rows that share an id share a component. No rows give no rows.
+    and gets null ids. Rows that share an id share their links. No rows give no rows.
     """
-    texts = ids_and_texts(docs).withColumnRenamed("doc_id", "item")
-    summaries = summarize_texts(texts, similarity, sketch_bits)
-    rows = summaries.where("signed.size IS NOT NULL").select("signed.*")
-    # One document stands for all with the same set, however many they are.
-    classes = rows.where("size > 0 AND item IS NOT NULL").groupBy("digest", "size", "bitmap")
-    classes = materialize(classes.agg(F.min("item").alias("item")), "classes")
-    ranks = counter_ranks(summaries, sketch_bits)
-    postings = prefix_postings(IdSet(classes, "item").rows_in(texts), ranks, similarity)
-    components = link_similar(
-        postings, classes, lambda items: items.rows_in(texts), similarity, _id_links(rows, classes)
-    )
-
-    linked = classes.join(components, "item", "left")
-    linked = linked.select("digest", "component", F.col("item").alias("class"))
-    has_id = F.col("item").isNotNull()
-    return lookup_join(rows, linked, ["digest"], "left").select(
-        F.col("item").alias("doc_id"),
-        F.col("size").alias("n_shingles"),
-        F.when(has_id, F.coalesce("component", "class", "item")).alias("component_id"),
-        F.when(has_id, F.coalesce("class", "item")).alias("class_id"),
-    )
+
+    def __init__(
+        self, docs: DataFrame, similarity: Similarity = NEAR_COPIES, sketch_bits: int = SKETCH_BITS
+    ):
+        texts = ids_and_texts(docs).withColumnRenamed("doc_id", "item")
+        summaries = summarize_texts(texts, similarity, sketch_bits)
+        self._rows = summaries.where("signed.size IS NOT NULL").select("signed.*")
+        sets = self._rows.where("size > 0 AND item IS NOT NULL").groupBy("digest", "size", "bitmap")
+        self._classes = classes = materialize(sets.agg(F.min("item").alias("item")), "classes")
+        ranks = counter_ranks(summaries, sketch_bits)
+        postings = prefix_postings(IdSet(classes, "item").rows_in(texts), ranks, similarity)
+        self._search = (postings, classes, lambda items: items.rows_in(texts), similarity)
+
+    def members(self) -> DataFrame:
+        """Each row's ``doc_id``, ``n_shingles`` and ``class_id``, its class's smallest id."""
+        return self._labelled(self._classes, class_id=F.col("item"))
+
+    def links(self) -> DataFrame:
+        """Every pair of similar classes, as ``class_id`` and a smaller ``similar_id``.
+
+        A group of n near copies has some n * n / 2 of these; :meth:`components` avoids that cost.
+        """
+        return all_links(*self._search).toDF("class_id", "similar_id")
+
+    def components(self) -> DataFrame:
+        """The :meth:`members` with their ``component_id``, the smallest id that links reach."""
+        components = link_similar(*self._search, _id_links(self._rows, self._classes))
+        return self._labelled(
+            self._classes.join(components, "item", "left"),
+            component_id=F.coalesce("component", "item"),
+            class_id=F.col("item"),
+        )
+
+    def _labelled(self, classes: DataFrame, **labels: Column) -> DataFrame:
+        rows = lookup_join(self._rows, classes.select("digest", *named(labels)), ["digest"], "left")
+        own = {name: F.when(F.isnotnull("item"), F.coalesce(name, "item")) for name in labels}
+        return rows.select(*named({"doc_id": F.col("item"), "n_shingles": F.col("size"), **own}))
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = NEAR_COPIES) -> DataFrame:
     """The rows with the smallest id of their component, and those without an id, unchanged."""
-    copies = jaccard_components(docs, similarity).where("doc_id != component_id")
+    copies = JaccardJoin(docs, similarity).components().where("doc_id != component_id")
     return IdSet(copies).rows_not_in(docs)
 
 
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents by chains of 80% similarity in their five-word shingles."""
-    return jaccard_components(read_corpus(spark, data_dir))
+    return JaccardJoin(read_corpus(spark, data_dir)).components()

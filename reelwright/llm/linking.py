@@ -1,10 +1,12 @@
 """From buckets of possibly similar texts to their connected components, without all pairs.
 
 Buckets are split into size bands and cut into tiles of bounded size, where bitmaps rule out most
-pairs. Of the rest, each component has only a few verified at a time, because one link
-between two components makes all others between them needless. A bucket stays open while it holds
-an untried pair of different components, and the number tried grows with every pass. So no link
-that matters is lost, and a group of n near copies costs about n verifications.
+pairs. Of the rest, each component has only a few verified at a time, because one link between two
+components makes all others between them needless. A bucket stays open while it holds an untried
+pair of different components, and the number tried grows with every pass. So no link that matters is
+lost, and a group of n near copies costs about n verifications.
+
+A member's ``label`` is its component so far, and ``labels`` is how many its bucket last had.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from functools import partial
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.llm.id_sets import IdSet
@@ -26,6 +28,7 @@ from reelwright.scratch import materialize, materialize_measured, small_table
 POSTING_SCHEMA = "bucket bigint, item bigint, size bigint, core boolean"
 TILE_ROWS = 128
 TRIES_GROWTH = 64
+ALL_TRIES = 2**62
 
 
 def _distinct_buckets(postings: DataFrame) -> DataFrame:
@@ -56,6 +59,11 @@ def _size_banded(postings: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _first_members(postings: DataFrame, similarity: Similarity) -> DataFrame:
+    members = _distinct_buckets(materialize(postings, "postings")).distinct()
+    return materialize(_size_banded(members, similarity), "members")
+
+
 def _open_buckets(members: DataFrame) -> DataFrame:
     """The members of buckets with several labels, with the shape of the bucket's grid of tiles.
 
@@ -95,9 +103,8 @@ def _tiles(members: DataFrame, bitmaps: DataFrame) -> DataFrame:
     own_column = along("down", lambda step: tile(step, column))
     own_row = along("across", lambda step: tile(row, step))
     places = F.when(is_partial, F.array(tile(column, column))).when(~is_down, own_column)
-    placed = lookup_join(members, bitmaps, ["item", "size"]).select(
-        "*", F.inline(places.otherwise(F.array_union(own_column, own_row)))
-    )
+    signed = lookup_join(members, bitmaps.select("item", "size", "bitmap"), ["item", "size"])
+    placed = signed.select("*", F.inline(places.otherwise(F.array_union(own_column, own_row))))
     member = F.struct(
         *("item", "label", "size", "core", "bitmap"),
         is_main.alias("main"),
@@ -108,11 +115,15 @@ def _tiles(members: DataFrame, bitmaps: DataFrame) -> DataFrame:
     return placed.groupBy("bucket", "row", "column").agg(F.collect_list(member).alias("members"))
 
 
-def _candidates(tiles: DataFrame, similarity: Similarity, tries: int) -> DataFrame:
-    """Pairs within the bounds. A label's closest one and about ``tries`` in all are ``due``."""
+def _bounded_pairs(tiles: DataFrame, similarity: Similarity, tries: int) -> DataFrame:
     schema = "bucket long, label long, item long, partner long, distance double, has_more boolean"
     compare = partial(compare_tiles, similarity=similarity, limit=tries)
-    pairs = materialize(tiles.mapInArrow(compare, schema), "pairs")
+    return materialize(tiles.mapInArrow(compare, schema), "pairs")
+
+
+def _candidates(tiles: DataFrame, similarity: Similarity, tries: int) -> DataFrame:
+    """Pairs within the bounds. A label's closest one and about ``tries`` in all are ``due``."""
+    pairs = _bounded_pairs(tiles, similarity, tries)
     pair = F.struct("distance", "partner", "item")
     labels = pairs.groupBy("label").agg(
         F.min(pair).alias("closest"), F.count_distinct("item", "partner").alias("pairs")
@@ -159,13 +170,11 @@ def link_similar(
     ``bitmaps`` has each ``item`` with its ``size`` and ``bitmap``, and ``texts_of`` gives the
     ``item`` and ``text`` of a set of items.
     """
-    bitmaps = bitmaps.select("item", "size", "bitmap")
     components = small_table(postings.sparkSession, [], "item bigint, component bigint")
     if known_links is not None and not known_links.isEmpty():
         components = _components(known_links)
-    members = _distinct_buckets(materialize(postings, "postings")).distinct()
-    members = materialize(_size_banded(members, similarity), "members")
-    for tries in (TRIES_GROWTH**done for done in count()):
+    members = _first_members(postings, similarity)
+    for tries in (min(TRIES_GROWTH**done, ALL_TRIES) for done in count()):
         members, found = materialize_measured(
             _open_buckets(members), "members", rows=F.count("*"), partial=F.count_if("partial")
         )
@@ -186,3 +195,16 @@ def link_similar(
             "bucket", "item", "size", "core", F.nvl("component", "item").alias("label"), "labels"
         )
     return components
+
+
+def all_links(
+    postings: DataFrame,
+    bitmaps: DataFrame,
+    texts_of: Callable[[IdSet], DataFrame],
+    similarity: Similarity,
+) -> DataFrame:
+    """Every link in the sense of :func:`link_similar`, as ``item`` and its smaller ``partner``."""
+    # Without labels that could halve, every bucket gets its whole grid at once.
+    members = _first_members(postings, similarity).withColumn("labels", F.lit(0))
+    pairs = _bounded_pairs(_tiles(_open_buckets(members), bitmaps), similarity, ALL_TRIES)
+    return _verified(pairs, texts_of, similarity)

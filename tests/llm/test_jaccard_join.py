@@ -1,11 +1,12 @@
 """The similarity join against a comparison of all pairs."""
 
 import random
+from itertools import combinations
 
 import pytest
 
 from reelwright.llm import linking
-from reelwright.llm.jaccard_join import jaccard_components, near_copy_components
+from reelwright.llm.jaccard_join import JaccardJoin, near_copy_components
 from reelwright.llm.tiles import Similarity
 from tests.llm.texts import (
     ODD_TEXTS,
@@ -48,7 +49,7 @@ def test_thresholds_chains_and_odd_rows(spark):
     odd_ids = [(None, twice), (100, twice), (100, twice), (101, other), (102, twice), (102, other)]
     docs = with_clashing_columns(documents(spark, [*enumerate(texts), *odd_ids]))
     expected = [(no, 26, no and 100) for no, _ in odd_ids] + expected_rows(dict(enumerate(texts)))
-    assert_same_rows(jaccard_components(docs).drop("class_id"), expected)
+    assert_same_rows(JaccardJoin(docs).components().drop("class_id"), expected)
 
 
 @pytest.mark.parametrize(("percent", "width"), [(80, 5), (60, 2)])
@@ -63,8 +64,15 @@ def test_crowds_at_the_threshold_lose_no_link_across_tiles(spark, monkeypatch, p
         )
         for no in range(240)
     }
-    found = jaccard_components(documents(spark, texts.items()), Similarity(percent, width), 8)
-    assert_same_rows(found.drop("class_id"), expected_rows(texts, percent, width))
+    join = JaccardJoin(documents(spark, texts.items()), Similarity(percent, width), sketch_bits=8)
+    assert_same_rows(join.components().drop("class_id"), expected_rows(texts, percent, width))
+    sets = {no: shingle_set(texts[no], width) for _, _, no in rows_of(join.members())}
+    links = [
+        (high, low)
+        for low, high in combinations(sorted(sets), 2)
+        if 100 * len(sets[low] & sets[high]) >= percent * len(sets[low] | sets[high])
+    ]
+    assert_same_rows(join.links(), links)
 
 
 def test_a_large_group_of_near_copies_is_not_verified_pair_by_pair(spark, monkeypatch):
@@ -76,17 +84,19 @@ def test_a_large_group_of_near_copies_is_not_verified_pair_by_pair(spark, monkey
 
     monkeypatch.setattr(linking, "_verified", counting)
     rows = [(no, edited(prose(1, 200), [no % 200], no)) for no in range(1_500)]
-    assert set(rows_of(jaccard_components(documents(spark, rows)).select("component_id"))) == {(0,)}
+    found = JaccardJoin(documents(spark, rows)).components()
+    assert set(rows_of(found.select("component_id"))) == {(0,)}
     assert sum(verified) < 2 * len(rows)
 
 
 def test_a_hub_links_many_documents_that_do_not_link_with_each_other(spark):
     hub = prose(0, 104)
     rows = [(no, f"{hub} {prose(no + 1, 25 + no % 2)}") for no in range(600)]
-    found = jaccard_components(documents(spark, [*rows, (600, hub)]))
+    found = JaccardJoin(documents(spark, [*rows, (600, hub)])).components()
     expected = [(no, no if no % 2 else 0) for no in range(601)]
     assert_same_rows(found.select("doc_id", "component_id"), expected)
 
 
 def test_no_documents(spark):
-    assert not rows_of(jaccard_components(documents(spark, [])))
+    join = JaccardJoin(documents(spark, []))
+    assert not rows_of(join.components()) and not rows_of(join.links())
