@@ -56,7 +56,11 @@ class JaccardJoin:
         self._classes = classes = materialize(sets.agg(F.min("item").alias("item")), "classes")
         ranks = counter_ranks(summaries, sketch_bits)
         postings = prefix_postings(IdSet(classes, "item").rows_in(texts), ranks, similarity)
-        self._search = (postings, classes, lambda items: items.rows_in(texts), similarity)
+
+        def texts_of(items: DataFrame) -> DataFrame:
+            return IdSet(items, "item").rows_in(texts).distinct()
+
+        self._search = (postings, classes, texts_of, similarity)
 
     def members(self) -> DataFrame:
         """Each row's ``doc_id``, ``n_shingles`` and ``class_id``, its class's smallest id."""

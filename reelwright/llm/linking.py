@@ -19,7 +19,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.llm.id_sets import IdSet
 from reelwright.llm.tiles import Similarity, compare_tiles
 from reelwright.operators.components import connected_components
 from reelwright.operators.joins import lookup_join
@@ -27,9 +26,13 @@ from reelwright.scratch import materialize, materialize_measured, small_table
 
 POSTING_SCHEMA = "bucket bigint, item bigint, size bigint, core boolean"
 TILE_ROWS = 128
+# A pass verifies all its pairs at once if they are no more than this many per item.
+PAIRS_PER_ITEM = 2
 TRIES_GROWTH = 64
 ALL_TRIES = 2**62
 
+TextLookup = Callable[[DataFrame], DataFrame]
+
 
 def _distinct_buckets(postings: DataFrame) -> DataFrame:
     """Keep one of all buckets with the same members, since two near copies share many."""
@@ -117,36 +120,39 @@ def _tiles(members: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
 def _bounded_pairs(tiles: DataFrame, similarity: Similarity, tries: int) -> DataFrame:
     schema = "bucket long, label long, item long, partner long, distance double, has_more boolean"
-    compare = partial(compare_tiles, similarity=similarity, limit=tries)
-    return materialize(tiles.mapInArrow(compare, schema), "pairs")
+    return tiles.mapInArrow(partial(compare_tiles, similarity=similarity, limit=tries), schema)
 
 
-def _candidates(tiles: DataFrame, similarity: Similarity, tries: int) -> DataFrame:
-    """Pairs within the bounds. A label's closest one and about ``tries`` in all are ``due``."""
-    pairs = _bounded_pairs(tiles, similarity, tries)
+def _rationed(pairs: DataFrame, tries: int) -> DataFrame:
+    """Mark as ``due`` each label's closest pair, and about ``tries`` in all."""
     pair = F.struct("distance", "partner", "item")
     labels = pairs.groupBy("label").agg(
-        F.min(pair).alias("closest"), F.count_distinct("item", "partner").alias("pairs")
+        F.min(pair).alias("closest"), F.approx_count_distinct(pair).alias("pairs")
     )
     is_drawn = F.pmod(F.xxhash64("item", "partner"), "pairs") < tries - 1
     due = (pair == F.col("closest")) | is_drawn
-    return lookup_join(pairs, labels, ["label"]).select(
-        "bucket", "item", "partner", due.alias("due"), (~due | F.col("has_more")).alias("untried")
-    )
+    marks = {"due": due, "has_more": ~due | F.col("has_more")}
+    return lookup_join(pairs, labels, ["label"]).withColumns(marks).drop("closest", "pairs")
 
 
-def _verified(
-    pairs: DataFrame, texts_of: Callable[[IdSet], DataFrame], similarity: Similarity
-) -> DataFrame:
-    """The pairs that are truly similar. Only their own texts are shuffled."""
+def _next_pairs(pairs: DataFrame, tries: int, budget: int) -> tuple[DataFrame, bool]:
+    """Mark pairs as ``due``, all if they fit the budget, and tell whether any are held back."""
+    distinct = F.approx_count_distinct(F.struct("item", "partner"))
+    pairs, found = materialize_measured(pairs, "pairs", pairs=distinct, more=F.count_if("has_more"))
+    if found["pairs"] <= budget:
+        return pairs.withColumn("due", F.lit(True)), found["more"] > 0
+    return materialize(_rationed(pairs, tries), "pairs"), True
+
+
+def _verified(pairs: DataFrame, texts_of: TextLookup, similarity: Similarity) -> DataFrame:
+    """The pairs that are truly similar."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             similar = similarity.holds(batch["text"], batch["partner_text"])
             yield batch.select(["item", "partner"]).filter(similar)
 
-    ends = pairs.select(F.explode(F.array("item", "partner")).alias("item"))
-    texts = texts_of(IdSet(ends, "item")).select("item", "text").distinct()
+    texts = texts_of(pairs.select(F.explode(F.array("item", "partner")).alias("item")))
     pairs = lookup_join(pairs.select("item", "partner").distinct(), texts, ["item"])
     pairs = lookup_join(pairs, texts.toDF("partner", "partner_text"), ["partner"])
     return pairs.mapInArrow(verify, "item bigint, partner bigint")
@@ -159,7 +165,7 @@ def _components(links: DataFrame) -> DataFrame:
 def link_similar(
     postings: DataFrame,
     bitmaps: DataFrame,
-    texts_of: Callable[[IdSet], DataFrame],
+    texts_of: TextLookup,
     similarity: Similarity,
     known_links: DataFrame | None = None,
 ) -> DataFrame:
@@ -168,29 +174,31 @@ def link_similar(
     Two items are linked if they are similar and share a ``bucket`` of ``postings`` in which the
     smaller one is ``core``, or if they are an ``item`` and ``partner`` of ``known_links``.
     ``bitmaps`` has each ``item`` with its ``size`` and ``bitmap``, and ``texts_of`` gives the
-    ``item`` and ``text`` of a set of items.
+    distinct ``item`` and ``text`` of at least the items in a table.
     """
     components = small_table(postings.sparkSession, [], "item bigint, component bigint")
     if known_links is not None and not known_links.isEmpty():
         components = _components(known_links)
     members = _first_members(postings, similarity)
+    budget = None
     for tries in (min(TRIES_GROWTH**done, ALL_TRIES) for done in count()):
         members, found = materialize_measured(
-            _open_buckets(members), "members", rows=F.count("*"), partial=F.count_if("partial")
+            _open_buckets(members),
+            "members",
+            items=F.approx_count_distinct("item"),
+            partial=F.count_if("partial"),
         )
-        if not found["rows"]:
+        if not found["items"]:
             break
-        candidates, left = materialize_measured(
-            _candidates(_tiles(members, bitmaps), similarity, tries),
-            "candidates",
-            untried=F.count_if("untried"),
-        )
-        links = _verified(candidates.where("due"), texts_of, similarity)
+        budget = budget or PAIRS_PER_ITEM * found["items"]
+        pairs = _bounded_pairs(_tiles(members, bitmaps), similarity, tries)
+        pairs, has_more = _next_pairs(pairs, tries, budget)
+        links = _verified(pairs.where("due"), texts_of, similarity)
         components = _components(links.union(components))
-        if not found["partial"] and not left["untried"]:
+        if not found["partial"] and not has_more:
             break
-        untried = candidates.where("untried").select("bucket", "untried").distinct()
-        members = lookup_join(members, untried, ["bucket"], "left").where("partial OR untried")
+        untried = pairs.where("has_more").select("bucket", "has_more").distinct()
+        members = lookup_join(members, untried, ["bucket"], "left").where("partial OR has_more")
         members = lookup_join(members, components, ["item"], "left").select(
             "bucket", "item", "size", "core", F.nvl("component", "item").alias("label"), "labels"
         )
@@ -198,10 +206,7 @@ def link_similar(
 
 
 def all_links(
-    postings: DataFrame,
-    bitmaps: DataFrame,
-    texts_of: Callable[[IdSet], DataFrame],
-    similarity: Similarity,
+    postings: DataFrame, bitmaps: DataFrame, texts_of: TextLookup, similarity: Similarity
 ) -> DataFrame:
     """Every link in the sense of :func:`link_similar`, as ``item`` and its smaller ``partner``."""
     # Without labels that could halve, every bucket gets its whole grid at once.

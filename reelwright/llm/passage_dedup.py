@@ -12,8 +12,9 @@ mostly pick the same excerpt and equal windows always do, so few excerpts find e
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +60,10 @@ class PassageRules:
     window_words: int = 48
     excerpt_words: int = 38
 
+    def __post_init__(self):
+        if not self.similarity.width <= self.excerpt_words <= self.window_words:
+            raise ValueError("an excerpt must hold a shingle and fit in the window")
+
 
 DEFAULT_RULES = PassageRules()
 
@@ -116,21 +121,26 @@ def _band_postings(paragraphs: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"bucket": keys.values, **own, "core": np.ones(len(keys.values), bool)})
 
 
-def _without_crowds(
-    collisions: DataFrame, texts_of: Callable[[IdSet], DataFrame], similarity: Similarity
-) -> DataFrame:
+def _paragraph_texts(paragraphs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Cut the ``text`` of these paragraphs out of their documents."""
+    spans = materialize(paragraphs.select("item", *TEXT_KEY, "start", "length"), "spans")
+    joined = spans.join(IdSet(spans).rows_in(texts), list(TEXT_KEY))
+    text = F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("length"))
+    return materialize(joined.select("item", text.cast("string").alias("text")), "texts")
+
+
+def _without_crowds(collisions: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Replace the buckets that overflow a tile by the prefix filter over their paragraphs.
 
     Paragraphs that merely contain the same passage crowd into its bands, and to tell that they
     differ would take all pairs. Their rarest shingles keep them apart and lose no similar pair.
     """
-    collisions = materialize(collisions, "collisions")
     crowds = collisions.groupBy("bucket").count().where(F.col("count") > TILE_ROWS)
     crowds, found = materialize_measured(crowds, "crowds", buckets=F.count("*"))
     if not found["buckets"]:
         return collisions
-    crowded = IdSet(lookup_join(collisions, crowds, ["bucket"], "left_semi"), "item")
-    texts = materialize(texts_of(crowded), "crowded")
+    crowded = lookup_join(collisions, crowds, ["bucket"], "left_semi")
+    texts = materialize(texts.join(crowded, "item", "left_semi"), "crowded")
     ranks = counter_ranks(summarize_texts(texts, similarity, SKETCH_BITS), SKETCH_BITS)
     others = lookup_join(collisions, crowds, ["bucket"], "left_anti")
     return others.unionByName(prefix_postings(texts, ranks, similarity))
@@ -139,20 +149,14 @@ def _without_crowds(
 def _paragraph_clusters(texts: DataFrame, rules: PassageRules) -> DataFrame:
     """Each paragraph's span, with the ``cluster`` of all that chains of similar ones reach."""
     paragraphs = _paragraphs(texts, rules)
-
-    def texts_of(items: IdSet) -> DataFrame:
-        wanted = items.rows_in(paragraphs)
-        joined = wanted.join(IdSet(wanted).rows_in(texts), list(TEXT_KEY))
-        text = F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("length"))
-        return joined.select("item", text.cast("string").alias("text"))
-
     # One paragraph stands for all with the same set, however many they are.
     classes = materialize(paragraphs.groupBy("digest").agg(F.min("item").alias("item")), "classes")
     distinct = IdSet(classes, "item").rows_in(paragraphs)
     banded = distinct.select("item", "size", "bands")
-    collisions = shared_postings(banded, _band_postings, POSTING_SCHEMA)
-    collisions = _without_crowds(collisions, texts_of, rules.similarity)
-    components = link_similar(collisions, distinct, texts_of, rules.similarity)
+    collisions = materialize(shared_postings(banded, _band_postings, POSTING_SCHEMA), "collisions")
+    colliding = _paragraph_texts(paragraphs.join(collisions, "item", "left_semi"), texts)
+    postings = _without_crowds(collisions, colliding, rules.similarity)
+    components = link_similar(postings, distinct, lambda _: colliding, rules.similarity)
     clusters = classes.join(components, "item", "left")
     clusters = clusters.select("digest", F.coalesce("component", "item").alias("cluster"))
     return lookup_join(paragraphs, clusters, ["digest"])
@@ -203,27 +207,29 @@ def _repeats(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _without(text: bytes, spans: Sequence[dict]) -> bytes:
-    """Cut out sorted, perhaps overlapping spans, with the white space that would be left twice."""
-    kept, done = bytearray(), 0
-    for span in [*spans, {"start": len(text), "length": 0}]:
-        part = text[done : span["start"]]
-        if done:
-            part = part.lstrip() if kept[-1:] in (b"", b"\n") else part.lstrip(b" ")
-        kept += part
-        done = max(done, span["start"] + span["length"])
-    return bytes(kept)
+def _without(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, int]:
+    """Cut out sorted, perhaps overlapping spans and the gap after each; count the words cut."""
+    ends = np.maximum.accumulate(ends)
+    opens = starts > np.r_[-1, ends][:-1]
+    starts, ends = [*starts[opens], len(text)], ends[np.roll(opens, -1)]
+    kept, n_words = bytearray(text[: starts[0]]), 0
+    for (start, following), end in zip(pairwise(starts), ends, strict=True):
+        rest = text[end:following]
+        kept += rest.lstrip() if kept[-1:] in (b"", b"\n") else rest.lstrip(b" ")
+        n_words += len(text[start:end].split())
+    return bytes(kept), n_words
 
 
 def _rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         rests, shared, removed = [], [], []
-        for data, spans in zip(Ragged.of_bytes(batch["text"]), batch["spans"], strict=True):
-            text, spans = data.tobytes(), spans.as_py() or []
-            n_words = len(text.split())
-            rests.append(_without(text, [span for span in spans if span["removed"]]))
-            shared.append(n_words - len(_without(text, spans).split()))
-            removed.append(n_words - len(rests[-1].split()))
+        spans = (Ragged.of_lists(batch[name]) for name in ("start", "length", "removed"))
+        for data, starts, lengths, gone in zip(Ragged.of_bytes(batch["text"]), *spans, strict=True):
+            text, ends = data.tobytes(), starts + lengths
+            rest, n_removed = _without(text, starts[gone], ends[gone])
+            rests.append(rest)
+            removed.append(n_removed)
+            shared.append(n_removed if gone.all() else _without(text, starts, ends)[1])
         texts = pc.if_else(batch["text"].is_valid(), pa.array(rests, pa.string()), None)
         counts = {"shared_words": shared, "removed_words": removed}
         yield pa.record_batch({"doc_id": batch["doc_id"], "text": texts, **counts})
@@ -248,10 +254,11 @@ def remove_shared_passages(docs: DataFrame, rules: PassageRules = DEFAULT_RULES)
 
     edited = IdSet(edits)
     touched = edited.rows_in(rows).withColumn("version", F.hash("text"))
-    touched = touched.join(edits, list(TEXT_KEY), "left").mapInArrow(
-        _rewrite, "doc_id bigint, text string, shared_words bigint, removed_words bigint"
-    )
-    return touched.union(edited.rows_not_in(rows).select("*", F.lit(0), F.lit(0)))
+    touched = touched.join(edits, list(TEXT_KEY), "left")
+    touched = touched.select(*rows.columns, "spans.start", "spans.length", "spans.removed")
+    schema = "doc_id bigint, text string, shared_words bigint, removed_words bigint"
+    untouched = edited.rows_not_in(rows).select("*", F.lit(0), F.lit(0))
+    return touched.mapInArrow(_rewrite, schema).union(untouched)
 
 
 def documents_without_shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
