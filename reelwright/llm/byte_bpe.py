@@ -135,9 +135,9 @@ class _Queries:
             self._db.register(name, pa.table(columns))
         return self._db.sql(sql).to_arrow_table()
 
-    def encode(self, pieces: list[str]) -> Ragged:
+    def encode(self, pieces: pa.Array) -> Ragged:
         """The ids of each piece: those of its matches of the split pattern, one after another."""
-        matches = list(map(self._split, pieces))
+        matches = list(map(self._split, pieces.to_pylist()))
         words = pa.array([word for found in matches for word in found], pa.binary())
         return self._merge(words).joined(offsets_of([len(found) for found in matches]))
 

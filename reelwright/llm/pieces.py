@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from reelwright.llm.arrays import Ragged, offsets_of, text_portions
 
@@ -38,8 +39,13 @@ def cut_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return Ragged(data, starts).to_binary(), np.searchsorted(starts, text.offsets)
 
 
+def is_one_word(pieces: pa.Array) -> np.ndarray:
+    """Marks the pieces, nearly all, that are a single match and so need no splitting."""
+    return pc.match_substring_regex(pieces, r"^ ?\pL+$").to_numpy(zero_copy_only=False)
+
+
 def encode_by_pieces(
-    batches: Iterator[pa.RecordBatch], encode: Callable[[list[str]], Ragged]
+    batches: Iterator[pa.RecordBatch], encode: Callable[[pa.Array], Ragged]
 ) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
     """Yield slices of the batches with the ids of each ``text``; ``encode`` gives a piece's."""
     for whole in batches:
@@ -48,14 +54,14 @@ def encode_by_pieces(
 
 
 def _encode_together(
-    batch: pa.RecordBatch, encode: Callable[[list[str]], Ragged]
+    batch: pa.RecordBatch, encode: Callable[[pa.Array], Ragged]
 ) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
     slices = [batch[rows] for rows in text_portions(batch["text"])]
     pieces, firsts = zip(*(cut_pieces(part["text"]) for part in slices), strict=True)
     # The extra piece gives the table an entry even if all texts are empty.
     pieces = pa.chunked_array([*pieces, [b" "]]).dictionary_encode()
     distinct = pieces.chunk(0).dictionary.cast(pa.string())
-    found = [encode(distinct[rows].to_pylist()) for rows in text_portions(distinct, ENCODED_BYTES)]
+    found = [encode(distinct[rows]) for rows in text_portions(distinct, ENCODED_BYTES)]
     lengths = np.concatenate([ids.lengths for ids in found])
     table = Ragged(np.concatenate([ids.values for ids in found]), offsets_of(lengths))
     entries, done = pa.chunked_array([chunk.indices for chunk in pieces.chunks]), 0

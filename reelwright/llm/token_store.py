@@ -28,29 +28,43 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from reelwright.filesystem import Folder
 from reelwright.llm.arrays import Ragged, offsets_of, portions
 from reelwright.llm.corpus import ids_and_texts, read_corpus, vocabulary_file
-from reelwright.llm.pieces import encode_by_pieces
+from reelwright.llm.pieces import encode_by_pieces, is_one_word
 from reelwright.scratch import scratch_folder
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 MANIFEST = "manifest.json"
 BLOCK_BYTES = 32 << 10
-ROW_GROUP_BYTES = 16 << 20
+# Small row groups for cheap lookups, and no second attempt to compress the frames.
+FILE_OPTIONS = {"parquet.block.size": 16 << 20, "parquet.enable.dictionary#frames": False}
 DICTIONARY_BYTES = 64 << 10
 # The dictionary serves short documents, so it learns from no more than this of each sampled one.
 SAMPLE_CHARS = 2_000
-PIECES_PER_CALL = 256
+WORDS_PER_LINE = 256
 BLOCK_SCHEMA = (
     "shard int, first_id bigint, last_id bigint, ids_before bigint, dictionary_sha256 string, "
     "doc_ids array<bigint>, n_tokens array<bigint>, offsets array<bigint>, frames binary"
 )
 
 
+def _byte_characters() -> np.ndarray:
+    """How byte-level vocabularies spell each byte: as itself if visible, else from U+0100 on."""
+    points = np.arange(256, dtype="<u2")
+    hidden = [not chr(byte).isprintable() or byte == 0x20 for byte in range(256)]
+    points[hidden] = 256 + np.arange(sum(hidden))
+    return points
+
+
 class _Encoder:
-    """The tokenizers library, for a byte-level tokenizer whose texts can be cut into pieces."""
+    """The tokenizers library, for a byte-level tokenizer whose texts can be cut into pieces.
+
+    Splitting takes the library longer than merging. Nearly all pieces are a single word, and those
+    go straight to the tokenizer's model.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
@@ -60,20 +74,35 @@ class _Encoder:
         if splitter.add_prefix_space or tokenizer.truncation or tokenizer.padding:
             raise ValueError("the tokenizer must not add spaces, truncate or pad")
         tokenizer.encode_special_tokens = True
-        # A byte-level token has one character per byte.
+        # Distinct pieces gain nothing from the model's cache, which would outlive every task.
+        tokenizer.model._resize_cache(0)
+        self._merger = Tokenizer(tokenizer.model)
+        self._merger.pre_tokenizer = CharDelimiterSplit(" ")
         tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
         self.token_bytes = np.array([len(token or "") for token in tokens])
 
-    def __call__(self, pieces: list[str]) -> Ragged:
-        encodings = (
-            self._tokenizer.encode_batch_fast(
-                [pieces[first : first + PIECES_PER_CALL]], True, add_special_tokens=False
-            )[0]
-            for first in range(0, len(pieces), PIECES_PER_CALL)
+    def __call__(self, pieces: pa.Array) -> Ragged:
+        is_word = is_one_word(pieces)
+        others = pieces.filter(~is_word).to_pylist()
+        # A batch of several lines would run on all the machine's cores.
+        lines = self._spelt(pieces.filter(is_word))
+        encodings = chain(
+            (self._merger.encode_batch_fast([line])[0] for line in lines),
+            self._tokenizer.encode_batch_fast([others], True, add_special_tokens=False),
         )
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
-        piece_starts = Ragged.of_bytes(pa.array(pieces, pa.string())).offsets
-        return Ragged(ids, np.searchsorted(offsets_of(self.token_bytes[ids]), piece_starts))
+        order = np.argsort(~is_word, kind="stable")
+        piece_starts = offsets_of(Ragged.of_bytes(pieces).lengths[order])
+        firsts = np.searchsorted(offsets_of(self.token_bytes[ids]), piece_starts)
+        return Ragged(ids, firsts).take(order.argsort())
+
+    @staticmethod
+    def _spelt(words: pa.Array) -> Iterator[str]:
+        """The words in the vocabulary's spelling, several to a line and separated by spaces."""
+        data = Ragged.of_bytes(words)
+        points = np.insert(_byte_characters()[data.values], data.offsets[1:], 0x20)
+        line_starts = offsets_of(data.lengths + 1)[WORDS_PER_LINE::WORDS_PER_LINE]
+        return (line.tobytes().decode("utf-16-le") for line in np.split(points, line_starts))
 
 
 def _serialized(
@@ -180,8 +209,8 @@ def write_token_store(
     folder = Folder(spark, path)
     frames = _frames(docs, coding, dictionary, (borders or [])[:-1])
     ordered = frames.repartitionById(shards, "shard").sortWithinPartitions("doc_id", "frame")
-    writer = _blocks(ordered, digest).write.option("parquet.block.size", ROW_GROUP_BYTES)
-    writer.parquet(folder / "blocks")
+    writer = _blocks(ordered, digest).write.options(**FILE_OPTIONS)
+    writer.parquet(folder / "blocks", compression="none")
 
     index = spark.read.schema(BLOCK_SCHEMA).parquet(folder / "blocks")
     index = index.select("shard", F.explode("n_tokens").alias("n_tokens"))
