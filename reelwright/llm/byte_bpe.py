@@ -18,13 +18,14 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from reelwright.llm.arrays import Ragged, offsets_of, ranges
 from reelwright.llm.corpus import ids_and_texts, read_corpus, vocabulary_file
-from reelwright.llm.pieces import SPLIT_PATTERN, encode_by_pieces
+from reelwright.llm.pieces import SPLIT_PATTERN, encode_by_pieces, is_one_word
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 # One merge per step is quadratic in a word's length. Longer words get the same merges from a heap.
@@ -121,7 +122,9 @@ class _Queries:
         self._db = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._db.from_arrow(vocabulary).project("*, hex(piece) AS digits").create("vocabulary")
         self._db.from_arrow(merges).create("merges")
-        self._vocabulary, self._split = vocabulary, regex.compile(SPLIT_PATTERN).findall
+        self._vocabulary = vocabulary
+        # This engine agrees with tiktoken on which characters are letters; ``regex`` knows more.
+        self._split = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
 
     def close(self) -> None:
         self._db.close()
@@ -137,9 +140,14 @@ class _Queries:
 
     def encode(self, pieces: pa.Array) -> Ragged:
         """The ids of each piece: those of its matches of the split pattern, one after another."""
-        matches = list(map(self._split, pieces.to_pylist()))
-        words = pa.array([word for found in matches for word in found], pa.binary())
-        return self._merge(words).joined(offsets_of([len(found) for found in matches]))
+        is_word = is_one_word(pieces)
+        matches = list(map(self._split, pieces.filter(~is_word).to_pylist()))
+        parts = pa.array([word for found in matches for word, _ in found], pa.string())
+        words = pa.concat_arrays([pieces.filter(is_word), parts]).cast(pa.binary())
+        counts = np.ones(len(pieces), int)
+        counts[is_word.sum() :] = [len(found) for found in matches]
+        order = np.argsort(~is_word, kind="stable")
+        return self._merge(words).joined(offsets_of(counts)).take(order.argsort())
 
     def _merge(self, words: pa.Array) -> Ragged:
         data = Ragged.of_bytes(words)

@@ -41,9 +41,10 @@ def test_sample_digests(spark, sample_dir):
 
 def test_odd_rows_and_long_words_encode_and_decode(spark):
     unspaced = prose(1, 4_000).replace(" ", "")
-    texts = [*ODD_TEXTS, prose(2, 200_000), " " * 9_000, "漢字" * 900, "a" * 255 + "\n" + "a" * 30_001]
+    texts = [*ODD_TEXTS, prose(2, 200_000), " " * 9_000, "漢字" * 900, "a" * 255, "a" * 30_001]
     texts += [unspaced[:size] for size in (255, 256, 257, None)]
-    texts.append("".join(f"a{chr(point)} {chr(point)}1" for point in range(0x800)))
+    marks = map(chr, [*range(0x3100), *range(0xE000, 0x34000, 37)])
+    texts.append("".join(f"a{mark}'s  {mark}1" for mark in marks))
     rows = [*enumerate(texts), (None, "no id"), (0, None)]
     bpe, encode = multilingual_bpe(spark), library_encoder()
     encoded = rows_of(bpe.encode(with_clashing_columns(documents(spark, rows))))
