@@ -1,9 +1,10 @@
 """Exact deduplication as a stateful stream over arriving Parquet files.
 
-The stream keeps one entry per digest in RocksDB, for ever: the id of the first document seen with
-that digest, and the file and row where its text lies. No text enters the state or its shuffle, and
-each task reduces its own copies first. A document whose digest is already known is a hit, and its
-bytes are compared with the first document's before the two count as equal.
+One stream hashes each text once. A second keeps one entry per digest in RocksDB, for ever: the id
+of the first document seen with that digest, and the file and row where its text lies. No text
+enters the state or its shuffle, and each task reduces its own copies first. A document whose digest
+is already known is a hit, and its bytes are compared with the first document's before the two count
+as equal.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from reelwright.llm.corpus import SCHEMAS, ascii_lower, whole_text
@@ -81,16 +83,26 @@ class ExactDedup:
 
     def catch_up(self, files_per_batch: int = 10_000) -> None:
         """Take in the files that no earlier call has, exactly once even after a failure."""
-        reader = _state_session(self._spark).readStream.schema(self._schema)
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        session, log = _state_session(self._spark), self._store.folder / "_fingerprints"
+
+        def follow(path: str, schema: StructType | str) -> DataFrame:
+            reader = session.readStream.option("maxFilesPerTrigger", files_per_batch)
+            return reader.schema(schema).parquet(path)
+
+        def drain(writer: DataStreamWriter, name: str) -> None:
+            writer = writer.option("checkpointLocation", self._store.folder / f"_streams/{name}")
+            writer.trigger(availableNow=True).start().awaitTermination()
+
         # Written as a pattern, the source may be a single file as well as a folder.
-        arrivals = self._fingerprints(reader.parquet(re.sub(r"[^/]+$", r"{\g<0>}", self._source)))
+        files = follow(re.sub(r"[^/]+$", r"{\g<0>}", self._source), self._schema)
+        fingerprints = self._fingerprints(files)
+        drain(fingerprints.writeStream.format("parquet").option("path", log), "fingerprints")
+
+        arrivals = follow(log, fingerprints.schema)
         entry = F.min(F.struct("arrived", "doc_id", *LOCATOR)).alias("first")
         state = arrivals.withColumn("arrived", F.current_timestamp()).groupBy("digest").agg(entry)
         both = arrivals.unionByName(state, allowMissingColumns=True)
-        writer = both.writeStream.outputMode("update").trigger(availableNow=True)
-        writer = writer.option("checkpointLocation", self._store.folder / "_stream")
-        writer.foreachBatch(self._record).start().awaitTermination()
+        drain(both.writeStream.outputMode("update").foreachBatch(self._record), "state")
 
     def verdicts(self) -> DataFrame:
         """One row per row taken in, with its ``digest``, ``file`` and ``row``.
@@ -131,8 +143,7 @@ class ExactDedup:
 
     def _fingerprints(self, files: DataFrame) -> DataFrame:
         digest = self._digest(self._normalize(whole_text())).alias("digest")
-        # Both readers of these rows share this small shuffle, so each text is hashed once.
-        return _located(files, F.col("doc_id").cast("long"), digest).repartition(*LOCATOR)
+        return _located(files, F.col("doc_id").cast("long"), digest)
 
     def _record(self, batch: DataFrame, batch_id: int) -> None:
         """Label a batch's arrivals from the state entries that came with them."""

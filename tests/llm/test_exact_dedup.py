@@ -37,14 +37,14 @@ def test_state_outlives_a_run_and_bytes_overrule_a_colliding_digest(spark, tmp_p
     write_documents(tmp_path / "in" / "a.parquet", [(5, "aa"), (6, "bb")])
     restarted()
     # Without its commit, the first batch is delivered again.
-    for commit in (tmp_path / "state" / "_stream" / "commits").iterdir():
+    for commit in (tmp_path / "state/_streams/state" / "commits").iterdir():
         commit.unlink()
     write_documents(tmp_path / "in" / "b.parquet", [(1, "AA"), (7, "BB"), (8, "cc")])
     verdicts = restarted().verdicts()
     expected = [(1, 5, 2, False), (5, 5, 2, True), (6, 7, 2, False), (7, 7, 2, True)]
     assert_same_rows(verdicts.select(*VERDICT), [*expected, (8, 8, 1, True)])
     assert set(rows_of(verdicts.select("first_id"))) == {(5,)}
-    assert "RocksDB" in (tmp_path / "state" / "_stream" / "offsets" / "0").read_text()
+    assert "RocksDB" in (tmp_path / "state/_streams/state" / "offsets" / "0").read_text()
 
     (tmp_path / "in" / "a.parquet").unlink()
     write_documents(tmp_path / "in" / "c.parquet", [(9, "aa")])
