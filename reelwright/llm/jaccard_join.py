@@ -73,6 +73,22 @@ class JaccardJoin:
         """
         return all_links(*self._search).toDF("class_id", "similar_id")
 
+    def link_counts(self) -> DataFrame:
+        """The :meth:`members` with ``n_links``: the other rows in their class and in similar ones.
+
+        Copies are counted by class, so the cost is that of :meth:`links` however many there are.
+        """
+        members = materialize(self.members(), "members")
+        can_link = F.isnotnull("doc_id") & (F.col("n_shingles") > 0)
+        sizes = members.where(can_link).groupBy("class_id").count()
+        turned = F.struct(F.col("similar_id").alias("class_id"), F.col("class_id").alias("other"))
+        both_ways = F.array(F.struct("class_id", F.col("similar_id").alias("other")), turned)
+        links = self.links().distinct().select(F.inline(both_ways))
+        similar = lookup_join(links, sizes.toDF("other", "count"), ["other"]).drop("other")
+        reach = sizes.unionByName(similar).groupBy("class_id").agg(F.sum("count").alias("rows"))
+        n_links = F.when(can_link, F.col("rows") - 1).otherwise(0).alias("n_links")
+        return lookup_join(members, reach, ["class_id"], "left").select(*members.columns, n_links)
+
     def components(self) -> DataFrame:
         """The :meth:`members` with their ``component_id``, the smallest id that links reach."""
         components = link_similar(*self._search, _id_links(self._rows, self._classes))

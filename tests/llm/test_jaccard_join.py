@@ -97,6 +97,22 @@ def test_a_hub_links_many_documents_that_do_not_link_with_each_other(spark):
     assert_same_rows(found.select("doc_id", "component_id"), expected)
 
 
+def test_link_counts_equal_those_of_all_pairs(spark):
+    words = prose(1, 140).split()
+    chain = [" ".join(words[start : start + 100]) for start in range(0, 50, 10)]
+    texts = [*chain, *[chain[1].upper()] * 3, prose(2, 50), "one", "ONE", "", "", None]
+    rows = [*enumerate(texts), (0, chain[0]), (None, chain[0])]
+    sets = [set() if no is None else shingle_set(text or "") for no, text in rows]
+
+    def n_links(own: set) -> int:
+        return sum(5 * len(own & other) >= 4 * len(own | other) for other in sets) - 1 if own else 0
+
+    found = JaccardJoin(with_clashing_columns(documents(spark, rows))).link_counts()
+    expected = [(no, n_links(own)) for (no, _), own in zip(rows, sets, strict=True)]
+    assert_same_rows(found.select("doc_id", "n_links"), expected)
+
+
 def test_no_documents(spark):
     join = JaccardJoin(documents(spark, []))
     assert not rows_of(join.components()) and not rows_of(join.links())
+    assert not rows_of(join.link_counts())
