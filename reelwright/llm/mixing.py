@@ -6,8 +6,8 @@ of the unit interval holds the fractional part of ``i`` times the golden ratio,
 ``n``-th slot takes its ``n``-th block. Any stretch of the schedule thus has nearly the target
 weights, where random draws would stray by the square root of its length.
 
-Only ids and sizes are shuffled, and running totals are split by range, so that a source of any size
-spans many tasks.
+Scheduling shuffles only ids and sizes, and running totals are split by range, so that a source of
+any size spans many tasks. Texts move only when they are put into the schedule's order.
 """
 
 from __future__ import annotations
@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 
 from reelwright.functions.expressions import literal_map
 from reelwright.llm.corpus import read_corpus, whole_text, word_count
-from reelwright.llm.id_sets import IdSet
-from reelwright.operators.columns import union_all
 from reelwright.operators.ordering import with_running_total
 from reelwright.scratch import materialize, materialize_measured
 
@@ -169,19 +167,31 @@ def mix_sources(
     return Mix(documents.select("doc_id", "source", "size", "source_size", "target"), schedule)
 
 
+def _whole_readings(mix: Mix) -> DataFrame:
+    """The ``start`` in the schedule of each reading that takes at least half of a ``doc_id``."""
+    readings = mix.schedule.groupBy(F.col("doc_id").alias("taken_id"), "epoch").agg(
+        F.sum("n_words").alias("taken"), F.min(F.struct("slot", "place")).alias("start")
+    )
+    sized = readings.join(mix.documents, F.col("doc_id").eqNullSafe(F.col("taken_id")))
+    return sized.where(2 * F.col("taken") >= F.col("size")).select("doc_id", "start")
+
+
 def resample_documents(docs: DataFrame, mix: Mix) -> DataFrame:
-    """Repeat each row of ``docs`` as often as the mix takes it, in no particular order.
+    """The rows of ``docs``, as often as the mix takes them and in the order of its schedule.
 
-    Texts stay whole: the one that a source's target cuts counts if at least half of it is taken.
+    Every stretch of the result, and so every file that it is written to, has nearly the target
+    weights. Texts stay whole: each stands where its first word is due, and the one that a source's
+    target cuts counts if at least half of it is taken. Rows that share an id are ordered by a hash
+    of their text, which lets the sort divide them among tasks.
     """
-    copies = F.round(F.try_divide("taken", "size")).cast("int").alias("copies")
-    counts, found = materialize_measured(
-        mix.usage().select("doc_id", copies), "copies", most=F.max("copies")
-    )
-    return union_all(
-        IdSet(counts.where(F.col("copies") > epoch)).rows_in(docs)
-        for epoch in range(found["most"] or 1)
+    readings = materialize(_whole_readings(mix), "readings")
+    rows = docs.select(
+        F.struct("*").alias("row"),
+        F.col("doc_id").cast("long").alias("row_id"),
+        F.xxhash64(whole_text()).alias("text_hash"),
     )
+    placed = rows.join(readings, F.col("row_id").eqNullSafe(F.col("doc_id")))
+    return placed.orderBy("start.slot", "start.place", "text_hash").select("row.*")
 
 
 def source_mix_usage(spark: SparkSession, data_dir: str) -> DataFrame:

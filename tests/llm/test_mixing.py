@@ -2,7 +2,9 @@
 
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from reelwright.llm.mixing import mix_sources, resample_documents, source_mix_usage
 from tests.llm.texts import WORD, documents, with_clashing_columns
@@ -74,6 +76,30 @@ def test_the_schedule_is_even_and_does_not_depend_on_the_layout(spark, settings)
     assert_same_rows(mix_sources(docs.repartition(7), weights, block_words=20).schedule, parts)
 
 
+def test_resampled_rows_follow_the_schedule_and_every_file_has_the_weights(
+    spark, settings, tmp_path
+):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    docs = sized(spark, [(no, 10, "abcc"[no // 500]) for no in range(2_000)])
+    weights = {"a": 0.6, "b": 0.3, "c": 0.1}
+    mix = mix_sources(docs, weights, block_words=10)
+    resample_documents(docs, mix).write.parquet(str(tmp_path / "mixed"))
+    files = [pq.read_table(file).to_pydict() for file in sorted(tmp_path.glob("mixed/part-*"))]
+    due = [no for _, _, no in sorted(rows_of(mix.schedule.select("slot", "place", "doc_id")))]
+    assert len(files) > 1 and [no for file in files for no in file["doc_id"]] == due
+    for sources in (file["source"] for file in files):
+        assert all(abs(sources.count(name) - len(sources) * w) < 4 for name, w in weights.items())
+
+
+def test_rows_that_share_an_id_are_divided_among_tasks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(no if no % 2 else None, f"w{no}", "a") for no in range(2_000)]
+    docs = documents(spark, rows, ", source string")
+    mixed = resample_documents(docs, mix_sources(docs))
+    per_task = Counter(rows_of(mixed.select(F.spark_partition_id())))
+    assert per_task.total() == len(rows) and max(per_task.values()) < len(rows) / 4
+
+
 @pytest.mark.parametrize("rows", [[], [(1, 0, None)]])
 def test_no_words(spark, rows):
     usage = mix_sources(sized(spark, rows)).usage().select("target", "taken")
