@@ -48,7 +48,8 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop or repeat documents, up to three times, so that the sources weigh 5, 2, 1 in turn.
 
-    A null source is a source, rows without words go, and rows that share an id are one document.
+    The rows leave in the order of the schedule, so that each file has these weights too. A null
+    source is a source, rows without words go, and rows that share an id are one document.
     """
     return resample_documents(docs, mix_sources(docs))
 
