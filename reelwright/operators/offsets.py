@@ -5,7 +5,8 @@ plus ``penalty`` times their own squares. With N the matrix of counts per rater
 I the diagonal matrices of counts plus penalty, eliminating the rater offsets leaves the symmetric
 system ``(I - N' R^-1 N) x = b`` for the item offsets. Conjugate gradients solve it in a handful of
 passes, where updating the two sides in turn takes dozens. Every vector is a table, and only sums
-over the vectors leave the cluster.
+over the vectors leave the cluster. The pairs are laid out once by rater and once by item, so a pass
+shuffles only vectors and partial sums.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from reelwright.errors import ReelwrightError
 from reelwright.operators.counts import where_filled
 from reelwright.operators.joins import lookup_join
+from reelwright.operators.layout import Joiner, laid_out_by
 from reelwright.scratch import materialize, materialize_measured
 
 MAX_PASSES = 500
@@ -41,29 +43,32 @@ def _rater_fit(pairs: DataFrame, amount: Column, penalty: float) -> DataFrame:
     )
 
 
-def _by_item(pairs: DataFrame, raters: DataFrame) -> DataFrame:
+def _by_item(rated: DataFrame) -> DataFrame:
     """Per item: its ``rows``, their ``total``, and the sums of their raters' two figures."""
     rows = F.col("rows")
-    return (
-        lookup_join(pairs, raters, ["rater"])
-        .groupBy("item")
-        .agg(
-            F.sum(rows).alias("rows"),
-            F.sum("total").alias("total"),
-            F.sum(rows * F.col("offset")).alias("explained"),
-            F.sum(rows * F.col("shrinkage")).alias("shrinkage"),
-        )
+    return rated.groupBy("item").agg(
+        F.sum(rows).alias("rows"),
+        F.sum("total").alias("total"),
+        F.sum(rows * F.col("offset")).alias("explained"),
+        F.sum(rows * F.col("shrinkage")).alias("shrinkage"),
     )
 
 
-def _solve_items(pairs: DataFrame, mean: float, penalty: float, tolerance: float) -> DataFrame:
+def _solve_items(
+    pairs: DataFrame,
+    pairs_of_raters: Joiner,
+    pairs_of_items: Joiner,
+    mean: float,
+    penalty: float,
+    tolerance: float,
+) -> DataFrame:
     rows, residual, direction = F.col("rows"), F.col("residual"), F.col("direction")
     centred, diagonal, image = F.col("total") - rows * mean, rows + penalty, F.col("image")
     # The matrix is diagonally dominant and each of its rows sums to shrinkage + penalty, so no
     # offset is further from the solution than this.
     error_bound = F.max(F.abs(residual) / (F.col("shrinkage") + penalty))
 
-    items = materialize(_by_item(pairs, _rater_fit(pairs, centred, penalty)), "offsets")
+    items = materialize(_by_item(pairs_of_raters(_rater_fit(pairs, centred, penalty))), "offsets")
     items = items.withColumns(
         {"offset": F.lit(0.0), "direction": F.lit(0.0), "residual": centred - F.col("explained")}
     )
@@ -73,8 +78,8 @@ def _solve_items(pairs: DataFrame, mean: float, penalty: float, tolerance: float
         if error is None or error <= tolerance:
             return items
         items = items.withColumn("direction", residual / diagonal + norm / last_norm * direction)
-        pushed = pairs.join(items.select("item", "direction"), "item")
-        pulled = _by_item(pairs, _rater_fit(pushed, rows * direction, penalty))
+        pushed = pairs_of_items(items.select("item", "direction"))
+        pulled = _by_item(pairs_of_raters(_rater_fit(pushed, rows * direction, penalty)))
         items = items.drop("explained").join(pulled.select("item", "explained"), "item")
         items, sums = materialize_measured(
             items.withColumn("image", diagonal * direction - F.col("explained")),
@@ -99,9 +104,12 @@ def fit_offsets(
     )
     pairs, sums = materialize_measured(pairs, "pairs", mean=F.sum("total") / F.sum("rows"))
     mean = sums["mean"] or 0.0
-    items = _solve_items(pairs, mean, penalty, tolerance).select("item", "rows", "total", "offset")
+    with laid_out_by(pairs, "rater") as of_raters, laid_out_by(pairs, "item") as of_items:
+        items = _solve_items(pairs, of_raters, of_items, mean, penalty, tolerance)
+    items = items.select("item", "rows", "total", "offset")
     unexplained = F.col("total") - F.col("rows") * (F.col("offset") + mean)
-    raters = _rater_fit(pairs.join(items.select("item", "offset"), "item"), unexplained, penalty)
+    scored = lookup_join(pairs, items.select("item", "offset"), ["item"])
+    raters = _rater_fit(scored, unexplained, penalty)
     return Offsets(
         sums["mean"],
         raters.select(F.col("rater").alias(rater), "offset"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reelwright.jobs import entry_points
 from reelwright.operators import joins
 from reelwright.operators.dedup import keep_latest_version
+from reelwright.operators.layout import laid_out_by
 from reelwright.plans.movies.building import read_movies
 from reelwright.plans.movies.comparing import title_disagreements
 from reelwright.plans.ratings.counts import rating_counts_by_film
@@ -40,7 +41,7 @@ def large_tables(settings):
 
 def executed_plan(df: DataFrame) -> str:
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return df._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
 def hot_rows(spark) -> DataFrame:
@@ -57,6 +58,17 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, large_tables
     assert "skew=true" in executed_plan(keep_latest_version(rows, ["key"], "version"))
 
 
+def test_rows_that_are_laid_out_are_joined_evenly_and_not_shuffled_again(spark, large_tables):
+    rows = hot_rows(spark)
+    lookup = spark.range(30_000).select("id", -F.col("id")).toDF("key", "negated")
+    with laid_out_by(rows, "key") as join:
+        assert_same_rows(join(lookup), rows.join(lookup, "key"))
+        plan = executed_plan(join(lookup))
+        per_task = join(lookup).groupBy(F.spark_partition_id()).count().collect()
+    assert plan.count("ENSURE_REQUIREMENTS") == 1
+    assert max(row["count"] for row in per_task) < 30_000 / 3
+
+
 @pytest.fixture(scope="module")
 def hot_dir(tmp_path_factory):
     numbers = [1 if no % 3 == 0 else no for no in range(HOT_TABLE_ROWS)]
