@@ -79,11 +79,16 @@ def _refresh(args: argparse.Namespace) -> None:
     spark = build_session(args.master)
     is_database = args.target.startswith("jdbc:")
     target = _database(spark, args) if is_database else Warehouse(spark, args.target)
-    sources = Sources.from_files(spark, args.wiki, args.catalog, args.ratings)
+    sources = Sources.from_files(spark, args.wiki, args.catalog, args.ratings, args.number_ratings)
     if args.rating_times:
         times = epoch_to_timestamp(sources.ratings["epoch_seconds"])
         sources = replace(sources, ratings=sources.ratings.withColumn("rated_at", times))
-    rules = replace(RULES, false_match_gap_days=args.max_gap, fill_null_figures=args.fill_nulls)
+    rules = replace(
+        RULES,
+        false_match_gap_days=args.max_gap,
+        fill_null_figures=args.fill_nulls,
+        match_missing_ids=args.match_missing_ids,
+    )
     if args.first:
         loads = load_into_empty(sources, target, rules)
     else:
@@ -131,6 +136,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--max-gap", type=int, help="drop matches whose dates differ by more days")
     load.add_argument("--fill-nulls", action="store_true", help="fill null figures from pages too")
     load.add_argument("--rating-times", action="store_true", help="add UTC timestamps to ratings")
+    load.add_argument("--number-ratings", action="store_true", help="number ratings in file order")
+    load.add_argument("--match-missing-ids", action="store_true", help="let null title ids match")
     load.set_defaults(action=_refresh)
 
     sync = commands.add_parser("sync", help="apply new deliveries to the tables of a database")

@@ -18,7 +18,11 @@ def _forget_partitioning(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    nulls_match: bool = False,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``lookup`` with one row, or a fixed few, per key.
 
@@ -27,23 +31,33 @@ def lookup_join(
     shuffle and no later step counts on the join's partitioning. An aggregation or a join on the
     same keys, before or after, would switch the splitting off, so each is made to shuffle anew.
     """
+    if nulls_match:
+        # Inside an array, null is a value like any other.
+        boxed = {key: F.array(key) for key in keys}
+        joined = lookup_join(rows.withColumns(boxed), lookup.withColumns(boxed), keys, how)
+        return joined.withColumns({key: F.col(key)[0] for key in keys})
     joined = rows.join(_forget_partitioning(lookup, keys), list(keys), how)
     return _forget_partitioning(joined, keys)
 
 
 def join_sources(
-    unique: DataFrame, other: DataFrame, key: str, suffixes: tuple[str, str]
+    unique: DataFrame,
+    other: DataFrame,
+    key: str,
+    suffixes: tuple[str, str],
+    nulls_match: bool = False,
 ) -> DataFrame:
     """Pair the rows of two sources by ``key``; other names that both use get a suffix.
 
-    ``unique`` has one row per key, while ``other`` may repeat keys. Null keys never match.
+    ``unique`` has one row per key, while ``other`` may repeat keys. Null counts as a key only if
+    ``nulls_match``.
     """
     shared = set(unique.columns) & set(other.columns) - {key}
     unique, other = (
         side.withColumnsRenamed({name: name + suffix for name in shared})
         for side, suffix in zip((unique, other), suffixes, strict=True)
     )
-    return lookup_join(other, unique, [key])
+    return lookup_join(other, unique, [key], nulls_match=nulls_match)
 
 
 def enrich_left(rows: DataFrame, counts: DataFrame, key: str, counts_key: str) -> DataFrame:

@@ -71,12 +71,18 @@ def _match_counts(sources: Sources, rules: FilmRules) -> tuple[int, int, int]:
     )
     rows = typed_catalog(sources.catalog).withColumnRenamed("release_date", "release_date_kaggle")
     matched = (F.isnotnull("pages") & ~is_false_match(rules)).alias("matched")
-    rows = lookup_join(rows, films, ["imdb_id"], "left").select("imdb_id", matched)
-    rows = materialize(rows, "matches")
-    lone_films = films.join(rows.where("matched").distinct(), "imdb_id", "left_anti")
+    rows = lookup_join(rows, films, ["imdb_id"], "left", rules.match_missing_ids)
+    rows = materialize(rows.select("imdb_id", matched), "matches")
+    matched_ids = rows.where("matched").select("imdb_id").distinct()
+    lone_films = films.select("imdb_id").subtract(matched_ids)
     return sums["repeats"] or 0, lone_films.count(), rows.where("NOT matched").count()
 
 
+def _movie_counts(movies: DataFrame) -> tuple[int, int]:
+    """The pages behind the movies, one without a title id included, and all their rows."""
+    return movies.agg(F.count_distinct(F.array("imdb_id")), F.count("*")).first()
+
+
 def _accounts(change: AnyChange, sources: Sources, rules: FilmRules) -> dict[str, Account]:
     """Count what was left out on the sources, and what is published on the staged tables."""
     change.replace(PAGE_QUARANTINE, unreadable_pages(sources.pages))
@@ -85,7 +91,7 @@ def _accounts(change: AnyChange, sources: Sources, rules: FilmRules) -> dict[str
         lambda: _page_counts(sources.pages, rules),
         lambda: _catalog_counts(sources.catalog),
         lambda: _match_counts(sources, rules),
-        lambda: change.read(MOVIES).agg(F.count_distinct("imdb_id"), F.count("*")).first(),
+        lambda: _movie_counts(change.read(MOVIES)),
         sources.ratings.count,
     )
     unreadable, stored = (load.rows_stored for load in change.audit([PAGE_QUARANTINE, RATINGS]))

@@ -61,9 +61,9 @@ PUBLISHED_NAMES = {
 }
 
 
-def match_films(films: DataFrame, catalog: DataFrame) -> DataFrame:
+def match_films(films: DataFrame, catalog: DataFrame, rules: FilmRules = RULES) -> DataFrame:
     """Pair cleaned pages with typed catalog rows by title id. A repeated catalog id repeats."""
-    pairs = join_sources(films, catalog, "imdb_id", ("_wiki", "_kaggle"))
+    pairs = join_sources(films, catalog, "imdb_id", ("_wiki", "_kaggle"), rules.match_missing_ids)
     return pairs.withColumnsRenamed({"id": "kaggle_id", "languages": "languages_wiki"})
 
 

@@ -114,7 +114,7 @@ def repair_movies(
     rows = latest_catalog_rows(materialize(delivered_catalog_rows(catalog), "catalog"))
 
     rules = replace(RULES, false_match_gap_days=max_gap_days)
-    pairs = match_films(films, rows).where(~is_false_match(rules)).withColumns(_figures())
+    pairs = match_films(films, rows, rules).where(~is_false_match(rules)).withColumns(_figures())
     columns = ["row_pos", *MOVIE_COLUMNS, "rejoined", *(f"{name}_origin" for name in MEASURES)]
     warehouse = Warehouse(spark, target)
     with warehouse.change() as change:

@@ -141,6 +141,8 @@ class FilmRules:
     false_match_gap_days: int | None = None
     # Whether the page also fills the catalog's null figures, and not only its zeros.
     fill_null_figures: bool = False
+    # Whether the first page without a title id matches every catalog row without one.
+    match_missing_ids: bool = False
 
     def unified_cell(self, key: str) -> Column:
         """The cell that ``key`` holds once synonyms are merged."""

@@ -8,7 +8,7 @@ from reelwright import cli
 from reelwright.errors import RowCountError, TableExistsError
 from reelwright.sources.database import embedded_database
 from tests.odd_rows import page
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -16,16 +16,22 @@ def shared_session(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
 
 
+def refresh_command(warehouse, folder, files: dict[str, str]) -> list[str]:
+    """Write each source's text to a file, and name them all in a command."""
+    command = ["refresh", "--target", warehouse.folder.path]
+    for source, text in files.items():
+        (folder / source).write_text(text)
+        command += [f"--{source}", str(folder / source)]
+    return command
+
+
 def test_refresh_from_three_files(spark, tmp_path, warehouse, capsys):
     files = {
         "wiki": json.dumps([page(1, Budget="$2 million")]),
         "catalog": "id,imdb_id,adult,budget\n7,tt0000001,False,0\n",
         "ratings": "userId,movieId,rating,timestamp\n1,7,4.5,0\n2,7,3.0,0\n",
     }
-    command = ["refresh", "--target", warehouse.folder.path]
-    for source, text in files.items():
-        (tmp_path / source).write_text(text)
-        command += [f"--{source}", str(tmp_path / source)]
+    command = refresh_command(warehouse, tmp_path, files)
     cli.main(command)
     assert "ratings: 2 rows stored" in capsys.readouterr().out
     assert rows_of(warehouse.read("movies").select("kaggle_id", "budget")) == [(7, 2e6)]
@@ -49,15 +55,54 @@ def test_refresh_with_the_wider_rules(spark, tmp_path, warehouse):
         "tt0000001,False,0,2003-01-11\ntt0000002,False,0,2003-01-12\n",
         "ratings": "userId,movieId,rating,timestamp\n1,7,4.5,60\n",
     }
-    command = ["refresh", "--first", "--target", warehouse.folder.path]
-    for source, text in files.items():
-        (tmp_path / source).write_text(text)
-        command += [f"--{source}", str(tmp_path / source)]
-    cli.main([*command, "--max-gap", "10", "--fill-nulls", "--rating-times"])
+    command = refresh_command(warehouse, tmp_path, files)
+    cli.main([*command, "--first", "--max-gap", "10", "--fill-nulls", "--rating-times"])
     assert rows_of(warehouse.read("movies").select("imdb_id", "runtime")) == [("tt0000001", 80.0)]
     assert str(warehouse.read("ratings").first().rated_at) == "1970-01-01 00:01:00"
 
 
+@pytest.mark.parametrize(
+    ("flags", "more_movies", "page_fates", "catalog_fates"),
+    [
+        ([], [], (1, 1, 1), (0, 2, 1)),
+        (["--match-missing-ids"], [(None, 8, "2"), (None, 9, "2")], (1, 0, 2), (0, 0, 3)),
+    ],
+)
+def test_missing_ids_match_only_on_request(
+    tmp_path, warehouse, flags, more_movies, page_fates, catalog_fates
+):
+    pages = [page(1, url="1"), *(page(no, url=no) | {"imdb_link": "-"} for no in "23")]
+    files = {
+        "wiki": json.dumps(pages),
+        "catalog": "id,imdb_id,adult,budget\n7,tt0000001,False,0\n8,,False,0\n9,,False,0\n",
+        "ratings": "userId,movieId,rating,timestamp\n1,7,4.5,0\n",
+    }
+    cli.main([*refresh_command(warehouse, tmp_path, files), *flags])
+    movies = warehouse.read("movies").select("imdb_id", "kaggle_id", "wikipedia_url")
+    assert_same_rows(movies, [("tt0000001", 7, "1"), *more_movies])
+    assert_same_rows(
+        warehouse.read("source_audit").select("source_name", "filtered", "unmatched", "published"),
+        [("wiki", *page_fates), ("catalog", *catalog_fates), ("ratings", 0, 0, 1)],
+    )
+
+
+def test_ratings_are_numbered_across_files_and_their_splits(tmp_path, warehouse, settings):
+    settings({"spark.sql.files.maxPartitionBytes": 4_096})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    header = "userId,movieId,rating,timestamp"
+    arrivals = {2: (header, range(900)), 9: ("other", range(5)), 10: (header, range(900, 1_500))}
+    for file_id, (first_line, users) in arrivals.items():
+        folder = tmp_path / "drop" / f"file_id={file_id}"
+        folder.mkdir(parents=True)
+        lines = [first_line, "no,rating", *(f"{user},7,4.5,0" for user in users)]
+        (folder / "ratings.csv").write_text("\n".join(lines))
+    files = {"wiki": json.dumps([page(1)]), "catalog": "imdb_id,adult,budget\ntt0000001,False,0\n"}
+    command = refresh_command(warehouse, tmp_path, files)
+    cli.main([*command, "--ratings", str(tmp_path / "drop"), "--number-ratings"])
+    numbered = warehouse.read("ratings").select("row_index", "user_id")
+    assert_same_rows(numbered, [(no, no) for no in range(1_500)])
+
+
 def test_sync_applies_each_day_once(odd_dir, database, warehouse, capsys):
     places = ["--tables", odd_dir, "--warehouse", warehouse.folder.path, "--target", database.url]
     for new_days in (3, 0):
