@@ -1,4 +1,4 @@
-"""Shuffling a large table once for the many joins of an iterative method."""
+"""Sizing tasks by the data, and shuffling a table once for the joins of an iterative method."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.functions.expressions import literal_map
@@ -14,10 +14,26 @@ from reelwright.operators.counts import heavy_hitters
 
 # A key is salted once it has more rows than this share of an average task.
 HOT_TASK_SHARE = 0.5
+# Spark's sketch of frequent values cannot look for much rarer keys than this.
+MIN_HOT_SHARE = 2e-4
+TASK_ROWS = 1_500_000
 
 Joiner = Callable[[DataFrame], DataFrame]
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to use every core, and to give each at most ``TASK_ROWS`` rows on average."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / TASK_ROWS))
+
+
+def oversized_keys(rows: DataFrame, key: str, row_count: int) -> list:
+    """The few values of ``key`` with too many rows to be left whole to one task."""
+    share = HOT_TASK_SHARE * TASK_ROWS / max(row_count, 1)
+    if share >= 1:
+        return []
+    return [row[key] for row in heavy_hitters(rows, key, max(share, MIN_HOT_SHARE)).collect()]
+
+
 def _salt_count(rows: DataFrame, key: str, max_share: float) -> Column:
     """Into how many parts of ``max_share`` a key falls. At most ``1 / max_share`` need several."""
     hot = heavy_hitters(rows, key, max_share).select(key, "rows", "total_rows").collect()
@@ -44,3 +60,30 @@ def laid_out_by(rows: DataFrame, key: str) -> Iterator[Joiner]:
         yield lambda lookup: cached.join(lookup.withColumn("_salt", every_salt), keys).drop("_salt")
     finally:
         cached.unpersist()
+
+
+@contextmanager
+def laid_out_in_blocks(
+    rows: DataFrame, group: str, key: str, blocks: int
+) -> Iterator[tuple[DataFrame, Joiner]]:
+    """Give ``rows`` with the ``block`` of their ``group``, and a function to join them on ``key``.
+
+    A block is one cached partition, sorted by group. The lookup has a row per key that lists the
+    ``blocks`` holding that key, and is sent only to those. The rows stay in place and in order, so
+    a window or an aggregation by group and block needs no shuffle after the join.
+    """
+    placed = rows.withColumn("block", F.pmod(F.xxhash64(group), F.lit(blocks)).cast("int"))
+    cached = placed.repartitionById(blocks, "block").sortWithinPartitions(group, "block").persist()
+
+    def join(lookup: DataFrame) -> DataFrame:
+        copies = lookup.withColumn("block", F.explode("blocks")).drop("blocks")
+        # A block has no more keys than rows, so its hash table is small.
+        copies = copies.repartitionById(blocks, "block").hint("shuffle_hash")
+        return cached.join(copies, [key, "block"])
+
+    try:
+        # The planner knows the partitioning of a cache only once it is filled.
+        cached.count()
+        yield cached, join
+    finally:
+        cached.unpersist()

@@ -5,22 +5,28 @@ plus ``penalty`` times their own squares. With N the matrix of counts per rater
 I the diagonal matrices of counts plus penalty, eliminating the rater offsets leaves the symmetric
 system ``(I - N' R^-1 N) x = b`` for the item offsets. Conjugate gradients solve it in a handful of
 passes, where updating the two sides in turn takes dozens. Every vector is a table, and only sums
-over the vectors leave the cluster. The pairs are laid out once by rater and once by item, so a pass
-shuffles only vectors and partial sums.
+over the vectors leave the cluster.
+
+The rows are laid out once, in blocks of whole raters whose number grows with the data. A pass sends
+each block the figures of its items and gets one sum per item back; nothing is shuffled per rater.
+Only raters too large for a block are spread over many tasks, and summed up across them.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwright.errors import ReelwrightError
+from reelwright.operators.columns import named
 from reelwright.operators.counts import where_filled
 from reelwright.operators.joins import lookup_join
-from reelwright.operators.layout import Joiner, laid_out_by
+from reelwright.operators.layout import laid_out_by, laid_out_in_blocks, oversized_keys, tasks_for
 from reelwright.scratch import materialize, materialize_measured
 
 MAX_PASSES = 500
@@ -35,41 +41,50 @@ class Offsets:
     items: DataFrame
 
 
-def _rater_fit(pairs: DataFrame, amount: Column, penalty: float) -> DataFrame:
+def _rater_fit(rows: DataFrame, amount: Column, penalty: float, *within: str) -> DataFrame:
     """The ``offset`` by which each rater best accounts for ``amount``, and its ``shrinkage``."""
-    weight = F.sum("rows") + penalty
-    return pairs.groupBy("rater").agg(
+    weight = F.count("*") + penalty
+    return rows.groupBy("rater", *within).agg(
         (F.sum(amount) / weight).alias("offset"), (penalty / weight).alias("shrinkage")
     )
 
 
-def _by_item(rated: DataFrame) -> DataFrame:
-    """Per item: its ``rows``, their ``total``, and the sums of their raters' two figures."""
-    rows = F.col("rows")
-    return rated.groupBy("item").agg(
-        F.sum(rows).alias("rows"),
-        F.sum("total").alias("total"),
-        F.sum(rows * F.col("offset")).alias("explained"),
-        F.sum(rows * F.col("shrinkage")).alias("shrinkage"),
-    )
+def _with_rater_fit(blocked: DataFrame, amount: Column, penalty: float) -> DataFrame:
+    """Give each row the figures of :func:`_rater_fit`, without leaving its block."""
+    own = Window.partitionBy("rater", "block")
+    weight = F.count("*").over(own) + penalty
+    fit = {"offset": F.sum(amount).over(own) / weight, "shrinkage": penalty / weight}
+    return blocked.withColumns(fit)
+
+
+def _by_item(rated: DataFrame, tasks: int) -> DataFrame:
+    """Per item: its ``rows``, their ``total`` and ``blocks``, and their raters' figures summed."""
+    sums = {
+        "rows": F.count("*"),
+        "total": F.sum("value"),
+        "explained": F.sum("offset"),
+        "shrinkage": F.sum("shrinkage"),
+    }
+    per_block = rated.groupBy("item", "block").agg(*named(sums)).repartition(tasks, "item")
+    totals = {name: F.sum(name) for name in sums} | {"blocks": F.collect_list("block")}
+    return per_block.groupBy("item").agg(*named(totals))
 
 
 def _solve_items(
-    pairs: DataFrame,
-    pairs_of_raters: Joiner,
-    pairs_of_items: Joiner,
+    items: DataFrame,
+    fit_raters: Callable[[DataFrame], DataFrame],
     mean: float,
     penalty: float,
     tolerance: float,
 ) -> DataFrame:
+    """``fit_raters`` gives each row the ``offset`` of its rater for the items' ``direction``."""
     rows, residual, direction = F.col("rows"), F.col("residual"), F.col("direction")
     centred, diagonal, image = F.col("total") - rows * mean, rows + penalty, F.col("image")
     # The matrix is diagonally dominant and each of its rows sums to shrinkage + penalty, so no
     # offset is further from the solution than this.
     error_bound = F.max(F.abs(residual) / (F.col("shrinkage") + penalty))
 
-    items = materialize(_by_item(pairs_of_raters(_rater_fit(pairs, centred, penalty))), "offsets")
-    items = items.withColumns(
+    items = materialize(items, "offsets").withColumns(
         {"offset": F.lit(0.0), "direction": F.lit(0.0), "residual": centred - F.col("explained")}
     )
     last_norm = math.inf
@@ -78,9 +93,9 @@ def _solve_items(
         if error is None or error <= tolerance:
             return items
         items = items.withColumn("direction", residual / diagonal + norm / last_norm * direction)
-        pushed = pairs_of_items(items.select("item", "direction"))
-        pulled = _by_item(pairs_of_raters(_rater_fit(pushed, rows * direction, penalty)))
-        items = items.drop("explained").join(pulled.select("item", "explained"), "item")
+        rated = fit_raters(items.select("item", "blocks", "direction"))
+        pulled = rated.groupBy("item").agg(F.sum("offset").alias("explained"))
+        items = items.drop("explained").join(pulled, "item")
         items, sums = materialize_measured(
             items.withColumn("image", diagonal * direction - F.col("explained")),
             "offsets",
@@ -97,21 +112,41 @@ def fit_offsets(
     df: DataFrame, rater: str, item: str, value: str, penalty: float, tolerance: float
 ) -> Offsets:
     """Fit the rows without nulls, until every offset is within ``tolerance`` of the minimum."""
-    pairs = (
-        where_filled(df, [rater, item, value])
-        .groupBy(F.col(rater).alias("rater"), F.col(item).alias("item"))
-        .agg(F.count("*").alias("rows"), F.sum(value).alias("total"))
+    rows = where_filled(df, [rater, item, value]).select(rater, item, value)
+    rows, sums = materialize_measured(
+        rows.toDF("rater", "item", "value"), "rated", mean=F.avg("value"), rows=F.count("*")
     )
-    pairs, sums = materialize_measured(pairs, "pairs", mean=F.sum("total") / F.sum("rows"))
-    mean = sums["mean"] or 0.0
-    with laid_out_by(pairs, "rater") as of_raters, laid_out_by(pairs, "item") as of_items:
-        items = _solve_items(pairs, of_raters, of_items, mean, penalty, tolerance)
-    items = items.select("item", "rows", "total", "offset")
-    unexplained = F.col("total") - F.col("rows") * (F.col("offset") + mean)
-    scored = lookup_join(pairs, items.select("item", "offset"), ["item"])
-    raters = _rater_fit(scored, unexplained, penalty)
+    mean, blocks = sums["mean"] or 0.0, tasks_for(df.sparkSession, sums["rows"])
+    centred, direction = F.col("value") - mean, F.col("direction")
+    oversized = oversized_keys(rows, "rater", sums["rows"])
+    is_spread = F.col("rater").isin(oversized)
+    whole, spread = rows.where(~is_spread), rows.where(is_spread)
+
+    with ExitStack() as caches:
+        blocked, of_items = caches.enter_context(laid_out_in_blocks(whole, "rater", "item", blocks))
+        rated = _with_rater_fit(blocked, centred, penalty)
+        if oversized:
+            spread_of_raters = caches.enter_context(laid_out_by(spread, "rater"))
+            spread_of_items = caches.enter_context(laid_out_by(spread, "item"))
+            rest = spread_of_raters(_rater_fit(spread, centred, penalty))
+            rated = rated.unionByName(rest, allowMissingColumns=True)
+
+        def fit_raters(vector: DataFrame) -> DataFrame:
+            fitted = _with_rater_fit(of_items(vector), direction, penalty)
+            if not oversized:
+                return fitted
+            rest = spread_of_raters(_rater_fit(spread_of_items(vector), direction, penalty))
+            return fitted.unionByName(rest, allowMissingColumns=True)
+
+        items = _solve_items(_by_item(rated, blocks), fit_raters, mean, penalty, tolerance)
+
+    vector, unexplained = items.select("item", "blocks", "offset"), centred - F.col("offset")
+    raters = _rater_fit(of_items(vector), unexplained, penalty, "block").drop("block")
+    if oversized:
+        scored = lookup_join(spread, vector, ["item"])
+        raters = raters.unionByName(_rater_fit(scored, unexplained, penalty))
     return Offsets(
         sums["mean"],
         raters.select(F.col("rater").alias(rater), "offset"),
-        items.withColumnRenamed("item", item),
+        items.select(F.col("item").alias(item), "rows", "total", "offset"),
     )
