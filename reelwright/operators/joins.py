@@ -67,8 +67,8 @@ def enrich_left(rows: DataFrame, counts: DataFrame, key: str, counts_key: str) -
     return fill_nulls(joined, added).select(*map(column, rows.columns + added))
 
 
-def _tile_counts(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    return df.groupBy(*keys).agg(F.ceil(F.count("*") / TILE_ROWS).alias(name))
+def _tile_counts(df: DataFrame, keys: Sequence[str], name: str, side: int) -> DataFrame:
+    return df.groupBy(*keys).agg(F.ceil(F.count("*") / side).alias(name))
 
 
 def _on_tiles(
@@ -79,17 +79,26 @@ def _on_tiles(
     return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def tiled_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    tile_rows: int | None = None,
+    tasks: int | None = None,
+) -> DataFrame:
     """An inner join for keys that repeat on both sides, where the output dwarfs the input.
 
     Adaptive execution goes by input size and would leave all matches of such a key to one task.
     Here each key is salted on both sides, into a grid of tiles with about ``TILE_ROWS`` rows a
     side, and the tiles are spread over all tasks. Every pair of rows meets on exactly one tile.
-    Both inputs are read twice.
+    Both inputs are read twice. A caller that knows the size of the output can choose other
+    ``tile_rows``, and a number of ``tasks`` in place of the session's shuffle partitions.
     """
-    grid = _tile_counts(left, keys, "_down").join(_tile_counts(right, keys, "_across"), list(keys))
+    side = tile_rows or TILE_ROWS
+    grid = _tile_counts(left, keys, "_down", side)
+    grid = grid.join(_tile_counts(right, keys, "_across", side), list(keys))
     # A fixed number of partitions keeps adaptive execution from merging the small inputs again.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = tasks or int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tile = [*keys, "_down", "_across"]
     left = _on_tiles(left, grid, keys, "_down", "_across").repartition(tasks, *tile)
     right = _on_tiles(right, grid, keys, "_across", "_down").repartition(tasks, *tile)

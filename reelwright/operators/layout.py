@@ -17,6 +17,8 @@ HOT_TASK_SHARE = 0.5
 # Spark's sketch of frequent values cannot look for much rarer keys than this.
 MIN_HOT_SHARE = 2e-4
 TASK_ROWS = 1_500_000
+# Parts are dealt to tasks by hash, which evens out only if a task has room for several.
+PARTS_PER_TASK = 8
 
 Joiner = Callable[[DataFrame], DataFrame]
 
@@ -26,6 +28,11 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(rows / TASK_ROWS))
 
 
+def parts_for(rows: Column) -> Column:
+    """Into how many parts a key with this many ``rows`` must fall, so that none fills a task."""
+    return F.ceil(rows * PARTS_PER_TASK / TASK_ROWS)
+
+
 def oversized_keys(rows: DataFrame, key: str, row_count: int) -> list:
     """The few values of ``key`` with too many rows to be left whole to one task."""
     share = HOT_TASK_SHARE * TASK_ROWS / max(row_count, 1)

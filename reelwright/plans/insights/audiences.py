@@ -7,22 +7,60 @@ from pyspark.sql import functions as F
 
 from reelwright.jobs import entry_point
 from reelwright.operators.joins import lookup_join, tiled_join
+from reelwright.operators.layout import parts_for, tasks_for
 from reelwright.plans.movies.building import read_movies
 from reelwright.plans.ratings.counts import HIGH_RATING, complete_ratings
-from reelwright.scratch import materialize
+from reelwright.scratch import materialize, materialize_measured
 from reelwright.sources.tables import read_table
 
+BASKET_FILMS = 100
+TILE_BASKETS = 100
 
-def _shared_fans(fans: DataFrame) -> DataFrame:
-    """How many fans each film has in common with each other one that shares any.
 
-    The films of a user who likes very many are paired on several tasks. Each task counts its own
-    pairs before the shuffle, in one direction only.
+def _in_baskets(likes: DataFrame, tasks: int) -> DataFrame:
+    """Each distinct like, with how many ``others`` its user has and the ``basket`` it goes in."""
+    fans = likes.repartition(tasks, "kaggle_id", "user_id").distinct().repartition(tasks, "user_id")
+    own = Window.partitionBy("user_id")
+    place = F.row_number().over(own.orderBy("kaggle_id")) - 1
+    return fans.withColumns(
+        {"basket": F.floor(place / BASKET_FILMS), "others": F.count("*").over(own) - 1}
+    )
+
+
+def _shared_fans(likes: DataFrame, tasks: int) -> DataFrame:
+    """The ``shared_fans`` of each two films with any, and their fan counts ``own`` and ``other``.
+
+    Every film is sent the baskets of films that its fans like, and the pairs are spelled out only
+    in the task that counts them. There are as many tasks as the pairs need. A film with too many
+    for one task has several, each with the full counts for one ``part`` of the other films.
     """
-    low, high = (fans.select("user_id", F.col("kaggle_id").alias(end)) for end in ("low", "high"))
-    pairs = tiled_join(low, high, ["user_id"]).where("low < high").groupBy("low", "high").count()
-    both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias("kaggle_id", "similar_id")
-    return pairs.select(both_ways, F.col("count").alias("shared_fans"))
+    fans = materialize(_in_baskets(likes, tasks), "fans")
+    sizes = fans.groupBy("kaggle_id").agg(F.count("*").alias("own"), F.sum("others").alias("pairs"))
+    sizes, totals = materialize_measured(sizes, "audiences", pairs=F.sum("pairs"))
+    sizes = sizes.select("kaggle_id", "own", parts_for(F.col("pairs")).alias("parts"))
+    fans = lookup_join(fans.where("others > 0").drop("others"), sizes, ["kaggle_id"])
+    fans = materialize(fans, "fans")
+
+    film = F.struct(F.col("kaggle_id").alias("similar_id"), F.col("own").alias("other"))
+    baskets = fans.repartition(tasks, "user_id", "basket").groupBy("user_id", "basket")
+    baskets = materialize(baskets.agg(F.collect_list(film).alias("films")), "baskets")
+    pair_tasks = tasks_for(likes.sparkSession, totals["pairs"] or 0)
+    sent = tiled_join(fans.drop("basket"), baskets, ["user_id"], TILE_BASKETS, pair_tasks)
+
+    one_by_one = F.transform("films", lambda each: F.array(each))
+    pieces = F.when(F.col("parts") > 1, one_by_one).otherwise(F.array("films"))
+    sent = sent.select("kaggle_id", "own", "parts", F.explode(pieces).alias("films"))
+    part = F.pmod(F.xxhash64(F.col("films")[0]["similar_id"]), "parts")
+    sent = sent.withColumn("part", part).repartition(pair_tasks, "kaggle_id", "part")
+    pairs = sent.select("kaggle_id", "part", "own", F.inline("films"))
+    pairs = pairs.where("kaggle_id != similar_id")
+    return pairs.groupBy(*pairs.columns).agg(F.count("*").alias("shared_fans"))
+
+
+def _most_similar(pairs: DataFrame, count: int, *within: str) -> DataFrame:
+    order = F.desc("similarity"), F.desc("shared_fans"), "similar_id"
+    place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+    return pairs.withColumn("place", place).where(F.col("place") <= count)
 
 
 @entry_point
@@ -34,14 +72,12 @@ def similar_films(spark: SparkSession, data_dir: str, per_film: int = 10) -> Dat
     films = read_movies(spark, data_dir).select("kaggle_id").distinct()
     ratings = complete_ratings(read_table(spark, data_dir, "film_ratings"))
     likes = ratings.where(F.col("rating") >= HIGH_RATING).withColumnRenamed("movie_id", "kaggle_id")
-    fans = lookup_join(likes, materialize(films, "films"), ["kaggle_id"], "left_semi")
-    fans = materialize(fans.select("kaggle_id", "user_id").distinct(), "fans")
-    sizes = materialize(fans.groupBy("kaggle_id").count(), "audiences")
+    tasks = tasks_for(spark, likes.count())
+    likes = lookup_join(likes, materialize(films, "films"), ["kaggle_id"], "left_semi")
 
-    pairs = lookup_join(_shared_fans(fans), sizes.toDF("kaggle_id", "own"), ["kaggle_id"])
-    pairs = lookup_join(pairs, sizes.toDF("similar_id", "other"), ["similar_id"])
+    pairs = _shared_fans(likes.select("kaggle_id", "user_id"), tasks)
     pairs = pairs.withColumn("similarity", F.expr("shared_fans / (own + other - shared_fans)"))
-    order = F.desc("similarity"), F.desc("shared_fans"), "similar_id"
-    place = F.row_number().over(Window.partitionBy("kaggle_id").orderBy(*order)).alias("place")
-    ranked = pairs.select("kaggle_id", place, "similar_id", "shared_fans", "similarity")
-    return ranked.where(F.col("place") <= per_film)
+    # Each part is ranked where it was counted, so only its best pairs are shuffled.
+    best = _most_similar(pairs, per_film, "kaggle_id", "part")
+    ranked = _most_similar(best, per_film, "kaggle_id")
+    return ranked.select("kaggle_id", "place", "similar_id", "shared_fans", "similarity")
