@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.operators import layout
 from reelwright.operators.offsets import Offsets, fit_offsets
-from tests.support import assert_same_rows
+from tests.support import PlanLog, assert_same_rows
 
 
 def ratings(spark, rows: int) -> DataFrame:
@@ -36,3 +38,12 @@ def test_a_rater_too_large_for_a_block_gets_the_same_fit(spark, monkeypatch):
     spread = fit(rows)
     assert_same_rows(spread.items, whole.items)
     assert_same_rows(spread.raters, whole.raters)
+
+
+def test_a_pass_shuffles_neither_the_ratings_nor_sums_per_rater(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    spark.sparkContext.addJobTag("offset-passes")
+    fit(ratings(spark, 1_500))
+    spark.sparkContext.removeJobTag("offset-passes")
+    shuffles = re.findall(r"hashpartitioning\((.*?), \d+\)", PlanLog(spark).of("offset-passes"))
+    assert {re.sub(r"#\w+", "", keys) for keys in shuffles} == {"item"}
