@@ -19,6 +19,11 @@ MIN_HOT_SHARE = 2e-4
 TASK_ROWS = 1_500_000
 # Parts are dealt to tasks by hash, which evens out only if a task has room for several.
 PARTS_PER_TASK = 8
+# A block should have this many rows for each row that a lookup sends it.
+BLOCK_ROWS_PER_KEY = 8
+# A block's keys fill a hash table, which cannot spill. Its rows are sorted once, which can.
+MAX_BLOCK_KEYS = 5_000_000
+MAX_BLOCK_ROWS = 30_000_000
 
 Joiner = Callable[[DataFrame], DataFrame]
 
@@ -28,6 +33,19 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(rows / TASK_ROWS))
 
 
+def blocks_for(spark: SparkSession, rows: int, keys: int) -> int:
+    """Into how many blocks ``rows`` should fall, if they are often joined on this many ``keys``.
+
+    Every block gets its own copy of a lookup's rows. With blocks of a fixed size, a table that
+    gains both rows and keys would need more copies of a longer lookup. So blocks grow with the
+    keys, as far as a task has room. They come in whole rounds of the cores, so that none idles.
+    """
+    room = MAX_BLOCK_ROWS if keys <= MAX_BLOCK_KEYS else MAX_BLOCK_KEYS
+    size = max(TASK_ROWS, min(BLOCK_ROWS_PER_KEY * keys, room))
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(rows / (size * cores)))
+
+
 def parts_for(rows: Column) -> Column:
     """Into how many parts a key with this many ``rows`` must fall, so that none fills a task."""
     return F.ceil(rows * PARTS_PER_TASK / TASK_ROWS)
@@ -84,7 +102,7 @@ def laid_out_in_blocks(
 
     def join(lookup: DataFrame) -> DataFrame:
         copies = lookup.withColumn("block", F.explode("blocks")).drop("blocks")
-        # A block has no more keys than rows, so its hash table is small.
+        # blocks_for bounds the keys of a block, and with them its hash table.
         copies = copies.repartitionById(blocks, "block").hint("shuffle_hash")
         return cached.join(copies, [key, "block"])
 

@@ -7,8 +7,9 @@ system ``(I - N' R^-1 N) x = b`` for the item offsets. Conjugate gradients solve
 passes, where updating the two sides in turn takes dozens. Every vector is a table, and only sums
 over the vectors leave the cluster.
 
-The rows are laid out once, in blocks of whole raters whose number grows with the data. A pass sends
-each block the figures of its items and gets one sum per item back; nothing is shuffled per rater.
+The rows are laid out once, in blocks of whole raters. A pass sends each block the figures of its
+items and gets one sum per item back; nothing is shuffled per rater. More rows make more blocks, and
+more items larger ones, so that these figures stay few beside the rows.
 Only raters too large for a block are spread over many tasks, and summed up across them.
 """
 
@@ -26,7 +27,7 @@ from reelwright.errors import ReelwrightError
 from reelwright.operators.columns import named
 from reelwright.operators.counts import where_filled
 from reelwright.operators.joins import lookup_join
-from reelwright.operators.layout import laid_out_by, laid_out_in_blocks, oversized_keys, tasks_for
+from reelwright.operators.layout import blocks_for, laid_out_by, laid_out_in_blocks, oversized_keys
 from reelwright.scratch import materialize, materialize_measured
 
 MAX_PASSES = 500
@@ -114,9 +115,13 @@ def fit_offsets(
     """Fit the rows without nulls, until every offset is within ``tolerance`` of the minimum."""
     rows = where_filled(df, [rater, item, value]).select(rater, item, value)
     rows, sums = materialize_measured(
-        rows.toDF("rater", "item", "value"), "rated", mean=F.avg("value"), rows=F.count("*")
+        rows.toDF("rater", "item", "value"),
+        "rated",
+        mean=F.avg("value"),
+        rows=F.count("*"),
+        items=F.approx_count_distinct("item"),
     )
-    mean, blocks = sums["mean"] or 0.0, tasks_for(df.sparkSession, sums["rows"])
+    mean, blocks = sums["mean"] or 0.0, blocks_for(df.sparkSession, sums["rows"], sums["items"])
     centred, direction = F.col("value") - mean, F.col("direction")
     oversized = oversized_keys(rows, "rater", sums["rows"])
     is_spread = F.col("rater").isin(oversized)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from contextlib import contextmanager
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.operators import layout
+from reelwright.operators import layout, offsets
 from reelwright.operators.offsets import Offsets, fit_offsets
 from tests.support import PlanLog, assert_same_rows
 
@@ -47,3 +49,29 @@ def test_a_pass_shuffles_neither_the_ratings_nor_sums_per_rater(spark, settings)
     spark.sparkContext.removeJobTag("offset-passes")
     shuffles = re.findall(r"hashpartitioning\((.*?), \d+\)", PlanLog(spark).of("offset-passes"))
     assert {re.sub(r"#\w+", "", keys) for keys in shuffles} == {"item"}
+
+
+def test_a_pass_moves_no_more_per_rating_when_the_films_grow_too(spark, monkeypatch):
+    figures_per_rating = []
+
+    @contextmanager
+    def recording(*arguments):
+        with layout.laid_out_in_blocks(*arguments) as (blocked, join):
+            figures = blocked.select("item", "block").distinct().count()
+            figures_per_rating.append(figures / blocked.count())
+            yield blocked, join
+
+    monkeypatch.setattr(layout, "TASK_ROWS", 500)
+    monkeypatch.setattr(offsets, "laid_out_in_blocks", recording)
+    for per_core in (500, 2_000):
+        rows = per_core * spark.sparkContext.defaultParallelism
+        film = F.pmod(F.xxhash64("user", "film"), F.lit(rows // 40))
+        fit(ratings(spark, rows).withColumn("film", film))
+    small, large = figures_per_rating
+    assert large < 1.05 * small
+
+
+@pytest.mark.parametrize("films", [10**2, 10**6, 5 * 10**6, 10**7, 10**9])
+def test_a_block_fits_a_task_however_many_films_there_are(spark, films):
+    rows = 10**10 / layout.blocks_for(spark, 10**10, films)
+    assert rows <= layout.MAX_BLOCK_ROWS and min(rows, films) <= layout.MAX_BLOCK_KEYS
