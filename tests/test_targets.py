@@ -44,6 +44,16 @@ def test_appended_columns_are_matched_by_name(spark, target):
     assert rows_of(target.read("pairs")) == [(1, 2), (1, 2)]
 
 
+def test_a_delete_tells_apart_keys_that_differ_in_trailing_spaces(spark, database):
+    kept = [("a",), ("a  ",), ("b ",)]
+    deleted = [("a ",), ("b",), ("b",)]
+    with database.change() as change:
+        change.replace("words", small_table(spark, kept + deleted, "word string"), key="word")
+    with database.change() as change:
+        change.delete("words", small_table(spark, deleted, "word string"))
+    assert_same_rows(database.read("words"), kept)
+
+
 def test_a_failed_change_publishes_nothing(spark, target):
     with target.change() as change:
         change.replace("a", spark.range(1))
